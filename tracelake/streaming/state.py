@@ -1,0 +1,212 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+A group's rows of one micro-batch may arrive in several chunks and in
+any order; they are concatenated, repeated ``seq`` values dropped and
+the rest sorted by ``(ts_ns, seq)``. A row at or before the last
+``(ts_ns, seq)`` handled for its key in an earlier micro-batch is late:
+it is dropped, leaves the state alone and is counted. State never times
+out: a host's next packet after a long silence must count 0, not 1.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import types as T
+
+# These functions run in executor Python workers. Pickling this module by
+# value ships them with the task, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Output kinds of the state functions.
+ROW = "row"
+LATE = "late"
+
+BURST_STATE = T.StructType([
+    T.StructField("count", T.LongType()),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("run_start_ts", T.LongType()),
+    T.StructField("first_alert_seq", T.LongType()),
+    T.StructField("first_alert_ts", T.LongType()),
+])
+
+BURST_OUT = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("ts_ns", T.LongType()),
+    T.StructField("n_packets", T.LongType()),
+    T.StructField("run_start_ts_ns", T.LongType()),
+    T.StructField("first_alert_seq", T.LongType()),
+    T.StructField("first_alert_ts_ns", T.LongType()),
+    T.StructField("n_late", T.LongType()),
+])
+
+CALL_STATE = T.StructType([
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("pending", T.BooleanType()),
+    T.StructField("pend_seq", T.LongType()),
+    T.StructField("pend_ts", T.LongType()),
+    T.StructField("pend_sock", T.LongType()),
+])
+
+CALL_OUT = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("tid", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("ts_ns", T.LongType()),
+    T.StructField("comm", T.StringType()),
+    T.StructField("ret", T.LongType()),
+    T.StructField("saddr_raw", T.LongType()),
+    T.StructField("daddr_raw", T.LongType()),
+    T.StructField("dport_raw", T.LongType()),
+    T.StructField("sock_id", T.LongType()),
+    T.StructField("entry_seq", T.LongType()),
+    T.StructField("entry_ts_ns", T.LongType()),
+    T.StructField("n_late", T.LongType()),
+])
+
+# Stand-in for null in long columns, which pandas cannot hold exactly.
+MISSING = -(2 ** 63)
+
+
+def _batch_rows(pdfs, last_ts: int | None, last_seq: int | None):
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = pdf.drop_duplicates("seq").sort_values(["ts_ns", "seq"], kind="mergesort")
+    n_late = 0
+    if last_ts is not None:
+        late = (pdf["ts_ns"] < last_ts) | ((pdf["ts_ns"] == last_ts) & (pdf["seq"] <= last_seq))
+        n_late = int(late.sum())
+        pdf = pdf[~late]
+    return pdf.reset_index(drop=True), n_late
+
+
+def _late_row(columns, n_late: int, **keys) -> pd.DataFrame:
+    row = {c: MISSING for c in columns}
+    row.update(keys)
+    row.update(kind=LATE, n_late=n_late)
+    return pd.DataFrame([row], columns=columns)
+
+
+def burst_state(max_packets: int, gap_ns: int, emit_all: bool = False):
+    """State function counting bursts per host and emitting alerts.
+
+    Emits one ``row`` per alerting packet (every packet with
+    ``emit_all``), carrying its run's start time and first alert, and
+    one ``late`` row with the number of late rows when there were any.
+    """
+    cols = [f.name for f in BURST_OUT.fields]
+
+    def fn(key, pdfs, state):
+        host = key[0]
+        st = state.get if state.exists else None
+        last_ts, last_seq = (st[1], st[2]) if st else (None, None)
+        pdf, n_late = _batch_rows(pdfs, last_ts, last_seq)
+        out = []
+        if len(pdf):
+            ts = pdf["ts_ns"].to_numpy(np.int64)
+            seq = pdf["seq"].to_numpy(np.int64)
+            gap = np.empty(len(ts), dtype=np.int64)
+            gap[1:] = ts[1:] - ts[:-1]
+            reset = np.empty(len(ts), dtype=bool)
+            reset[1:] = gap[1:] >= gap_ns
+            if st:
+                reset[0] = (ts[0] - last_ts) >= gap_ns
+            else:
+                reset[0] = False
+            idx = np.arange(1, len(ts) + 1, dtype=np.int64)
+            r = np.maximum.accumulate(np.where(reset, idx, 0))
+            base = st[0] if st else 0
+            n = np.where(r == 0, base + idx, idx - r)
+            prior_start = st[3] if st else ts[0]
+            run_start = np.where(r == 0, prior_start, ts[np.maximum(r, 1) - 1])
+            alert = n > max_packets
+            # First alert of each row's run: carried over for the run that
+            # continues from earlier batches, else the run's first alerting row.
+            fa_seq = np.full(len(ts), MISSING, dtype=np.int64)
+            fa_ts = np.full(len(ts), MISSING, dtype=np.int64)
+            if st and st[4] != MISSING:
+                cont = r == 0
+                fa_seq[cont], fa_ts[cont] = st[4], st[5]
+            first_in_run = alert & (n == max_packets + 1)
+            if first_in_run.any():
+                runs = pd.Series(np.where(first_in_run, r, -1))
+                pos = pd.Series(np.arange(len(ts)))[first_in_run]
+                lookup = dict(zip(runs[first_in_run], pos))
+                hit = np.array([lookup.get(x, -1) for x in r])
+                own = hit >= 0
+                fa_seq[own], fa_ts[own] = seq[hit[own]], ts[hit[own]]
+            keep = np.ones(len(ts), dtype=bool) if emit_all else alert
+            if keep.any():
+                out.append(pd.DataFrame({
+                    "host": host, "kind": ROW, "seq": seq[keep], "ts_ns": ts[keep],
+                    "n_packets": n[keep], "run_start_ts_ns": run_start[keep],
+                    "first_alert_seq": fa_seq[keep], "first_alert_ts_ns": fa_ts[keep],
+                    "n_late": 0}, columns=cols))
+            state.update((int(n[-1]), int(ts[-1]), int(seq[-1]), int(run_start[-1]),
+                          int(fa_seq[-1]), int(fa_ts[-1])))
+        if n_late:
+            out.append(_late_row(cols, n_late, host=host))
+        yield from out
+
+    return fn
+
+
+def call_state():
+    """State function pairing connect returns with their thread's entry.
+
+    Emits one ``row`` per paired return (any return code) and one
+    ``late`` row with the number of late rows when there were any.
+    Input has no nulls in long columns: ``sock_id``, ``ret`` and the raw
+    endpoint fields hold ``MISSING`` instead.
+    """
+    cols = [f.name for f in CALL_OUT.fields]
+
+    def fn(key, pdfs, state):
+        host, tid = key
+        st = state.get if state.exists else None
+        last_ts, last_seq = (st[0], st[1]) if st else (None, None)
+        pdf, n_late = _batch_rows(pdfs, last_ts, last_seq)
+        out = []
+        if len(pdf):
+            phase = pdf["phase"].to_numpy(object)
+            seq = pdf["seq"].to_numpy(np.int64)
+            ts = pdf["ts_ns"].to_numpy(np.int64)
+            sock = pdf["sock_id"].to_numpy(np.int64)
+            prev_entry = np.empty(len(pdf), dtype=bool)
+            prev_entry[1:] = phase[:-1] == "entry"
+            prev_entry[0] = bool(st and st[2])
+            prev_seq = np.empty(len(pdf), dtype=np.int64)
+            prev_ts = np.empty(len(pdf), dtype=np.int64)
+            prev_sock = np.empty(len(pdf), dtype=np.int64)
+            prev_seq[1:], prev_ts[1:], prev_sock[1:] = seq[:-1], ts[:-1], sock[:-1]
+            prev_seq[0], prev_ts[0], prev_sock[0] = ((st[3], st[4], st[5]) if st and st[2]
+                                                     else (MISSING, MISSING, MISSING))
+            paired = (phase == "return") & prev_entry
+            if paired.any():
+                p = pdf[paired]
+                out.append(pd.DataFrame({
+                    "host": host, "tid": tid, "kind": ROW, "seq": seq[paired],
+                    "ts_ns": ts[paired], "comm": p["comm"].to_numpy(object),
+                    "ret": p["ret"].to_numpy(np.int64),
+                    "saddr_raw": p["saddr_raw"].to_numpy(np.int64),
+                    "daddr_raw": p["daddr_raw"].to_numpy(np.int64),
+                    "dport_raw": p["dport_raw"].to_numpy(np.int64),
+                    "sock_id": prev_sock[paired], "entry_seq": prev_seq[paired],
+                    "entry_ts_ns": prev_ts[paired], "n_late": 0}, columns=cols))
+            last_is_entry = phase[-1] == "entry"
+            state.update((int(ts[-1]), int(seq[-1]), bool(last_is_entry),
+                          int(seq[-1]) if last_is_entry else MISSING,
+                          int(ts[-1]) if last_is_entry else MISSING,
+                          int(sock[-1]) if last_is_entry else MISSING))
+        if n_late:
+            out.append(_late_row(cols, n_late, host=host, tid=tid, comm=""))
+        yield from out
+
+    return fn

@@ -44,3 +44,12 @@ def to_missing(col: str) -> Column:
 
 def from_missing(col: str, dtype: str = "long") -> Column:
     return F.when(F.col(col) != MISSING, F.col(col)).cast(dtype).alias(col)
+
+
+def late_row_counts(*tables) -> DataFrame:
+    """Total late rows per job and key over the late-row tables of streaming jobs."""
+    frames = [t.read(t_spark) for t, t_spark in tables]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("job", "host", "tid").agg(F.sum("n_late").alias("n_late"))

@@ -100,8 +100,12 @@ def merge_event_streams(*feeds: DataFrame) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per (host, seq): repeats of a row are copies."""
-    return events.dropDuplicates(["host", "seq"])
+    """One row per (host, seq).
+
+    Rows repeating a (host, seq) are exact copies, so whole-row
+    ``distinct`` gives the same rows with a buffer-free hash aggregate.
+    """
+    return events.distinct()
 
 
 def probe_counts_per_host(events: DataFrame, catalog, activity: Column) -> DataFrame:

@@ -33,17 +33,27 @@ def time_bucket(ts: str, bucket_ns: int) -> Column:
     return F.expr(f"`{ts}` div {int(bucket_ns)}")
 
 
+def bucketed(df: DataFrame, bucket_ns: int) -> DataFrame:
+    """Add the time bucket column.
+
+    The explicit not-null filter matches the one a later join on the
+    bucket infers, so every use of the rows shares one shuffle.
+    """
+    return df.withColumn(BUCKET, time_bucket(TS, bucket_ns)).filter(F.col(BUCKET).isNotNull())
+
+
 def distinct_in_buckets(df: DataFrame, keys: Sequence[str], bucket_ns: int | None) -> DataFrame:
-    """Shuffle rows by (keys, bucket) and drop repeated (key, seq) rows there.
+    """Shuffle rows by (keys, bucket) and drop repeated rows there.
 
-    Copies share their time, hence their bucket, so one shuffle both
-    co-locates each bucket and removes the copies.
+    Rows repeating a (key, seq) are exact copies: they share their time,
+    hence their bucket, so one shuffle both co-locates each bucket and
+    removes the copies. ``distinct`` on whole rows keeps the hash
+    aggregate (no per-row buffers to sort).
     """
     keys = list(keys)
     if bucket_ns is None:
-        return df.repartition(*keys).dropDuplicates([*keys, TIE])
-    df = df.withColumn(BUCKET, time_bucket(TS, bucket_ns))
-    return df.repartition(*keys, BUCKET).dropDuplicates([*keys, BUCKET, TIE])
+        return df.repartition(*keys).distinct()
+    return bucketed(df, bucket_ns).repartition(*keys, BUCKET).distinct()
 
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
@@ -70,9 +80,10 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
         rows = rows.withColumn("_lp", F.lag("_rec").over(w))
     if following:
         rows = rows.withColumn("_ln", F.lead("_rec").over(w))
-    # One row per bucket: its first and last record.
-    summary = rows.groupBy(*keys, BUCKET).agg(
-        F.min("_rec").alias("_first"), F.max("_rec").alias("_last"))
+    # One row per bucket: its first and last record. Copies do not change
+    # them, so this aggregates map-side before its (small) shuffle.
+    summary = bucketed(df, bucket_ns).groupBy(*keys, BUCKET).agg(
+        F.min(rec).alias("_first"), F.max(rec).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     cols = [*keys, BUCKET]
     if previous:

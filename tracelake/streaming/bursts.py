@@ -18,7 +18,7 @@ from tracelake.schemas import ALERTS
 from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources.captures import table_path
-from tracelake.streaming.common import LATE_ROWS, read_stream, run
+from tracelake.streaming.common import LATE_ROWS, consume, read_stream, run
 from tracelake.streaming.state import BURST_OUT, BURST_STATE, LATE, ROW, burst_state
 
 EPISODES = T.StructType([T.StructField(c, T.StringType() if c == "host" else T.LongType())
@@ -64,6 +64,7 @@ def stream_burst_alerts_to(spark: SparkSession, source: str, out_dir: str,
 
     def deliver(batch: DataFrame, batch_id: int):
         if tables.alerts.committed(batch.sparkSession, batch_id):
+            consume(batch)
             return
         batch = batch.persist()
         tables.late.write(late_counts(batch, "stream_burst_alerts"), batch_id)
@@ -97,6 +98,7 @@ def deliver_alerts(spark: SparkSession, root: str, out_dir: str | None = None,
 
     def deliver(batch: DataFrame, batch_id: int):
         if consumer.committed(batch.sparkSession, batch_id):
+            consume(batch)
             return
         alerts = batch.filter(F.col("kind") == ROW).select("host", "seq", "ts_ns", "n_packets")
         consumer.write(alerts, batch_id)
@@ -137,6 +139,7 @@ def stream_flood_episodes(spark: SparkSession, root: str, out_dir: str | None =
     def deliver(batch: DataFrame, batch_id: int):
         s = batch.sparkSession
         if episodes.committed(s, batch_id):
+            consume(batch)
             return
         grown = episode_updates(batch.filter(F.col("kind") == ROW))
         earlier = episodes.read_all(s).filter(F.col("batch_id") < batch_id)

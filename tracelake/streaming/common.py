@@ -53,3 +53,13 @@ def late_row_counts(*tables) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.groupBy("job", "host", "tid").agg(F.sum("n_late").alias("n_late"))
+
+
+def consume(batch: DataFrame) -> None:
+    """Run a micro-batch to the end without writing it anywhere.
+
+    Used when a replayed batch was already delivered: its upstream
+    stateful operators still have to process every partition to commit
+    their state for this batch.
+    """
+    batch.write.format("noop").mode("overwrite").save()

@@ -18,7 +18,8 @@ from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources.captures import table_path
 from tracelake.sources.messages import parse_connect_messages
-from tracelake.streaming.common import LATE_ROWS, from_missing, read_stream, run, to_missing
+from tracelake.streaming.common import (LATE_ROWS, consume, from_missing, read_stream, run,
+                                        to_missing)
 from tracelake.streaming.state import CALL_OUT, CALL_STATE, LATE, ROW, call_state
 
 CONNECTIONS = T.StructType([
@@ -70,6 +71,7 @@ def stream_connections_to(spark: SparkSession, source: str, out_dir: str,
 
     def deliver(batch: DataFrame, batch_id: int):
         if tables.connections.committed(batch.sparkSession, batch_id):
+            consume(batch)
             return
         batch = batch.persist()
         late = batch.filter(F.col("kind") == LATE).select(

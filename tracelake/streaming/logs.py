@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from tracelake.schemas import LOG_EVENTS
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources import trace_log as tl
-from tracelake.streaming.common import run
+from tracelake.streaming.common import consume, run
 
 QUARANTINE = T.StructType([T.StructField("host", T.StringType()),
                            T.StructField("value", T.StringType())])
@@ -38,6 +38,7 @@ def stream_trace_log_ingest(spark: SparkSession, logs_dir: str, out_dir: str,
 
     def deliver(batch: DataFrame, batch_id: int):
         if tables.events.committed(batch.sparkSession, batch_id):
+            consume(batch)
             return
         batch = batch.persist()
         tables.quarantine.write(tl.non_event_lines(batch), batch_id)

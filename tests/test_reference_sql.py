@@ -5,6 +5,7 @@ import pytest
 from frames import assert_same_rows, duckdb_result
 from tracelake.plans import activity, connect, fleet, flood, logs
 from tracelake.plans.sql import oracle_queries
+from tracelake.streaming.bursts import stream_packet_counts
 
 QUERIES = {
     **{n: getattr(flood, n) for n in (
@@ -27,6 +28,7 @@ QUERIES = {
         "connection_log_from_messages", "message_rejects")},
     **{n: getattr(fleet, n) for n in (
         "host_risk_summary", "capture_quality_report", "connections_during_floods")},
+    "stream_packet_counts": stream_packet_counts,
 }
 
 SQL = oracle_queries()

@@ -19,13 +19,14 @@ QUERIES = {
         "process_activity_profile", "monitor_noise", "uncatalogued_probes", "top_processes",
         "event_rate_per_minute", "distinct_processes", "process_first_seen")},
     **{n: getattr(logs, n) for n in (
-        "trace_log_ingest", "trace_log_quality", "merge_event_streams")},
+        "trace_log_ingest", "trace_log_quality", "merge_event_streams", "log_reconciliation")},
     **{n: getattr(connect, n) for n in (
         "connection_log_job", "pair_calls", "connect_latency", "connect_outcomes_per_host",
         "unmatched_returns", "pending_entries", "replaced_entries", "failed_connects_by_code",
         "connections_per_process", "destination_fanout", "first_seen_destinations",
         "top_destinations", "connection_report", "export_connect_messages",
-        "connection_log_from_messages", "message_rejects")},
+        "connection_log_from_messages", "message_rejects", "connect_failures_per_minute",
+        "message_call_reconciliation")},
     **{n: getattr(fleet, n) for n in (
         "host_risk_summary", "capture_quality_report", "connections_during_floods")},
     "stream_packet_counts": stream_packet_counts,

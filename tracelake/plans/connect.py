@@ -201,3 +201,37 @@ def message_rejects(spark: SparkSession, root: str, out_dir: str | None = None)
     write_table(classified.filter(F.col("reason").isin("bad_address", "bad_port")),
                 f"{out_dir}/quarantine")
     return classified.groupBy("host", "reason").agg(F.count(F.lit(1)).alias("n_messages"))
+
+
+def connect_failures_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Per host and minute of uptime: successful, failed and unpaired returns.
+
+    The failure timeline of the connection log: a burst of failures or
+    of returns without an entry shows an outage or a capture problem.
+    """
+    o = outcomes(spark, root).filter("is_return")
+    return (o.groupBy("host", F.expr("ts_ns div 60000000000").alias("minute"))
+            .agg(F.count(F.when(F.col("is_success"), True)).alias("n_success"),
+                 F.count(F.when(F.col("is_failed"), True)).alias("n_failed"),
+                 F.count(F.when(F.col("is_unpaired"), True)).alias("n_unpaired")))
+
+
+def message_call_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per host, how connections from trace-pipe messages agree with those
+    reconstructed from connect calls.
+
+    Both capture paths describe the same connects; they are compared as
+    multisets of (pid, comm, saddr, daddr, dport) by a union and one
+    aggregation per connection key.
+    """
+    key = ["host", "pid", "comm", "saddr", "daddr", "dport"]
+    calls_side = connections(spark, root).select(*key, F.lit(1).alias("_c"), F.lit(0).alias("_m"))
+    m = messages(spark, root).filter(F.col("msg").isNotNull())
+    msg_side = msgs.parse_connect_messages(m).select(*key, F.lit(0).alias("_c"),
+                                                     F.lit(1).alias("_m"))
+    per = (calls_side.unionByName(msg_side).groupBy(*key)
+           .agg(F.sum("_c").alias("c"), F.sum("_m").alias("m")))
+    return per.groupBy("host").agg(
+        F.sum("c").cast("long").alias("n_from_calls"),
+        F.sum("m").cast("long").alias("n_from_messages"),
+        F.sum(F.least("c", "m")).cast("long").alias("n_matched"))

@@ -45,3 +45,30 @@ def merge_event_streams(spark: SparkSession, root: str) -> DataFrame:
         "host", "ts_ns", "probe", "pid", "comm", F.lit("events").alias("source"))
     parsed = tl.parse_trace_log(log_lines(spark, root)).withColumn("source", F.lit("log"))
     return act.merge_event_streams(recorded, parsed)
+
+
+def log_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per host, how the stored trace log agrees with the recorded events.
+
+    The activity trace of ``trace_events`` and the events parsed from
+    ``trace_log`` are compared as multisets of (ts_ns, probe, pid, comm),
+    with a null name as the empty text the log writes for it. Events
+    recorded but missing from the log point at lost output; logged events
+    missing from the recording point at a gap in the capture. Both sides
+    are unioned and counted per event key, so no join is needed.
+    """
+    from tracelake.plans.activity import trace
+    key = ["host", "ts_ns", "probe", "pid", "comm"]
+    recorded = trace(spark, root).select(
+        "host", "ts_ns", "probe", "pid", F.coalesce("comm", F.lit("")).alias("comm"),
+        F.lit(1).alias("_rec"), F.lit(0).alias("_log"))
+    logged = tl.parse_trace_log(log_lines(spark, root)).select(
+        *key, F.lit(0).alias("_rec"), F.lit(1).alias("_log"))
+    per_event = (recorded.unionByName(logged).groupBy(*key)
+                 .agg(F.sum("_rec").alias("r"), F.sum("_log").alias("g")))
+    return per_event.groupBy("host").agg(
+        F.sum("r").cast("long").alias("n_recorded"),
+        F.sum("g").cast("long").alias("n_logged"),
+        F.sum(F.least("r", "g")).cast("long").alias("n_matched"),
+        F.sum(F.greatest(F.col("r") - F.col("g"), F.lit(0))).cast("long").alias("n_only_recorded"),
+        F.sum(F.greatest(F.col("g") - F.col("r"), F.lit(0))).cast("long").alias("n_only_logged"))

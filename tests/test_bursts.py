@@ -139,3 +139,27 @@ def test_threshold_grid_equals_single_runs(spark):
     for g in (999, 1000, 1001):
         single = counts(bursts.burst_counter(df.filter(F.col("host") == "host-1"), gap_ns=g))
         assert {r["seq"]: r[f"n_{g}"] for r in grid if r["host"] == "host-1"} == single
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 50, 10**6])
+def test_adaptive_buckets_equal_per_packet_loop(spark, monkeypatch, rows_per_bucket):
+    from tracelake.operators import ordered
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", rows_per_bucket)
+    rows = random_stream(13, hosts=3, n=1500) + [("lonely", 0, 5)]
+    df = packets(spark, rows).repartition(4)
+    got = {(r["host"], r["seq"]): r["n_packets"]
+           for r in bursts.burst_counter(df, gap_ns=1000, bucket_ns=ordered.AUTO).collect()}
+    for h in {r[0] for r in rows}:
+        mine = sorted((t, s) for hh, s, t in rows if hh == h)
+        want = plain_counter([t for t, _ in mine], 1000)
+        assert [got[(h, s)] for _, s in mine] == want
+
+
+def test_adaptive_widths_split_only_busy_keys(spark):
+    from tracelake.operators.ordered import key_widths
+    rows = [("busy", i, i) for i in range(1000)] + [("quiet", i, i * 1000) for i in range(10)]
+    w = {r["host"]: r["_width"] for r in key_widths(packets(spark, rows), ["host"], 100).collect()}
+    assert w["busy"] == 100
+    assert w["quiet"] == 9001
+    many = [("h", i, i * 10**12) for i in range(50)]
+    assert key_widths(packets(spark, many), ["host"], 2_000_000).first()["_width"] == 49 * 10**12 + 1

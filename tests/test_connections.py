@@ -110,3 +110,16 @@ def test_export_then_parse_round_trip(spark):
     assert sorted((r["saddr"], r["daddr"], r["dport"]) for r in back.collect()) == \
         sorted((r["saddr"], r["daddr"], r["dport"]) for r in want.collect())
     assert conn.connect_messages(pairs).filter(F.col("msg").contains("100007f")).count() == 1
+
+
+@pytest.mark.parametrize("rows_per_bucket", [1, 2, 100])
+def test_pairing_with_adaptive_buckets(spark, monkeypatch, rows_per_bucket):
+    from tracelake.operators import ordered
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", rows_per_bucket)
+    pairs = conn.pair_calls(calls(spark, HAND), bucket_ns=ordered.AUTO)
+    got = {r["seq"]: (r["entry_seq"], r["ret"]) for r in pairs.collect()}
+    assert got == {3: (1, 0), 4: (2, -101), 10: (8, 0)}
+    seqd = conn.thread_sequence(calls(spark, HAND), following=True, bucket_ns=ordered.AUTO)
+    flags = {r["seq"]: r for r in conn.call_outcomes(seqd).collect()}
+    assert {s for s, r in flags.items() if r["is_replaced"]} == {7}
+    assert {s for s, r in flags.items() if r["is_pending"]} == {12}

@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.catalog import GAP_NS, MAX_PACKETS
-from tracelake.operators.ordered import burst_count, run_start, running_bursts
+from tracelake.operators.ordered import AUTO, burst_count, run_start, running_bursts
 
-# Default time bucket that splits one host's packets over tasks: 10 s.
-PACKET_BUCKET_NS = 10_000_000_000
+# Packets of a host are split into time buckets sized per host (see ordered).
+PACKET_BUCKET_NS = AUTO
 
 
 def inter_arrival_gaps(packets: DataFrame, keys: Sequence[str] = ("host",),
-                       bucket_ns: int | None = PACKET_BUCKET_NS) -> DataFrame:
+                       bucket_ns=PACKET_BUCKET_NS) -> DataFrame:
     """One row per distinct packet with ``gap``, the nanoseconds since the
     previous packet of the same key (null for the first)."""
     rows = running_bursts(packets, keys, {}, bucket_ns)
@@ -37,7 +37,7 @@ def inter_arrival_gaps(packets: DataFrame, keys: Sequence[str] = ("host",),
 
 
 def burst_counter(packets: DataFrame, gap_ns: int = GAP_NS, keys: Sequence[str] = ("host",),
-                  bucket_ns: int | None = PACKET_BUCKET_NS, with_runs: bool = False,
+                  bucket_ns=PACKET_BUCKET_NS, with_runs: bool = False,
                   base_col: str | None = None) -> DataFrame:
     """One row per distinct packet with its running burst count ``n_packets``.
 
@@ -54,7 +54,7 @@ def burst_counter(packets: DataFrame, gap_ns: int = GAP_NS, keys: Sequence[str]
 
 
 def burst_counter_grid(packets: DataFrame, gaps: Sequence[int], keys: Sequence[str] = ("host",),
-                       bucket_ns: int | None = PACKET_BUCKET_NS) -> DataFrame:
+                       bucket_ns=PACKET_BUCKET_NS) -> DataFrame:
     """Burst counts for several gap settings in one pass: ``n_<gap>`` per gap."""
     named = {str(int(g)): int(g) for g in gaps}
     rows = running_bursts(packets, keys, named, bucket_ns)
@@ -64,7 +64,7 @@ def burst_counter_grid(packets: DataFrame, gaps: Sequence[int], keys: Sequence[s
 
 def burst_alerts(packets: DataFrame, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS,
                  keys: Sequence[str] = ("host",),
-                 bucket_ns: int | None = PACKET_BUCKET_NS) -> DataFrame:
+                 bucket_ns=PACKET_BUCKET_NS) -> DataFrame:
     """Packets whose burst count is strictly above ``max_packets``."""
     if max_packets < 1:
         raise ValueError("max_packets must be at least 1")
@@ -94,7 +94,7 @@ def runs_of(counted: DataFrame, max_packets: int = MAX_PACKETS,
 
 def burst_runs(packets: DataFrame, gap_ns: int = GAP_NS, max_packets: int = MAX_PACKETS,
                keys: Sequence[str] = ("host",),
-               bucket_ns: int | None = PACKET_BUCKET_NS) -> DataFrame:
+               bucket_ns=PACKET_BUCKET_NS) -> DataFrame:
     """One row per run of closely spaced packets: span, size and alert count."""
     counted = burst_counter(packets, gap_ns, keys, bucket_ns, with_runs=True)
     return runs_of(counted, max_packets, keys).select(
@@ -104,7 +104,7 @@ def burst_runs(packets: DataFrame, gap_ns: int = GAP_NS, max_packets: int = MAX_
 
 def flood_episodes(packets: DataFrame, gap_ns: int = GAP_NS, max_packets: int = MAX_PACKETS,
                    keys: Sequence[str] = ("host",),
-                   bucket_ns: int | None = PACKET_BUCKET_NS) -> DataFrame:
+                   bucket_ns=PACKET_BUCKET_NS) -> DataFrame:
     """One row per run that raised at least one alert."""
     counted = burst_counter(packets, gap_ns, keys, bucket_ns, with_runs=True)
     return episodes_of(runs_of(counted, max_packets, keys), keys)

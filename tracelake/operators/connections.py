@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tracelake.catalog import CONNECT_MESSAGE_TAG
 from tracelake.functions.net import dotted_quad, hex_text, host_order_port
-from tracelake.operators.ordered import with_neighbours
+from tracelake.operators.ordered import AUTO, with_neighbours
 
 THREAD = ("host", "tid")
 PHASES = ("entry", "return")
-# Default time bucket that splits one thread's calls over tasks: 10 min.
-CALL_BUCKET_NS = 600_000_000_000
+# Calls of a thread are split into time buckets sized per thread (see ordered).
+CALL_BUCKET_NS = AUTO
 
 
 def known_phases(calls: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def known_phases(calls: DataFrame) -> DataFrame:
 
 
 def thread_sequence(calls: DataFrame, following: bool = False,
-                    bucket_ns: int | None = CALL_BUCKET_NS) -> DataFrame:
+                    bucket_ns=CALL_BUCKET_NS) -> DataFrame:
     """Distinct calls with ``prev`` (and ``next``) rows of their thread.
 
     The neighbour structs carry ``ts_ns, seq, phase, sock_id``.
@@ -43,7 +43,7 @@ def _is_paired() -> F.Column:
                                                       F.lit(False))
 
 
-def pair_calls(calls: DataFrame, bucket_ns: int | None = CALL_BUCKET_NS) -> DataFrame:
+def pair_calls(calls: DataFrame, bucket_ns=CALL_BUCKET_NS) -> DataFrame:
     """One row per return whose thread's preceding row is an entry, any ret."""
     seqd = thread_sequence(calls, bucket_ns=bucket_ns)
     return pairs_of(seqd)
@@ -71,7 +71,7 @@ def decode_endpoints(pairs: DataFrame) -> DataFrame:
         host_order_port(F.col("dport_raw")).alias("dport"))
 
 
-def connections(calls: DataFrame, bucket_ns: int | None = CALL_BUCKET_NS,
+def connections(calls: DataFrame, bucket_ns=CALL_BUCKET_NS,
                 with_time: bool = False) -> DataFrame:
     """Successful outbound connects decoded, one per paired return with ret 0.
 

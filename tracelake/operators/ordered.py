@@ -4,12 +4,21 @@ The monitors are order dependent: a packet's burst count depends on all
 earlier packets of its host, a connect return pairs with the row just
 before it on its thread. A plain window partitioned by the key puts a
 whole key in one task, which fails when one host holds a large share of
-all rows. Here each key is cut into time buckets (``ts_ns div
-bucket_ns``); rows are windowed per (key, bucket) in parallel, each
-bucket is reduced to a one-row summary, and a window over the small
-summary table carries neighbours, positions and resets across bucket
-boundaries. Joining the summary back gives exactly the values of the
-plain per-key window.
+all rows. Here each key is cut into time buckets; rows are windowed per
+(key, bucket) in parallel, each bucket is reduced to a one-row summary,
+and a window over the small summary table carries neighbours, positions
+and resets across bucket boundaries. Joining the summary back gives
+exactly the values of the plain per-key window.
+
+Bucket widths (``bucket_ns``):
+
+* ``AUTO`` (default): per key, from one cheap pass over (key, ts_ns) that
+  counts rows and measures the key's time span. A key gets buckets
+  expected to hold ``ROWS_PER_BUCKET`` rows, so a sparse key is a single
+  bucket (no extra work) and a hot key is split into many. The small
+  per-key table is checkpointed and broadcast under a row-count check.
+* an integer: fixed width in nanoseconds for every key.
+* ``None``: no buckets, one window partition per key.
 
 Rows are ordered by ``(ts_ns, seq)``; ``seq`` is unique within a host, so
 the order is total. Rows repeating a (key, seq) are copies and are
@@ -26,6 +35,11 @@ from pyspark.sql import functions as F
 TS = "ts_ns"
 TIE = "seq"
 BUCKET = "_bucket"
+AUTO = "auto"
+# Rows a bucket is sized to hold when widths are chosen per key.
+ROWS_PER_BUCKET = 2_000_000
+# Per-key width tables up to this many rows are broadcast.
+BROADCAST_KEYS = 2_000_000
 
 
 def time_bucket(ts: str, bucket_ns: int) -> Column:
@@ -33,16 +47,46 @@ def time_bucket(ts: str, bucket_ns: int) -> Column:
     return F.expr(f"`{ts}` div {int(bucket_ns)}")
 
 
-def bucketed(df: DataFrame, bucket_ns: int) -> DataFrame:
+def key_widths(df: DataFrame, keys: Sequence[str],
+               rows_per_bucket: int | None = None) -> DataFrame:
+    """Per key: bucket origin and width so buckets hold about ``rows_per_bucket`` rows.
+
+    The table is checkpointed, so every use sees the same widths, and is
+    broadcast when it has at most ``BROADCAST_KEYS`` rows.
+    """
+    from tracelake.session import shared_root
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    shared_root(df.sparkSession)
+    # k buckets of ceil(span / k) nanoseconds, k = ceil(rows / rows_per_bucket).
+    k = f"((`_n` + {int(rows_per_bucket) - 1}) div {int(rows_per_bucket)})"
+    width = F.expr(f"greatest(1L, (`_hi` - `_lo` + {k}) div {k})")
+    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(TS).alias("_lo"),
+                                   F.max(TS).alias("_hi"))
+             .select(*keys, F.col("_lo").alias("_origin"), width.alias("_width"))
+             .checkpoint(eager=True))
+    small = stats.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return F.broadcast(stats) if small else stats
+
+
+def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),
+             widths: DataFrame | None = None) -> DataFrame:
     """Add the time bucket column.
 
-    The explicit not-null filter matches the one a later join on the
-    bucket infers, so every use of the rows shares one shuffle.
+    With ``AUTO`` the bucket is ``(ts_ns - origin) div width`` of the row's
+    key (``widths`` from ``key_widths``). The explicit not-null filter
+    matches the one a later join on the bucket infers, so every use of the
+    rows shares one shuffle.
     """
-    return df.withColumn(BUCKET, time_bucket(TS, bucket_ns)).filter(F.col(BUCKET).isNotNull())
+    if bucket_ns == AUTO:
+        df = df.join(widths, list(keys), "inner").withColumn(
+            BUCKET, F.expr(f"(`{TS}` - `_origin`) div `_width`")).drop("_origin", "_width")
+    else:
+        df = df.withColumn(BUCKET, time_bucket(TS, bucket_ns))
+    return df.filter(F.col(BUCKET).isNotNull())
 
 
-def distinct_in_buckets(df: DataFrame, keys: Sequence[str], bucket_ns: int | None) -> DataFrame:
+def distinct_in_buckets(df: DataFrame, keys: Sequence[str], bucket_ns,
+                        widths: DataFrame | None = None) -> DataFrame:
     """Shuffle rows by (keys, bucket) and drop repeated rows there.
 
     Rows repeating a (key, seq) are exact copies: they share their time,
@@ -53,11 +97,11 @@ def distinct_in_buckets(df: DataFrame, keys: Sequence[str], bucket_ns: int | Non
     keys = list(keys)
     if bucket_ns is None:
         return df.repartition(*keys).distinct()
-    return bucketed(df, bucket_ns).repartition(*keys, BUCKET).distinct()
+    return bucketed(df, bucket_ns, keys, widths).repartition(*keys, BUCKET).distinct()
 
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
-                    bucket_ns: int | None, previous: bool = True,
+                    bucket_ns=AUTO, previous: bool = True,
                     following: bool = False) -> DataFrame:
     """Add ``prev`` and/or ``next``: the adjacent row of the same key.
 
@@ -65,8 +109,9 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     at the key's first (last) row. Repeated (key, seq) rows are removed.
     """
     keys = list(keys)
+    widths = key_widths(df, keys) if bucket_ns == AUTO else None
     rec = F.struct(F.col(TS), F.col(TIE), *[F.col(c) for c in carry])
-    rows = distinct_in_buckets(df, keys, bucket_ns).withColumn("_rec", rec)
+    rows = distinct_in_buckets(df, keys, bucket_ns, widths).withColumn("_rec", rec)
     if bucket_ns is None:
         w = Window.partitionBy(*keys).orderBy(TS, TIE)
         if previous:
@@ -82,7 +127,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
         rows = rows.withColumn("_ln", F.lead("_rec").over(w))
     # One row per bucket: its first and last record. Copies do not change
     # them, so this aggregates map-side before its (small) shuffle.
-    summary = bucketed(df, bucket_ns).groupBy(*keys, BUCKET).agg(
+    summary = bucketed(df, bucket_ns, keys, widths).groupBy(*keys, BUCKET).agg(
         F.min(rec).alias("_first"), F.max(rec).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     cols = [*keys, BUCKET]
@@ -100,7 +145,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
 
 
 def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
-                   bucket_ns: int | None, base_col: str | None = None) -> DataFrame:
+                   bucket_ns=AUTO, base_col: str | None = None) -> DataFrame:
     """Position, gap and burst counts per row of each key's ordered sequence.
 
     For every name ``g`` in ``gaps`` the row gets ``_r_g``, the position
@@ -112,7 +157,8 @@ def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
     Output adds ``_base`` holding that per-key base.
     """
     keys = list(keys)
-    rows = distinct_in_buckets(df, keys, bucket_ns)
+    widths = key_widths(df, keys) if bucket_ns == AUTO else None
+    rows = distinct_in_buckets(df, keys, bucket_ns, widths)
     if bucket_ns is None:
         w = Window.partitionBy(*keys).orderBy(TS, TIE)
         run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -63,7 +63,7 @@ class IncrementalFloodDetector:
     """State, alerts and file list of an incremental detector in ``work_dir``."""
 
     def __init__(self, work_dir: str, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS,
-                 bucket_ns: int | None = PACKET_BUCKET_NS):
+                 bucket_ns=PACKET_BUCKET_NS):
         self.state = BatchTable(f"{work_dir}/state", HOST_STATE)
         self.alerts = BatchTable(f"{work_dir}/alerts", ALERTS)
         self.files = BatchTable(f"{work_dir}/files", FILES)

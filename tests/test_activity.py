@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.catalog import PROBE_CATALOG_ROWS, probe_catalog_df
 from tracelake.operators import activity as act
-from tracelake.plans.activity import write_trace_log
+from tracelake.sinks.files import write_trace_log
 from tracelake.schemas import TRACE_EVENTS, TRACE_LOG
 from tracelake.sources import trace_log as tl
 

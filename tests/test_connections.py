@@ -105,11 +105,11 @@ def test_export_then_parse_round_trip(spark):
     rows = [("h", i, i, 1, "c", "return", None, 0, raw, raw, port)
             for i, (raw, _, port, _) in enumerate(ENDPOINTS)]
     pairs = spark.createDataFrame(rows, CONNECT_CALLS)
-    back = msgs.parse_connect_messages(conn.connect_messages(pairs))
+    back = msgs.parse_connect_messages(conn.export_connect_messages(pairs))
     want = conn.decode_endpoints(pairs)
     assert sorted((r["saddr"], r["daddr"], r["dport"]) for r in back.collect()) == \
         sorted((r["saddr"], r["daddr"], r["dport"]) for r in want.collect())
-    assert conn.connect_messages(pairs).filter(F.col("msg").contains("100007f")).count() == 1
+    assert conn.export_connect_messages(pairs).filter(F.col("msg").contains("100007f")).count() == 1
 
 
 @pytest.mark.parametrize("rows_per_bucket", [1, 2, 100])

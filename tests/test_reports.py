@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tracelake.catalog import ALERT_REPORT_HEADER, CONNECTION_REPORT_HEADER
 from tracelake.functions.text import connection_line
-from tracelake.plans.flood import alert_lines, write_alert_report
-from tracelake.plans.connect import write_connection_report
+from tracelake.operators.reports import alert_report
+from tracelake.sinks.files import write_alert_report, write_connection_report
 from tracelake.schemas import ALERTS
 
 CONS = "host string, seq long, pid long, comm string, saddr string, daddr string, dport int"
@@ -39,7 +39,7 @@ def test_alert_lines(spark):
     df = spark.createDataFrame([("h", 1, base + 500_000_000, 1001),
                                 ("h", 2, base + 10**9, 1002),
                                 ("h", 3, 500_000_999, 7)], ALERTS)
-    got = [r["line"] for r in alert_lines(df).orderBy("seq").collect()]
+    got = [r["line"] for r in alert_report(df, "ts_ns").orderBy("seq").collect()]
     assert got == [
         "2024-01-01 00:00:00.500000 DDOS Attack => nb of packets up to now :  1001",
         "2024-01-01 00:00:01        DDOS Attack => nb of packets up to now :  1002",
@@ -52,7 +52,7 @@ def test_alert_lines_ignore_session_time_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        line = alert_lines(df).first()["line"]
+        line = alert_report(df, "ts_ns").first()["line"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert line.startswith("1970-01-01 00:00:00.500000 ")

@@ -90,7 +90,7 @@ def decode_endpoints_timed(pairs: DataFrame) -> DataFrame:
         host_order_port(F.col("dport_raw")).alias("dport"))
 
 
-def connect_messages(pairs: DataFrame) -> DataFrame:
+def export_connect_messages(pairs: DataFrame) -> DataFrame:
     """Successful pairs as trace-pipe connection messages.
 
     Pairs with a null raw field are left out. ``cpu``, ``flags`` and

@@ -9,7 +9,7 @@ from tracelake.catalog import MONITOR_PROCESS_NAMES
 from tracelake.operators import activity as act
 from tracelake.schemas import TRACE_EVENTS
 from tracelake.session import fresh_dir
-from tracelake.sinks.files import read_back, write_host_text, write_table
+from tracelake.sinks.files import read_back, write_table, write_trace_log
 from tracelake.sources.captures import read_table
 
 EVENT_COLUMNS = ("host", "seq", "ts_ns", "probe", "pid", "comm")
@@ -163,18 +163,6 @@ def process_first_seen(spark: SparkSession, root: str) -> DataFrame:
                     F.col("_f.probe").alias("first_probe"), "last_ts_ns", "n_events"))
 
 
-def trace_lines(ev: DataFrame) -> DataFrame:
-    """Log lines TS|PROBE|PID|COMM (null name written empty)."""
-    line = F.concat_ws("|", F.col("ts_ns").cast("string"), F.col("probe"),
-                       F.col("pid").cast("string"), F.coalesce(F.col("comm"), F.lit("")))
-    return ev.select("host", "ts_ns", "seq", line.alias("line"))
-
-
-def write_trace_log(ev: DataFrame, path: str) -> None:
-    """One text log per host, lines in (ts_ns, seq) order, no header."""
-    write_host_text(trace_lines(ev), path, order=["ts_ns", "seq"])
-
-
 def activity_trace_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The activity trace, written as a table and as one text log per host.
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelake.catalog import CONNECTION_REPORT_HEADER
-from tracelake.functions.text import connection_line
 from tracelake.operators import connections as conn
+from tracelake.operators import reports
 from tracelake.schemas import TRACE_MESSAGES
 from tracelake.session import fresh_dir
-from tracelake.sinks.files import read_back, write_host_text, write_table
+from tracelake.sinks.files import read_back, write_connection_report, write_table
 from tracelake.sources import messages as msgs
 from tracelake.sources.captures import read_table
 
@@ -138,20 +137,9 @@ def top_destinations(spark: SparkSession, root: str, top: int = 20) -> DataFrame
                        "daddr", "dport", "n_connections", "n_hosts")
 
 
-def connection_lines(cons: DataFrame) -> DataFrame:
-    """Fixed-width report lines (host, seq, line)."""
-    return cons.select("host", "seq", connection_line(
-        F.col("pid"), F.col("comm"), F.col("saddr"), F.col("daddr"), F.col("dport")).alias("line"))
-
-
 def connection_report(spark: SparkSession, root: str) -> DataFrame:
     """Report lines of the reconstructed connections."""
-    return connection_lines(connections(spark, root))
-
-
-def write_connection_report(cons: DataFrame, path: str) -> None:
-    """One report per host: the header line, then its connections by seq."""
-    write_host_text(connection_lines(cons), path, order=["seq"], header=CONNECTION_REPORT_HEADER)
+    return reports.connection_report(connections(spark, root))
 
 
 def connection_log_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -171,7 +159,7 @@ def export_connect_messages(spark: SparkSession, root: str,
                             out_dir: str | None = None) -> DataFrame:
     """Successful pairs as trace-pipe messages, written as a table and read back."""
     out_dir = out_dir or fresh_dir(spark, "connect_messages")
-    write_table(conn.connect_messages(pairs(spark, root)), f"{out_dir}/messages")
+    write_table(conn.export_connect_messages(pairs(spark, root)), f"{out_dir}/messages")
     return read_back(spark, f"{out_dir}/messages", TRACE_MESSAGES)
 
 

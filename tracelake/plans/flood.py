@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracelake.catalog import ALERT_REPORT_HEADER, GAP_NS, MAX_PACKETS
-from tracelake.functions.text import alert_line, ns_time_text, time_text
-from tracelake.operators import bursts
+from tracelake.catalog import GAP_NS, MAX_PACKETS
+from tracelake.functions.text import alert_line, time_text
+from tracelake.operators import bursts, reports
 from tracelake.schemas import ALERTS
 from tracelake.session import fresh_dir
-from tracelake.sinks.files import read_back, write_host_text, write_table
+from tracelake.sinks.files import read_back, write_alert_report, write_table
 from tracelake.sources.captures import read_table
 
 # Detector settings swept by ``threshold_sweep``.
@@ -153,41 +153,20 @@ def alerts_per_minute(spark: SparkSession, root: str) -> DataFrame:
                  F.max("n_packets").alias("max_n_packets")))
 
 
-def alert_lines(alerts: DataFrame, time_col: str | None = "ts_ns") -> DataFrame:
-    """Alert report lines (host, seq, line).
-
-    With ``time_col`` the time printed is that nanosecond column; with
-    ``None`` it is the wall-clock time at which the line is produced.
-    """
-    if time_col is None:
-        txt = time_text(F.current_timestamp().cast("timestamp_ntz"))
-    else:
-        txt = ns_time_text(time_col)
-    return alerts.select("host", "seq", alert_line(txt, F.col("n_packets")).alias("line"))
-
-
 def alert_report(spark: SparkSession, root: str) -> DataFrame:
     """Alert report lines stamped with each alert's packet time."""
-    return alert_lines(flood_alerts(spark, root), "ts_ns")
+    return reports.alert_report(flood_alerts(spark, root), "ts_ns")
 
 
 def alert_report_live_time(spark: SparkSession, root: str) -> DataFrame:
     """Alert report lines stamped with the time they are reported."""
-    alerts = flood_alerts(spark, root)
-    stamped = alerts.withColumn("reported_at", F.current_timestamp())
+    stamped = flood_alerts(spark, root).withColumn("reported_at", F.current_timestamp())
     return stamped.select(
         "host", "seq", "ts_ns", "n_packets", "reported_at",
         alert_line(time_text(F.col("reported_at").cast("timestamp_ntz")),
                    F.col("n_packets")).alias("line"))
 
 
-def write_alert_report(alerts: DataFrame, path: str) -> None:
-    """One text report per host: the header, then its alert lines in order."""
-    lines = alerts.select("host", "seq", "ts_ns", alert_line(ns_time_text("ts_ns"),
-                                                             F.col("n_packets")).alias("line"))
-    write_host_text(lines, path, order=["ts_ns", "seq"], header=ALERT_REPORT_HEADER)
-
-
 def flood_detection_job(spark: SparkSession, root: str, out_dir: str | None = None,
                         max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS) -> DataFrame:
     """Find every flood packet; write the alerts table and per-host reports.

@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelake.catalog import ALERT_REPORT_HEADER, CONNECTION_REPORT_HEADER
+from tracelake.functions.text import alert_line, ns_time_text
+from tracelake.operators.reports import connection_report, trace_log_lines
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a parquet table."""
@@ -47,3 +51,22 @@ def write_host_text(lines: DataFrame, path: str, order: list[Column | str],
      .sortWithinPartitions(*sort_cols)
      .select("host", F.col("line").alias("value"))
      .write.mode(mode).option("lineSep", "\n").partitionBy("host").text(path))
+
+
+
+def write_trace_log(events: DataFrame, path: str) -> None:
+    """One text log per host, lines in (ts_ns, seq) order, no header."""
+    write_host_text(trace_log_lines(events), path, order=["ts_ns", "seq"])
+
+
+def write_connection_report(connections: DataFrame, path: str) -> None:
+    """One report per host: the header line, then its connections by seq."""
+    write_host_text(connection_report(connections), path, order=["seq"],
+                    header=CONNECTION_REPORT_HEADER)
+
+
+def write_alert_report(alerts: DataFrame, path: str) -> None:
+    """One report per host: the header, then its alert lines in time order."""
+    lines = alerts.select("host", "seq", "ts_ns",
+                          alert_line(ns_time_text("ts_ns"), F.col("n_packets")).alias("line"))
+    write_host_text(lines, path, order=["ts_ns", "seq"], header=ALERT_REPORT_HEADER)

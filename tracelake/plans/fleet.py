@@ -13,24 +13,20 @@ from tracelake.operators import bursts
 from tracelake.operators import connections as conn
 from tracelake.operators.ordered import time_bucket
 from tracelake.plans.activity import catalog
+from tracelake.schemas import BY_KIND
 from tracelake.session import fresh_dir
 from tracelake.sinks.files import read_back, write_table
-from tracelake.sources.captures import table_path
+from tracelake.sources.captures import read_table, table_path
 
 # Time bucket of the flood/connection interval match: 1 min.
 MATCH_BUCKET_NS = 60_000_000_000
 
 
 def _raw(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    from tracelake.schemas import BY_KIND
+    """The table as recorded, null keys included."""
     return spark.read.schema(BY_KIND[kind]).parquet(table_path(root, kind))
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.filter(F.col("host").isNotNull() & F.col("seq").isNotNull()
-                     & F.col("ts_ns").isNotNull())
-
-
 def host_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per host with alerts, connections, failed connects and
     security / kernel-module activity.
@@ -39,20 +35,20 @@ def host_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     nothing; the rows are unioned and summed, so no join is needed.
     """
     zero = F.lit(0).cast("long")
-    counted = bursts.burst_counter(_keyed(_raw(spark, root, "packets")), GAP_NS)
+    counted = bursts.burst_counter(read_table(spark, root, "packets"), GAP_NS)
     flood = counted.groupBy("host").agg(
         F.count(F.when(F.col("n_packets") > MAX_PACKETS, True)).alias("n_alerts"))
-    seqd = conn.thread_sequence(_keyed(_raw(spark, root, "connect_calls")))
+    seqd = conn.thread_sequence(read_table(spark, root, "connect_calls"))
     paired = (F.col("phase") == "return") & F.coalesce(F.col("prev.phase") == "entry",
                                                         F.lit(False))
     ok = F.coalesce(F.col("ret") == 0, F.lit(False))
     calls = seqd.groupBy("host").agg(
         F.count(F.when(paired & ok, True)).alias("n_connections"),
         F.count(F.when(paired & ~ok, True)).alias("n_failed_connects"))
-    call_hosts = _keyed(_raw(spark, root, "connect_calls")).select("host").distinct()
+    call_hosts = read_table(spark, root, "connect_calls").select("host").distinct()
     cat = catalog(spark, root)
     ev = act.categorize_events(
-        act.distinct_events(_keyed(_raw(spark, root, "trace_events"))), cat)
+        act.distinct_events(read_table(spark, root, "trace_events")), cat)
     traced = ~act.is_monitor(F.col("comm")) & F.col("category").isNotNull()
     activity = ev.groupBy("host").agg(
         F.count(F.when(traced & (F.col("category") == "security"), True))
@@ -132,8 +128,8 @@ def flood_connections(episodes: DataFrame, cons: DataFrame,
 
 def connections_during_floods(spark: SparkSession, root: str) -> DataFrame:
     """Outbound connections a host made while it was under a flood."""
-    pk = _keyed(_raw(spark, root, "packets"))
+    pk = read_table(spark, root, "packets")
     episodes = bursts.flood_episodes(pk, GAP_NS, MAX_PACKETS)
-    cons = conn.connections(_keyed(_raw(spark, root, "connect_calls")), with_time=True)
+    cons = conn.connections(read_table(spark, root, "connect_calls"), with_time=True)
     return flood_connections(episodes, cons)
 

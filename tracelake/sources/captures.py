@@ -7,7 +7,6 @@ and filters on them reach the scan.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def stream_path(path: str) -> str:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a file on its (possibly distributed) file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts for ``path``.
 
     File stream sources need a folder or a glob. A single file is turned
     into a glob that matches exactly that file.
     """
-    if os.path.isfile(path) and not any(c in path for c in "*?[{"):
+    if not any(c in path for c in "*?[{") and is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -44,7 +51,7 @@ def scan_captures(spark: SparkSession, path: str, kind: str, format: str = "parq
     reader = reader.schema(BY_KIND[kind]).format(format)
     if options:
         reader = reader.options(**options)
-    df = reader.load(stream_path(path) if streaming else path)
+    df = reader.load(stream_path(spark, path) if streaming else path)
     return drop_null_keys(df, kind)
 
 

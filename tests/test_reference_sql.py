@@ -9,23 +9,23 @@ from tracelake.streaming.bursts import stream_packet_counts
 
 QUERIES = {
     **{n: getattr(flood, n) for n in (
-        "flood_detection_job", "burst_counter", "inter_arrival_gaps", "burst_runs",
+        "flood_detection_job", "scan_captures", "burst_counter", "inter_arrival_gaps", "burst_runs",
         "flood_episodes", "flood_host_summary", "top_flooded_hosts", "packet_rate_per_second",
         "threshold_sweep", "calibrate_alert_threshold", "gap_histogram", "alerts_per_minute",
         "alert_report")},
     **{n: getattr(activity, n) for n in (
-        "activity_trace_job", "select_probes", "exclude_processes", "categorize_events",
+        "activity_trace_job", "write_trace_log", "select_probes", "exclude_processes", "categorize_events",
         "probe_coverage", "category_coverage", "events_per_category",
         "process_activity_profile", "monitor_noise", "uncatalogued_probes", "top_processes",
         "event_rate_per_minute", "distinct_processes", "process_first_seen")},
     **{n: getattr(logs, n) for n in (
         "trace_log_ingest", "trace_log_quality", "merge_event_streams", "log_reconciliation")},
     **{n: getattr(connect, n) for n in (
-        "connection_log_job", "pair_calls", "connect_latency", "connect_outcomes_per_host",
+        "connection_log_job", "pair_calls", "successful_connects", "connect_latency", "connect_outcomes_per_host",
         "unmatched_returns", "pending_entries", "replaced_entries", "failed_connects_by_code",
         "connections_per_process", "destination_fanout", "first_seen_destinations",
         "top_destinations", "connection_report", "export_connect_messages",
-        "connection_log_from_messages", "message_rejects", "connect_failures_per_minute",
+        "connection_log_from_messages", "filter_messages", "message_rejects", "connect_failures_per_minute",
         "message_call_reconciliation")},
     **{n: getattr(fleet, n) for n in (
         "host_risk_summary", "capture_quality_report", "connections_during_floods")},
@@ -34,6 +34,15 @@ QUERIES = {
 
 SQL = oracle_queries()
 
+# Operators that return a job's table without writing it share the job's SQL.
+UNWRITTEN = {
+    "burst_alerts": (flood.flood_alerts, "flood_detection_job"),
+    "activity_trace": (activity.activity_trace, "activity_trace_job"),
+    "parse_trace_log": (logs.parse_trace_log, "trace_log_ingest"),
+    "decode_endpoints": (connect.decode_endpoints, "connection_log_job"),
+    "parse_connect_messages": (connect.parse_connect_messages, "connection_log_from_messages"),
+}
+
 
 def test_every_sql_file_has_a_query():
     assert set(SQL) <= set(QUERIES)
@@ -46,3 +55,11 @@ def test_query_matches_sql(spark, data_dir, name, scale):
     got = QUERIES[name](spark, root).toPandas()
     want = duckdb_result(SQL[name], root)
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", sorted(UNWRITTEN))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unwritten_operator_matches_job_sql(spark, data_dir, name, scale):
+    root = f"{data_dir}/{scale}"
+    query, job = UNWRITTEN[name]
+    assert_same_rows(query(spark, root).toPandas(), duckdb_result(SQL[job], root))

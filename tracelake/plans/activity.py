@@ -9,8 +9,10 @@ from tracelake.catalog import MONITOR_PROCESS_NAMES
 from tracelake.operators import activity as act
 from tracelake.schemas import TRACE_EVENTS
 from tracelake.session import fresh_dir
-from tracelake.sinks.files import read_back, write_table, write_trace_log
+from tracelake.sinks import files
+from tracelake.sinks.files import read_back, write_table
 from tracelake.sources.captures import read_table
+from tracelake.sources.trace_log import read_trace_logs
 
 EVENT_COLUMNS = ("host", "seq", "ts_ns", "probe", "pid", "comm")
 
@@ -35,6 +37,11 @@ def trace(spark: SparkSession, root: str, cat: act.ProbeCatalog | None = None) -
     return act.distinct_events(act.activity_trace(raw, cat))
 
 
+def activity_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The activity trace as a table, nothing written: time, probe, pid, comm per host."""
+    return trace(spark, root).select(*EVENT_COLUMNS)
+
+
 def trace_with_category(spark: SparkSession, root: str) -> DataFrame:
     cat = catalog(spark, root)
     return act.categorize_events(trace(spark, root, cat), cat)
@@ -172,5 +179,17 @@ def activity_trace_job(spark: SparkSession, root: str, out_dir: str | None = Non
     out_dir = out_dir or fresh_dir(spark, "activity_trace")
     write_table(trace(spark, root).select(*EVENT_COLUMNS), f"{out_dir}/events")
     written = read_back(spark, f"{out_dir}/events", TRACE_EVENTS)
-    write_trace_log(written, f"{out_dir}/log")
+    files.write_trace_log(written, f"{out_dir}/log")
     return written
+
+
+def write_trace_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the activity trace as one ``TS|PROBE|PID|COMM`` text log per host.
+
+    Writes ``<out_dir>/host=<name>/`` text folders, lines in time order,
+    and returns the written logs read back as (host, value) lines, the
+    input that ``trace_log_ingest`` parses.
+    """
+    out_dir = out_dir or fresh_dir(spark, "trace_log")
+    files.write_trace_log(trace(spark, root), out_dir)
+    return read_trace_logs(spark, out_dir)

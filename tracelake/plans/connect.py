@@ -29,11 +29,21 @@ def pair_calls(spark: SparkSession, root: str) -> DataFrame:
     return pairs(spark, root).drop("entry_ts_ns")
 
 
+def successful_connects(spark: SparkSession, root: str) -> DataFrame:
+    """Paired calls whose return code is 0, with the raw socket fields."""
+    return conn.successful_connects(pair_calls(spark, root))
+
+
 def connections(spark: SparkSession, root: str, with_time: bool = False) -> DataFrame:
     """Successful connects, decoded."""
     return conn.connections(calls(spark, root), with_time=with_time)
 
 
+def decode_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Successful connects with dotted addresses and host-order port, nothing written."""
+    return connections(spark, root).select(*CONNECTION_COLUMNS)
+
+
 def connect_latency(spark: SparkSession, root: str) -> DataFrame:
     """Time each paired call spent in the kernel."""
     return pairs(spark, root).select(
@@ -167,6 +177,16 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trace_messages")
 
 
+def filter_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The connect tracer's lines picked out of the shared pipe, undecoded."""
+    return msgs.filter_messages(messages(spark, root))
+
+
+def parse_connect_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Connections decoded from validated connect messages, nothing written."""
+    return msgs.parse_connect_messages(messages(spark, root).filter(F.col("msg").isNotNull()))
+
+
 def connection_log_from_messages(spark: SparkSession, root: str,
                                  out_dir: str | None = None) -> DataFrame:
     """Connections from trace-pipe messages; rejects quarantined.

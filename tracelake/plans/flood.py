@@ -22,6 +22,16 @@ def packets(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "packets")
 
 
+def scan_captures(spark: SparkSession, root: str) -> DataFrame:
+    """The packets table as the flood queries scan it.
+
+    Fixed schema; rows lacking host, seq or ts_ns are dropped, repeated
+    deliveries are kept (the ordered operators remove them in their
+    shuffle).
+    """
+    return packets(spark, root)
+
+
 def inter_arrival_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Every packet with the nanoseconds since its host's previous packet."""
     return bursts.inter_arrival_gaps(packets(spark, root))
@@ -33,7 +43,7 @@ def burst_counter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flood_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Packets above the default alert threshold."""
+    """Packets above the default alert threshold, nothing written."""
     return bursts.burst_alerts(packets(spark, root), MAX_PACKETS, GAP_NS)
 
 

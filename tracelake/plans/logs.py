@@ -17,6 +17,11 @@ def log_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trace_log")
 
 
+def parse_trace_log(spark: SparkSession, root: str) -> DataFrame:
+    """Typed events parsed from stored log lines, nothing written; other lines skipped."""
+    return tl.parse_trace_log(log_lines(spark, root))
+
+
 def trace_log_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Typed events from stored log lines; other lines quarantined.
 

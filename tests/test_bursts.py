@@ -157,9 +157,13 @@ def test_adaptive_buckets_equal_per_packet_loop(spark, monkeypatch, rows_per_buc
 
 def test_adaptive_widths_split_only_busy_keys(spark):
     from tracelake.operators.ordered import key_widths
-    rows = [("busy", i, i) for i in range(1000)] + [("quiet", i, i * 1000) for i in range(10)]
+    rows = ([("busy", i, i) for i in range(1000)] + [("quiet", i, i * 1000) for i in range(10)]
+            + [("full", i, i) for i in range(100)] + [("over", i, i * 10**12) for i in range(101)])
     w = {r["host"]: r["_width"] for r in key_widths(packets(spark, rows), ["host"], 100).collect()}
+    # Keys that fit one bucket are left out of the table; split keys get
+    # (span + k) div k with k = ceil(rows / rows_per_bucket) buckets.
+    assert set(w) == {"busy", "over"}
     assert w["busy"] == 100
-    assert w["quiet"] == 9001
-    many = [("h", i, i * 10**12) for i in range(50)]
-    assert key_widths(packets(spark, many), ["host"], 2_000_000).first()["_width"] == 49 * 10**12 + 1
+    assert w["over"] == 50 * 10**12 + 1
+    few = [("h", i, i * 10**12) for i in range(50)]
+    assert key_widths(packets(spark, few), ["host"], 2_000_000).count() == 0

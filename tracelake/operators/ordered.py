@@ -13,10 +13,13 @@ exactly the values of the plain per-key window.
 Bucket widths (``bucket_ns``):
 
 * ``AUTO`` (default): per key, from one cheap pass over (key, ts_ns) that
-  counts rows and measures the key's time span. A key gets buckets
-  expected to hold ``ROWS_PER_BUCKET`` rows, so a sparse key is a single
-  bucket (no extra work) and a hot key is split into many. The small
-  per-key table is checkpointed and broadcast under a row-count check.
+  counts rows and measures the key's time span. A key holding more than
+  ``ROWS_PER_BUCKET`` rows gets buckets expected to hold that many rows;
+  every other key is a single bucket (no extra work). Only the split keys
+  are kept in the width table, so it has at most
+  ``total rows / ROWS_PER_BUCKET`` rows however many keys there are (one
+  per thread for connect calls); it is checkpointed and broadcast under a
+  row-count check.
 * an integer: fixed width in nanoseconds for every key.
 * ``None``: no buckets, one window partition per key.
 
@@ -38,8 +41,8 @@ BUCKET = "_bucket"
 AUTO = "auto"
 # Rows a bucket is sized to hold when widths are chosen per key.
 ROWS_PER_BUCKET = 2_000_000
-# Per-key width tables up to this many rows are broadcast.
-BROADCAST_KEYS = 2_000_000
+# Width tables (split keys only) up to this many rows are broadcast.
+BROADCAST_KEYS = 1_000_000
 
 
 def time_bucket(ts: str, bucket_ns: int) -> Column:
@@ -49,10 +52,12 @@ def time_bucket(ts: str, bucket_ns: int) -> Column:
 
 def key_widths(df: DataFrame, keys: Sequence[str],
                rows_per_bucket: int | None = None) -> DataFrame:
-    """Per key: bucket origin and width so buckets hold about ``rows_per_bucket`` rows.
+    """Bucket origin and width of every key holding more than ``rows_per_bucket`` rows.
 
-    The table is checkpointed, so every use sees the same widths, and is
-    broadcast when it has at most ``BROADCAST_KEYS`` rows.
+    Buckets of such a key hold about ``rows_per_bucket`` rows; keys left
+    out are one bucket each. The table is checkpointed, so every use sees
+    the same widths, and is broadcast when it has at most
+    ``BROADCAST_KEYS`` rows.
     """
     from tracelake.session import shared_root
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
@@ -62,6 +67,7 @@ def key_widths(df: DataFrame, keys: Sequence[str],
     width = F.expr(f"greatest(1L, (`_hi` - `_lo` + {k}) div {k})")
     stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(TS).alias("_lo"),
                                    F.max(TS).alias("_hi"))
+             .filter(F.col("_n") > int(rows_per_bucket))
              .select(*keys, F.col("_lo").alias("_origin"), width.alias("_width"))
              .checkpoint(eager=True))
     small = stats.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
@@ -72,14 +78,16 @@ def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),
              widths: DataFrame | None = None) -> DataFrame:
     """Add the time bucket column.
 
-    With ``AUTO`` the bucket is ``(ts_ns - origin) div width`` of the row's
-    key (``widths`` from ``key_widths``). The explicit not-null filter
-    matches the one a later join on the bucket infers, so every use of the
-    rows shares one shuffle.
+    With ``AUTO`` the bucket is ``(ts_ns - origin) div width`` for a key in
+    ``widths`` (from ``key_widths``) and 0 for any other key. The explicit
+    not-null filter matches the one a later join on the bucket infers, so
+    every use of the rows shares one shuffle.
     """
     if bucket_ns == AUTO:
-        df = df.join(widths, list(keys), "inner").withColumn(
-            BUCKET, F.expr(f"(`{TS}` - `_origin`) div `_width`")).drop("_origin", "_width")
+        split = F.expr(f"(`{TS}` - `_origin`) div `_width`")
+        df = df.join(widths, list(keys), "left").withColumn(
+            BUCKET, F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(split)
+        ).drop("_origin", "_width")
     else:
         df = df.withColumn(BUCKET, time_bucket(TS, bucket_ns))
     return df.filter(F.col(BUCKET).isNotNull())

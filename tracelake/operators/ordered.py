@@ -38,6 +38,9 @@ from pyspark.sql import functions as F
 TS = "ts_ns"
 TIE = "seq"
 BUCKET = "_bucket"
+# True on rows of a key cut into several buckets; only those need the
+# cross-bucket summary.
+SPLIT = "_split"
 AUTO = "auto"
 # Rows a bucket is sized to hold when widths are chosen per key.
 ROWS_PER_BUCKET = 2_000_000
@@ -76,23 +79,31 @@ def key_widths(df: DataFrame, keys: Sequence[str],
 
 def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),
              widths: DataFrame | None = None) -> DataFrame:
-    """Add the time bucket column.
+    """Add the time bucket column and the ``SPLIT`` flag.
 
     With ``AUTO`` the bucket is ``(ts_ns - origin) div width`` for a key in
-    ``widths`` (from ``key_widths``) and 0 for any other key. The explicit
-    not-null filter matches the one a later join on the bucket infers, so
-    every use of the rows shares one shuffle.
+    ``widths`` (from ``key_widths``) and 0 for any other key, which is
+    then not split. With a fixed width every key may be split. The
+    explicit not-null filter matches the one a later join on the bucket
+    infers, so every use of the rows shares one shuffle.
     """
     if bucket_ns == AUTO:
-        split = F.expr(f"(`{TS}` - `_origin`) div `_width`")
-        df = df.join(widths, list(keys), "left").withColumn(
-            BUCKET, F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(split)
-        ).drop("_origin", "_width")
+        split = F.col("_width").isNotNull()
+        bucket = F.when(split, F.expr(f"(`{TS}` - `_origin`) div `_width`")).otherwise(
+            F.lit(0).cast("long"))
+        df = (df.join(widths, list(keys), "left")
+              .withColumn(BUCKET, bucket).withColumn(SPLIT, split)
+              .drop("_origin", "_width"))
     else:
-        df = df.withColumn(BUCKET, time_bucket(TS, bucket_ns))
+        df = df.withColumn(BUCKET, time_bucket(TS, bucket_ns)).withColumn(SPLIT, F.lit(True))
     return df.filter(F.col(BUCKET).isNotNull())
 
 
+def split_only(df: DataFrame, bucket_ns) -> DataFrame:
+    """Rows of split keys, the only ones whose buckets need a summary."""
+    return df.filter(F.col(SPLIT)) if bucket_ns == AUTO else df
+
+
 def distinct_in_buckets(df: DataFrame, keys: Sequence[str], bucket_ns,
                         widths: DataFrame | None = None) -> DataFrame:
     """Shuffle rows by (keys, bucket) and drop repeated rows there.
@@ -133,10 +144,11 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
         rows = rows.withColumn("_lp", F.lag("_rec").over(w))
     if following:
         rows = rows.withColumn("_ln", F.lead("_rec").over(w))
-    # One row per bucket: its first and last record. Copies do not change
-    # them, so this aggregates map-side before its (small) shuffle.
-    summary = bucketed(df, bucket_ns, keys, widths).groupBy(*keys, BUCKET).agg(
-        F.min(rec).alias("_first"), F.max(rec).alias("_last"))
+    # One row per bucket of a split key: its first and last record. Copies
+    # do not change them, so this aggregates map-side before its (small)
+    # shuffle. A key in one bucket has its neighbours from the local window.
+    summary = split_only(bucketed(df, bucket_ns, keys, widths), bucket_ns).groupBy(
+        *keys, BUCKET).agg(F.min(rec).alias("_first"), F.max(rec).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     cols = [*keys, BUCKET]
     if previous:
@@ -144,12 +156,12 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     if following:
         cols.append(F.lead("_first").over(wb).alias("_nb"))
     summary = summary.select(*cols)
-    out = rows.join(summary, [*keys, BUCKET], "inner")
+    out = rows.join(summary, [*keys, BUCKET], "left")
     if previous:
         out = out.withColumn("prev", F.coalesce("_lp", "_pb"))
     if following:
         out = out.withColumn("next", F.coalesce("_ln", "_nb"))
-    return out.drop("_rec", "_lp", "_ln", "_pb", "_nb", BUCKET)
+    return out.drop("_rec", "_lp", "_ln", "_pb", "_nb", BUCKET, SPLIT)
 
 
 def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
@@ -187,16 +199,27 @@ def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
 
     w = Window.partitionBy(*keys, BUCKET).orderBy(TS, TIE)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (rows.withColumn("_li", F.row_number().over(w).cast("long"))
-            .withColumn("_lgap", F.col(TS) - F.lag(TS).over(w)))
-    for name, g in gaps.items():
-        rows = rows.withColumn(
-            f"_lr_{name}", F.max(F.when(F.col("_lgap") >= g, F.col("_li"))).over(run))
+
+    def local(part: DataFrame) -> DataFrame:
+        part = (part.withColumn("_li", F.row_number().over(w).cast("long"))
+                .withColumn("_lgap", F.col(TS) - F.lag(TS).over(w)))
+        for name, g in gaps.items():
+            part = part.withColumn(
+                f"_lr_{name}", F.max(F.when(F.col("_lgap") >= g, F.col("_li"))).over(run))
+        return part
+
+    distinct = rows
+    rows = local(distinct)
+    if base_col:
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = rows.withColumn("_lbase", F.max(base_col).over(whole))
+    # Only split keys need a summary; a key in one bucket is exact locally.
+    summed = local(split_only(distinct, bucket_ns)) if bucket_ns == AUTO else rows
     aggs = [F.count(F.lit(1)).alias("_cnt"), F.min(TS).alias("_fts"), F.max(TS).alias("_lts")]
     aggs += [F.max(f"_lr_{name}").alias(f"_blr_{name}") for name in gaps]
     if base_col:
         aggs.append(F.max(base_col).alias("_bbase"))
-    summary = rows.groupBy(*keys, BUCKET).agg(*aggs)
+    summary = summed.groupBy(*keys, BUCKET).agg(*aggs)
 
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     before = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -214,7 +237,14 @@ def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
             if base_col else F.lit(0).cast("long"))
     summary = summary.select(*keys, BUCKET, "_off", "_fgap", *carried, base.alias("_base"))
 
-    out = rows.join(summary, [*keys, BUCKET], "inner")
+    # Rows of keys without a summary start at offset 0 with nothing carried.
+    out = rows.join(summary, [*keys, BUCKET], "left").withColumn(
+        "_off", F.coalesce(F.col("_off"), F.lit(0).cast("long")))
+    if base_col:
+        out = out.withColumn("_base", F.coalesce(F.col("_base"), F.col("_lbase"),
+                                                 F.lit(0).cast("long")))
+    else:
+        out = out.withColumn("_base", F.lit(0).cast("long"))
     out = (out.withColumn("_i", F.col("_off") + F.col("_li"))
            .withColumn("gap", F.when(F.col("_li") == 1, F.col("_fgap")).otherwise(F.col("_lgap"))))
     for name, g in gaps.items():
@@ -223,7 +253,7 @@ def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
             F.coalesce(F.col("_off") + F.col(f"_lr_{name}"),
                        F.when(F.col("_fgap") >= g, F.col("_off") + 1),
                        F.col(f"_cr_{name}"), F.lit(0).cast("long")))
-    drop = ["_li", "_lgap", "_off", "_fgap", BUCKET]
+    drop = ["_li", "_lgap", "_off", "_fgap", "_lbase", BUCKET, SPLIT]
     drop += [f"_lr_{n}" for n in gaps] + [f"_cr_{n}" for n in gaps]
     return out.drop(*drop)
 

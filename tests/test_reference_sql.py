@@ -63,3 +63,18 @@ def test_unwritten_operator_matches_job_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
     query, job = UNWRITTEN[name]
     assert_same_rows(query(spark, root).toPandas(), duckdb_result(SQL[job], root))
+
+
+# Ordered queries with buckets forced tiny, so busy hosts and threads are
+# cut into many buckets; the results must not change.
+SPLIT_KEYS = ("burst_counter", "burst_runs", "threshold_sweep", "pair_calls",
+              "connect_outcomes_per_host", "replaced_entries", "connections_during_floods")
+
+
+@pytest.mark.parametrize("name", SPLIT_KEYS)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_query_matches_sql_with_split_keys(spark, data_dir, monkeypatch, name, scale):
+    from tracelake.operators import ordered
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 300)
+    root = f"{data_dir}/{scale}"
+    assert_same_rows(QUERIES[name](spark, root).toPandas(), duckdb_result(SQL[name], root))

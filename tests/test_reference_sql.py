@@ -36,7 +36,7 @@ SQL = oracle_queries()
 
 # Operators that return a job's table without writing it share the job's SQL.
 UNWRITTEN = {
-    "burst_alerts": (flood.flood_alerts, "flood_detection_job"),
+    "burst_alerts": (flood.burst_alerts, "flood_detection_job"),
     "activity_trace": (activity.activity_trace, "activity_trace_job"),
     "parse_trace_log": (logs.parse_trace_log, "trace_log_ingest"),
     "decode_endpoints": (connect.decode_endpoints, "connection_log_job"),

@@ -22,7 +22,7 @@ from tracelake.streaming import connections as stream_connections
 MODULES = (flood, activity, connect, logs, fleet, stream_activity, stream_bursts,
            stream_connections)
 NOT_QUERIES = {"packets", "events", "calls", "pairs", "messages", "log_lines", "catalog",
-               "trace", "trace_with_category", "outcomes", "flood_alerts",
+               "trace", "trace_with_category", "outcomes",
                "host_flood_stats", "gap_bucket", "flood_connections", "burst_updates",
                "late_counts", "episode_updates", "pair_updates", "paired_rows",
                "stream_burst_alerts_to", "stream_connections_to"}

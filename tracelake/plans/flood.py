@@ -42,7 +42,7 @@ def burst_counter(spark: SparkSession, root: str) -> DataFrame:
     return bursts.burst_counter(packets(spark, root), GAP_NS)
 
 
-def flood_alerts(spark: SparkSession, root: str) -> DataFrame:
+def burst_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Packets above the default alert threshold, nothing written."""
     return bursts.burst_alerts(packets(spark, root), MAX_PACKETS, GAP_NS)
 
@@ -80,7 +80,7 @@ def flood_host_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def top_flooded_hosts(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The hosts with the most alerts, ranked; ties by host name."""
-    alerts = flood_alerts(spark, root)
+    alerts = burst_alerts(spark, root)
     per_host = alerts.groupBy("host").agg(
         F.count(F.lit(1)).alias("n_alerts"), F.max("n_packets").alias("max_n_packets"))
     best = per_host.orderBy(F.desc("n_alerts"), F.asc("host")).limit(top)
@@ -157,7 +157,7 @@ def gap_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def alerts_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per host and minute of uptime."""
-    return (flood_alerts(spark, root)
+    return (burst_alerts(spark, root)
             .groupBy("host", F.expr("ts_ns div 60000000000").alias("minute"))
             .agg(F.count(F.lit(1)).alias("n_alerts"),
                  F.max("n_packets").alias("max_n_packets")))
@@ -165,12 +165,12 @@ def alerts_per_minute(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_report(spark: SparkSession, root: str) -> DataFrame:
     """Alert report lines stamped with each alert's packet time."""
-    return reports.alert_report(flood_alerts(spark, root), "ts_ns")
+    return reports.alert_report(burst_alerts(spark, root), "ts_ns")
 
 
 def alert_report_live_time(spark: SparkSession, root: str) -> DataFrame:
     """Alert report lines stamped with the time they are reported."""
-    stamped = flood_alerts(spark, root).withColumn("reported_at", F.current_timestamp())
+    stamped = burst_alerts(spark, root).withColumn("reported_at", F.current_timestamp())
     return stamped.select(
         "host", "seq", "ts_ns", "n_packets", "reported_at",
         alert_line(time_text(F.col("reported_at").cast("timestamp_ntz")),

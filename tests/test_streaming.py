@@ -177,3 +177,77 @@ def test_incremental_runs_equal_one_batch(spark):
     want = bursts.burst_alerts(spark.createDataFrame(rows, PACKETS), 5, 10)
     got = det.read_alerts(spark)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+class FakeState:
+    """Stands in for a group's state object between micro-batches."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def brute_runs(ts, seq, cuts, max_packets, gap_ns):
+    """Per row: count, run start time and the run's first alert seq when it
+    is known by the end of the row's micro-batch (else the missing marker)."""
+    from tracelake.streaming.state import MISSING
+    n, start, run_of = [], [], []
+    for i, t in enumerate(ts):
+        if i == 0:
+            n.append(1)
+            start.append(t)
+        elif t - ts[i - 1] >= gap_ns:
+            n.append(0)
+            start.append(t)
+        else:
+            n.append(n[-1] + 1)
+            start.append(start[-1])
+        run_of.append(len(set(start[:i + 1])) if i == 0 or start[i] != start[i - 1]
+                      else run_of[-1])
+    first_alert = {}
+    for i in range(len(ts)):
+        if n[i] == max_packets + 1:
+            first_alert[run_of[i]] = i
+    batch_end = []
+    for lo, hi in zip([0, *cuts], [*cuts, len(ts)]):
+        batch_end += [hi - 1] * (hi - lo)
+    fa = [seq[first_alert[run_of[i]]]
+          if run_of[i] in first_alert and first_alert[run_of[i]] <= batch_end[i] else MISSING
+          for i in range(len(ts))]
+    return n, start, fa
+
+
+def test_burst_state_tracks_runs_across_batches():
+    import numpy as np
+    import pandas as pd
+    from tracelake.streaming.state import burst_state
+    rng = np.random.default_rng(7)
+    for trial in range(40):
+        size = int(rng.integers(1, 120))
+        ts = np.cumsum(rng.choice([0, 1, 3, 10, 30], size=size, p=[.2, .4, .25, .1, .05]))
+        seq = np.arange(size) + 100
+        cuts = sorted(set(int(c) for c in rng.integers(1, max(size, 2), size=3) if c < size))
+        fn, state = burst_state(max_packets=4, gap_ns=10, emit_all=True), FakeState()
+        got = []
+        for lo, hi in zip([0, *cuts], [*cuts, size]):
+            chunk = pd.DataFrame({"seq": seq[lo:hi], "ts_ns": ts[lo:hi]})
+            # Rows of a batch may arrive in any order and in several chunks.
+            chunk = chunk.sample(frac=1, random_state=trial)
+            for out in fn(("h",), iter([chunk[: len(chunk) // 2], chunk[len(chunk) // 2:]]),
+                          state):
+                got.append(out)
+        rows = pd.concat(got).sort_values("seq")
+        n, start, fa = brute_runs(list(ts), list(seq), cuts, 4, 10)
+        assert list(rows["n_packets"]) == n
+        assert list(rows["run_start_ts_ns"]) == start
+        assert list(rows["first_alert_seq"]) == fa

@@ -134,14 +134,15 @@ def burst_state(max_packets: int, gap_ns: int, emit_all: bool = False):
             if st and st[4] != MISSING:
                 cont = r == 0
                 fa_seq[cont], fa_ts[cont] = st[4], st[5]
-            first_in_run = alert & (n == max_packets + 1)
-            if first_in_run.any():
-                runs = pd.Series(np.where(first_in_run, r, -1))
-                pos = pd.Series(np.arange(len(ts)))[first_in_run]
-                lookup = dict(zip(runs[first_in_run], pos))
-                hit = np.array([lookup.get(x, -1) for x in r])
-                own = hit >= 0
-                fa_seq[own], fa_ts[own] = seq[hit[own]], ts[hit[own]]
+            # The count rises by one per row of a run, so a run's first alert
+            # (count max_packets + 1) is at a fixed offset from the run's
+            # reset row, or from the batch start for the continuing run; it
+            # is this run's when no reset comes before it.
+            hit = np.where(r == 0, max_packets - base, r + max_packets)
+            inside = (hit >= 0) & (hit < len(ts))
+            hit = np.where(inside, hit, 0)
+            own = inside & (r[hit] == r)
+            fa_seq[own], fa_ts[own] = seq[hit[own]], ts[hit[own]]
             keep = np.ones(len(ts), dtype=bool) if emit_all else alert
             if keep.any():
                 out.append(pd.DataFrame({

@@ -70,3 +70,25 @@ def test_reports_start_with_header(spark):
     lines = [r["value"] for r in spark.read.text(os.path.join(out, "a", "host=g")).collect()]
     assert lines == [ALERT_REPORT_HEADER,
                      "1970-01-01 00:00:01        DDOS Attack => nb of packets up to now :  1001"]
+
+
+def test_live_time_lines_are_stamped_when_reported(spark, data_dir):
+    from datetime import datetime, timedelta, timezone
+
+    from frames import assert_same_rows, duckdb_result
+    from tracelake.catalog import ALERT_MESSAGE
+    from tracelake.plans import flood
+    from tracelake.plans.sql import oracle_queries
+    # Floods long enough to alert at the default threshold need this scale.
+    root = os.path.join(data_dir, "sf0.1")
+    before = datetime.now(timezone.utc).replace(tzinfo=None) - timedelta(seconds=1)
+    got = flood.alert_report_live_time(spark, root).toPandas()
+    after = datetime.now(timezone.utc).replace(tzinfo=None) + timedelta(seconds=1)
+    want = duckdb_result(oracle_queries()["flood_detection_job"], root)
+    assert len(want) > 0
+    assert_same_rows(got[["host", "seq", "ts_ns", "n_packets"]], want)
+    for r in got.itertuples():
+        at = r.reported_at.to_pydatetime()
+        assert before <= at <= after
+        text = at.strftime("%Y-%m-%d %H:%M:%S" + (".%f" if at.microsecond else ""))
+        assert r.line == f"{text:<26} {ALERT_MESSAGE} {r.n_packets}"

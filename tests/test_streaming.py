@@ -251,3 +251,62 @@ def test_burst_state_tracks_runs_across_batches():
         assert list(rows["n_packets"]) == n
         assert list(rows["run_start_ts_ns"]) == start
         assert list(rows["first_alert_seq"]) == fa
+
+
+def brute_late(pdf, chunks, keys):
+    """Late rows per key: at or before the key's last handled (ts_ns, seq)
+    from earlier chunks; repeats of a seq within a chunk count once."""
+    last, late = {}, {}
+    for part in chunks:
+        part = part.drop_duplicates(keys + ["seq"])
+        for k, rows in part.groupby(keys, sort=False):
+            done = last.get(k)
+            pos = list(zip(rows["ts_ns"], rows["seq"]))
+            keep = [p for p in pos if done is None or p > done]
+            if len(keep) < len(pos):
+                late[k] = late.get(k, 0) + len(pos) - len(keep)
+            if keep:
+                last[k] = max(keep)
+    return late
+
+
+def test_late_rows_equal_a_loop_over_arrival_order(spark, sf001):
+    import numpy as np
+    import pandas as pd
+    from tracelake.streaming.common import late_row_counts
+    import time
+
+    import pyarrow.parquet as pq
+    n_chunks = 5
+    found = {}
+    for kind, keys in (("packets", ["host"]), ("connect_calls", ["host", "tid"])):
+        table = pq.read_table(os.path.join(sf001, f"{kind}.parquet"))
+        pdf = table.to_pandas()
+        src = tempfile.mkdtemp(prefix="arrivals-")
+        # One file per chunk in stored (arrival) order; file times follow it.
+        for i, part in enumerate(np.array_split(np.arange(len(pdf)), n_chunks)):
+            os.makedirs(os.path.join(src, f"b{i:04d}"))
+            pq.write_table(table.slice(int(part[0]), len(part)),
+                           os.path.join(src, f"b{i:04d}", "part.parquet"))
+            time.sleep(0.05)
+        source = os.path.join(src, "*", "*.parquet")
+        clean = pdf.dropna(subset=["host", "seq", "ts_ns"])
+        if kind == "connect_calls":
+            clean = clean[clean["phase"].isin(["entry", "return"])]
+        clean = clean.astype({"seq": "int64", "ts_ns": "int64"})
+        chunks = [clean[clean.index.isin(part)]
+                  for part in np.array_split(np.arange(len(pdf)), n_chunks)]
+        out = tempfile.mkdtemp(prefix="late-")
+        if kind == "packets":
+            tables = stream_burst_alerts_to(spark, source, out, max_files_per_trigger=1)
+        else:
+            tables = stream_connections_to(spark, source, out, max_files_per_trigger=1)
+        found[kind] = (brute_late(clean, chunks, keys), tables)
+    got = late_row_counts((found["packets"][1].late, spark),
+                          (found["connect_calls"][1].late, spark)).collect()
+    flood = {(r["host"],): r["n_late"] for r in got if r["job"] == "stream_burst_alerts"}
+    calls = {(r["host"], r["tid"]): r["n_late"] for r in got if r["job"] == "stream_connections"}
+    want_flood = {(k if isinstance(k, tuple) else (k,)): v
+                  for k, v in found["packets"][0].items()}
+    assert flood == want_flood and sum(flood.values()) > 0
+    assert calls == found["connect_calls"][0] and sum(calls.values()) > 0

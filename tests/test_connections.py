@@ -123,3 +123,17 @@ def test_pairing_with_adaptive_buckets(spark, monkeypatch, rows_per_bucket):
     flags = {r["seq"]: r for r in conn.call_outcomes(seqd).collect()}
     assert {s for s, r in flags.items() if r["is_replaced"]} == {7}
     assert {s for s, r in flags.items() if r["is_pending"]} == {12}
+
+
+def test_failure_spike_rule(spark):
+    from tracelake.plans.connect import failure_spikes
+    # host a: ten quiet minutes with one failure, then 8 failures (mean 18/11).
+    rows = [("a", m, 3, 1, 0) for m in range(10)] + [("a", 10, 0, 8, 1)]
+    # host b: the same jump but under the minimum count.
+    rows += [("b", m, 3, 0, 0) for m in range(10)] + [("b", 10, 0, 4, 0)]
+    # host c: every minute alike, no spike.
+    rows += [("c", m, 0, 6, 0) for m in range(5)]
+    per = spark.createDataFrame(
+        rows, "host string, minute long, n_success long, n_failed long, n_unpaired long")
+    got = [tuple(r) for r in failure_spikes(per).collect()]
+    assert got == [("a", 10, 9, 8, 18 / 11)]

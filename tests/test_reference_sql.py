@@ -25,7 +25,7 @@ QUERIES = {
         "unmatched_returns", "pending_entries", "replaced_entries", "failed_connects_by_code",
         "connections_per_process", "destination_fanout", "first_seen_destinations",
         "top_destinations", "connection_report", "export_connect_messages",
-        "connection_log_from_messages", "filter_messages", "message_rejects", "connect_failures_per_minute",
+        "connection_log_from_messages", "filter_messages", "message_rejects", "connect_failures_per_minute", "connect_failure_spikes",
         "message_call_reconciliation")},
     **{n: getattr(fleet, n) for n in (
         "host_risk_summary", "capture_quality_report", "connections_during_floods")},
@@ -78,3 +78,11 @@ def test_query_matches_sql_with_split_keys(spark, data_dir, monkeypatch, name, s
     monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 300)
     root = f"{data_dir}/{scale}"
     assert_same_rows(QUERIES[name](spark, root).toPandas(), duckdb_result(SQL[name], root))
+
+
+def test_failure_spikes_match_sql_where_they_occur(spark, data_dir):
+    # The smaller table sets have too few calls per minute for a spike.
+    root = f"{data_dir}/sf0.1"
+    want = duckdb_result(SQL["connect_failure_spikes"], root)
+    assert len(want) > 0
+    assert_same_rows(connect.connect_failure_spikes(spark, root).toPandas(), want)

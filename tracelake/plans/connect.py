@@ -224,6 +224,38 @@ def connect_failures_per_minute(spark: SparkSession, root: str) -> DataFrame:
                  F.count(F.when(F.col("is_unpaired"), True)).alias("n_unpaired")))
 
 
+def failure_spikes(per_minute: DataFrame, factor: int = 3, min_failed: int = 5) -> DataFrame:
+    """Rows of ``connect_failures_per_minute`` output that are failure spikes.
+
+    A host's baseline is its failed connects per minute with any connect
+    return. A minute is a spike when it has at least ``min_failed``
+    failures and more than ``factor`` times that baseline; the test is
+    done in integers, so it is exact. The baseline is a window over the
+    host's per-minute rows (one per active minute), not over calls.
+    """
+    host = Window.partitionBy("host")
+    rows = per_minute.select(
+        "host", "minute", "n_failed",
+        (F.col("n_success") + F.col("n_failed") + F.col("n_unpaired")).alias("n_returns"),
+        F.sum("n_failed").over(host).alias("_total"),
+        F.count(F.lit(1)).over(host).alias("_minutes"))
+    spike = ((F.col("n_failed") >= min_failed)
+             & (F.col("n_failed") * F.col("_minutes") > F.lit(int(factor)) * F.col("_total")))
+    return rows.filter(spike).select(
+        "host", "minute", "n_returns", "n_failed",
+        (F.col("_total") / F.col("_minutes")).alias("host_mean_failed"))
+
+
+def connect_failure_spikes(spark: SparkSession, root: str, factor: int = 3,
+                           min_failed: int = 5) -> DataFrame:
+    """Minutes of uptime in which a host's failed connects jump above its usual rate.
+
+    Such minutes point at scanning, a service going down or a network
+    outage seen from that host.
+    """
+    return failure_spikes(connect_failures_per_minute(spark, root), factor, min_failed)
+
+
 def message_call_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per host, how connections from trace-pipe messages agree with those
     reconstructed from connect calls.

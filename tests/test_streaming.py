@@ -126,6 +126,10 @@ def test_connection_stream_one_row_per_batch(spark):
     got = tables.connections.read(spark).collect()
     assert sorted(r["seq"] for r in got) == [3, 10]
     assert {r["saddr"] for r in got} == {"127.0.0.1"}
+    # Every pair, the failed return 4 included; entry 8 replaced entry 7.
+    pairs = tables.pairs.read(spark).collect()
+    assert sorted((r["seq"], r["entry_seq"], r["ret"]) for r in pairs) == \
+        [(3, 1, 0), (4, 2, -101), (10, 8, 0)]
 
 
 def test_replayed_batch_is_delivered_once(spark):

@@ -2,7 +2,8 @@
 
 ``stream_connections`` keeps each thread's pending connect entry in
 state across micro-batches and restarts (``call_state``), so a return
-in a later batch still pairs with its entry. ``stream_message_connections``
+in a later batch still pairs with its entry. The same micro-batches
+also write every pair, failures included (``stream_pair_calls``). ``stream_message_connections``
 is stateless: each trace-pipe message is validated and decoded alone.
 """
 
@@ -29,6 +30,15 @@ CONNECTIONS = T.StructType([
     T.StructField("dport", T.IntegerType()),
 ])
 
+PAIRS = T.StructType([
+    T.StructField("host", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts_ns", T.LongType()), T.StructField("tid", T.LongType()),
+    T.StructField("comm", T.StringType()), T.StructField("ret", T.IntegerType()),
+    T.StructField("saddr_raw", T.LongType()), T.StructField("daddr_raw", T.LongType()),
+    T.StructField("dport_raw", T.IntegerType()), T.StructField("sock_id", T.LongType()),
+    T.StructField("entry_seq", T.LongType()),
+])
+
 MESSAGE_CONNECTIONS = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("ts", T.DoubleType()),
     T.StructField("pid", T.LongType()), T.StructField("comm", T.StringType()),
@@ -58,6 +68,7 @@ def paired_rows(updates: DataFrame) -> DataFrame:
 class ConnectionTables:
     def __init__(self, out_dir: str):
         self.connections = BatchTable(f"{out_dir}/connections", CONNECTIONS)
+        self.pairs = BatchTable(f"{out_dir}/pairs", PAIRS)
         self.late = BatchTable(f"{out_dir}/late_rows", LATE_ROWS)
         self.checkpoint = f"{out_dir}/checkpoint"
 
@@ -77,8 +88,10 @@ def stream_connections_to(spark: SparkSession, source: str, out_dir: str,
         late = batch.filter(F.col("kind") == LATE).select(
             F.lit("stream_connections").alias("job"), "host", "tid", "n_late")
         tables.late.write(late, batch_id)
-        ok = paired_rows(batch).filter(F.col("ret") == 0)
-        tables.connections.write(decode_endpoints(ok), batch_id)
+        pairs = paired_rows(batch)
+        tables.pairs.write(pairs, batch_id)
+        # Written last: its folder marks the batch as delivered.
+        tables.connections.write(decode_endpoints(pairs.filter(F.col("ret") == 0)), batch_id)
         batch.unpersist()
 
     run(updates.writeStream.foreachBatch(deliver), tables.checkpoint, trigger)
@@ -92,6 +105,17 @@ def stream_connections(spark: SparkSession, root: str, out_dir: str | None = Non
     return tables.connections.read(spark)
 
 
+def stream_pair_calls(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Continuous call pairing over ``connect_calls``, failures included.
+
+    Failed connects are paired as they happen, so they can be alerted on
+    without waiting for a batch run; returns the pairs delivered.
+    """
+    out_dir = out_dir or fresh_dir(spark, "stream_pair_calls")
+    tables = stream_connections_to(spark, table_path(root, "connect_calls"), out_dir)
+    return tables.pairs.read(spark)
+
+
 def stream_message_connections(spark: SparkSession, root: str, out_dir: str | None = None,
                                source: str | None = None, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ Bucket widths (``bucket_ns``):
   every other key is a single bucket (no extra work). Only the split keys
   are kept in the width table, so it has at most
   ``total rows / ROWS_PER_BUCKET`` rows however many keys there are (one
-  per thread for connect calls); it is checkpointed and broadcast under a
-  row-count check.
+  per thread for connect calls); it is written to the shared folder, read
+  back, and broadcast when its stored size is under a limit.
 * an integer: fixed width in nanoseconds for every key.
 * ``None``: no buckets, one window partition per key.
 
@@ -44,8 +44,9 @@ SPLIT = "_split"
 AUTO = "auto"
 # Rows a bucket is sized to hold when widths are chosen per key.
 ROWS_PER_BUCKET = 2_000_000
-# Width tables (split keys only) up to this many rows are broadcast.
-BROADCAST_KEYS = 1_000_000
+# Width tables (split keys only) stored in at most this many bytes are
+# broadcast; at about 16 bytes a row that is some million split keys.
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def time_bucket(ts: str, bucket_ns: int) -> Column:
@@ -58,23 +59,26 @@ def key_widths(df: DataFrame, keys: Sequence[str],
     """Bucket origin and width of every key holding more than ``rows_per_bucket`` rows.
 
     Buckets of such a key hold about ``rows_per_bucket`` rows; keys left
-    out are one bucket each. The table is checkpointed, so every use sees
-    the same widths, and is broadcast when it has at most
-    ``BROADCAST_KEYS`` rows.
+    out are one bucket each. The table is written to a new folder under
+    the shared root and read back, so every use sees the same widths and
+    the lineage is cut in one job; it is broadcast when its files take at
+    most ``BROADCAST_BYTES``.
     """
-    from tracelake.session import shared_root
+    from tracelake.session import fresh_dir
+    from tracelake.sinks.files import stored_bytes
+    spark = df.sparkSession
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    shared_root(df.sparkSession)
     # k buckets of ceil(span / k) nanoseconds, k = ceil(rows / rows_per_bucket).
     k = f"((`_n` + {int(rows_per_bucket) - 1}) div {int(rows_per_bucket)})"
     width = F.expr(f"greatest(1L, (`_hi` - `_lo` + {k}) div {k})")
     stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(TS).alias("_lo"),
                                    F.max(TS).alias("_hi"))
              .filter(F.col("_n") > int(rows_per_bucket))
-             .select(*keys, F.col("_lo").alias("_origin"), width.alias("_width"))
-             .checkpoint(eager=True))
-    small = stats.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
-    return F.broadcast(stats) if small else stats
+             .select(*keys, F.col("_lo").alias("_origin"), width.alias("_width")))
+    path = fresh_dir(spark, "bucket_widths")
+    stats.write.parquet(path)
+    widths = spark.read.schema(stats.schema).parquet(path)
+    return F.broadcast(widths) if stored_bytes(spark, path) <= BROADCAST_BYTES else widths
 
 
 def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),

@@ -22,6 +22,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of the files under ``path``, from the file system's listing (no job)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a parquet table written by ``write_table``."""
     reader = spark.read

@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tracelake.operators import bursts
@@ -165,11 +166,16 @@ def test_batch_table_rewrite_is_idempotent(spark):
         [("h", 1, 1), ("h", 2, 9)]
 
 
-def test_incremental_runs_equal_one_batch(spark):
+@pytest.mark.parametrize("bucket_ns", [50, "auto"])
+def test_incremental_runs_equal_one_batch(spark, monkeypatch, bucket_ns):
+    from tracelake.operators import ordered
+    # With widths chosen per key, host a (20 rows a run) is split and host b
+    # (3 rows a run) is not, so both ways of carrying a count are used.
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 7)
     rows = [("a", i, i * 3) for i in range(60)] + [("b", i, i * 20) for i in range(60)]
     landing = tempfile.mkdtemp(prefix="landing-")
     det = IncrementalFloodDetector(tempfile.mkdtemp(prefix="det-"), max_packets=5, gap_ns=10,
-                                   bucket_ns=50)
+                                   bucket_ns=bucket_ns)
     for k in range(3):
         part = [r for r in rows if k * 60 <= r[2] < (k + 1) * 60 or (k == 2 and r[2] >= 180)]
         spark.createDataFrame(part, PACKETS).write.parquet(os.path.join(landing, f"b{k}"))

@@ -1,16 +1,26 @@
 """Physical plans keep the properties the library relies on at scale.
 
 Scans read only the columns a query uses with its filters pushed into the
-parquet reader, the small per-key width table is broadcast rather than
-shuffled against the rows, and raw rows are never shuffled by host alone
-(which would put a hot host in one task).
+parquet reader. When a key is split, the small per-key width table is
+broadcast rather than shuffled against the rows, and raw rows are never
+shuffled by key alone (which would put a hot key in one task). When no
+key is split, the rows are scanned and shuffled once, with no join.
 """
 
 import re
 
+import pytest
+
 from tracelake.plans import activity, connect, flood
 
 
+@pytest.fixture
+def split_keys(monkeypatch):
+    """Buckets small enough that every host and busy thread is split."""
+    from tracelake.operators import ordered
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 50)
+
+
 def plan_lines(df):
     return df._jdf.queryExecution().executedPlan().toString().split("\n")
 
@@ -50,7 +60,7 @@ def test_packet_scans_read_three_columns(spark, sf001):
         assert "ReadSchema: struct<host:string,seq:bigint,ts_ns:bigint>" in ln
 
 
-def test_width_table_is_broadcast(spark, sf001):
+def test_width_table_is_broadcast(spark, sf001, split_keys):
     for df in (flood.burst_counter(spark, sf001), connect.pair_calls(spark, sf001)):
         lines = plan_lines(df)
         widths = [i for i, ln in enumerate(lines) if "bucket_widths-" in ln]
@@ -59,7 +69,7 @@ def test_width_table_is_broadcast(spark, sf001):
             assert "BroadcastExchange" in nearest_exchange_or_join(lines, i)
 
 
-def test_rows_are_not_shuffled_by_key_alone(spark, sf001):
+def test_rows_are_not_shuffled_by_key_alone(spark, sf001, split_keys):
     for df, key in ((flood.burst_counter(spark, sf001), r"host#\d+"),
                     (connect.pair_calls(spark, sf001), r"host#\d+, tid#\d+L?")):
         lines = plan_lines(df)
@@ -70,3 +80,11 @@ def test_rows_are_not_shuffled_by_key_alone(spark, sf001):
             assert "Aggregate(" in lines[i + 1], lines[i + 1]
         bucketed = [ln for ln in lines if "REPARTITION_BY_COL" in ln]
         assert bucketed and all("_bucket" in ln for ln in bucketed)
+
+
+def test_unsplit_rows_are_scanned_once_without_join(spark, sf001):
+    for df, table in ((flood.burst_counter(spark, sf001), "packets"),
+                      (connect.pair_calls(spark, sf001), "connect_calls")):
+        lines = plan_lines(df)
+        assert len(scans_of(lines, table)) == 1
+        assert not any("Join" in ln for ln in lines)

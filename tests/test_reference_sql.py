@@ -75,7 +75,7 @@ SPLIT_KEYS = ("burst_counter", "burst_runs", "threshold_sweep", "pair_calls",
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_sql_with_split_keys(spark, data_dir, monkeypatch, name, scale):
     from tracelake.operators import ordered
-    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 300)
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 50)
     root = f"{data_dir}/{scale}"
     assert_same_rows(QUERIES[name](spark, root).toPandas(), duckdb_result(SQL[name], root))
 

@@ -19,7 +19,9 @@ Bucket widths (``bucket_ns``):
   are kept in the width table, so it has at most
   ``total rows / ROWS_PER_BUCKET`` rows however many keys there are (one
   per thread for connect calls); it is written to the shared folder, read
-  back, and broadcast when its stored size is under a limit.
+  back, and broadcast when its stored size is under a limit. When no key
+  is split, every key fits one task and the plain per-key window is used:
+  one shuffle of the rows, no summary and no join.
 * an integer: fixed width in nanoseconds for every key.
 * ``None``: no buckets, one window partition per key.
 
@@ -81,6 +83,15 @@ def key_widths(df: DataFrame, keys: Sequence[str],
     return F.broadcast(widths) if stored_bytes(spark, path) <= BROADCAST_BYTES else widths
 
 
+def resolve_buckets(df: DataFrame, keys: Sequence[str], bucket_ns):
+    """``(bucket_ns, widths)`` to use: with ``AUTO``, the width table, or
+    ``(None, None)`` when no key holds more than ``ROWS_PER_BUCKET`` rows."""
+    if bucket_ns != AUTO:
+        return bucket_ns, None
+    widths = key_widths(df, keys)
+    return (None, None) if widths.isEmpty() else (AUTO, widths)
+
+
 def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),
              widths: DataFrame | None = None) -> DataFrame:
     """Add the time bucket column and the ``SPLIT`` flag.
@@ -132,7 +143,7 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     at the key's first (last) row. Repeated (key, seq) rows are removed.
     """
     keys = list(keys)
-    widths = key_widths(df, keys) if bucket_ns == AUTO else None
+    bucket_ns, widths = resolve_buckets(df, keys, bucket_ns)
     rec = F.struct(F.col(TS), F.col(TIE), *[F.col(c) for c in carry])
     rows = distinct_in_buckets(df, keys, bucket_ns, widths).withColumn("_rec", rec)
     if bucket_ns is None:
@@ -181,7 +192,7 @@ def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
     Output adds ``_base`` holding that per-key base.
     """
     keys = list(keys)
-    widths = key_widths(df, keys) if bucket_ns == AUTO else None
+    bucket_ns, widths = resolve_buckets(df, keys, bucket_ns)
     rows = distinct_in_buckets(df, keys, bucket_ns, widths)
     if bucket_ns is None:
         w = Window.partitionBy(*keys).orderBy(TS, TIE)

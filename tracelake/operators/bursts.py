@@ -41,15 +41,16 @@ def burst_counter(packets: DataFrame, gap_ns: int = GAP_NS, keys: Sequence[str]
                   base_col: str | None = None) -> DataFrame:
     """One row per distinct packet with its running burst count ``n_packets``.
 
-    With ``with_runs`` the rows also carry ``gap`` and ``run_pos``, the
+    With ``with_runs`` the rows also carry ``gap``, ``run_pos``, the
     position of the first packet of their run, which identifies the run
-    within its key. ``base_col`` names a column holding, on one row of a
+    within its key, and ``run_first``, true on that first packet. ``base_col`` names a column holding, on one row of a
     key, a count to continue from (see ``running_bursts``).
     """
     rows = running_bursts(packets, keys, {"g": gap_ns}, bucket_ns, base_col=base_col)
     cols = [*keys, "seq", "ts_ns", burst_count("g").alias("n_packets")]
     if with_runs:
-        cols += ["gap", run_start("g").alias("run_pos")]
+        cols += ["gap", run_start("g").alias("run_pos"),
+                 (F.col("_i") == run_start("g")).alias("run_first")]
     return rows.select(*cols)
 
 
@@ -74,22 +75,26 @@ def burst_alerts(packets: DataFrame, max_packets: int = MAX_PACKETS, gap_ns: int
 
 def runs_of(counted: DataFrame, max_packets: int = MAX_PACKETS,
             keys: Sequence[str] = ("host",)) -> DataFrame:
-    """Aggregate rows of ``burst_counter(..., with_runs=True)`` to one row per run."""
-    order = F.struct("ts_ns", "seq")
+    """Aggregate rows of ``burst_counter(..., with_runs=True)`` to one row per run.
+
+    The count rises by one per packet of a run, so the run's first alert
+    is its packet counting ``max_packets + 1``, or its first packet when
+    the run starts above that (a carried count). Picking those rows by
+    flag keeps every aggregate a plain hash aggregate.
+    """
     alert = F.col("n_packets") > max_packets
-    return (counted.groupBy(*keys, "run_pos").agg(
-        F.min(order).alias("_first"),
+    first = F.col("run_first")
+    first_alert = alert & ((F.col("n_packets") == max_packets + 1) | first)
+    return counted.groupBy(*keys, "run_pos").agg(
+        F.max(F.when(first, F.col("seq"))).alias("first_seq"),
+        F.max(F.when(first, F.col("ts_ns"))).alias("first_ts_ns"),
         F.max("ts_ns").alias("last_ts_ns"),
         F.count(F.lit(1)).alias("run_packets"),
         F.max("n_packets").alias("max_n_packets"),
         F.count(F.when(alert, True)).alias("n_alerts"),
-        F.min(F.when(alert, order)).alias("_first_alert"))
-        .select(*keys,
-                F.col("_first.seq").alias("first_seq"),
-                F.col("_first.ts_ns").alias("first_ts_ns"),
-                "last_ts_ns", "run_packets", "max_n_packets", "n_alerts",
-                F.col("_first_alert.seq").alias("first_alert_seq"),
-                F.col("_first_alert.ts_ns").alias("first_alert_ts_ns")))
+        F.max(F.when(first_alert, F.col("seq"))).alias("first_alert_seq"),
+        F.max(F.when(first_alert, F.col("ts_ns"))).alias("first_alert_ts_ns")
+    ).drop("run_pos")
 
 
 def burst_runs(packets: DataFrame, gap_ns: int = GAP_NS, max_packets: int = MAX_PACKETS,

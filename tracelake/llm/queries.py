@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontaminate, language, licenses, mixing, pii, secrets, simhash
+from tracelake.llm import decontaminate, embeddings, language, licenses, mixing, pii, secrets, simhash
 from tracelake.llm.shared import span_count, span_text
 
 
@@ -68,3 +68,8 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and its place."""
     return decontaminate.find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, within its label."""
+    return embeddings.near_vectors(table(spark, folder, "embeddings"))

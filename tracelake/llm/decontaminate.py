@@ -10,6 +10,8 @@ weighted by how often it occurs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ SHINGLE = 5
 BROADCAST_SHINGLES = 2_000_000
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def words_of(text: Column) -> Column:
     """Runs of letters and digits in small letters; none for null."""
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
@@ -27,21 +34,28 @@ def words_of(text: Column) -> Column:
 
 def shingles_of(words: Column) -> Column:
     """Hashes of all runs of five words, in order; of the whole if it has fewer; none if it has no word."""
-    last = F.size(words) - (SHINGLE - 1)
-    hashes = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
-    return F.when(F.size(words) > 0, hashes).otherwise(F.array().cast("array<bigint>"))
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1)))
+        return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))).otherwise(F.array().cast("array<bigint>"))
+
+    return once(words, hashes)
 
 
 def fingerprint_of(shingles: Column) -> Column:
     """64 bits, each set if it is set in more than half of the shingles."""
-    share = lambda bit: F.aggregate(shingles, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
-    majority = lambda bit: F.when(2 * share(bit) > F.size(shingles), F.lit(1)).otherwise(F.lit(0)).cast("long")
-    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(majority(bit)))
+
+    def bits(shingles: Column) -> Column:
+        count = lambda bit: F.aggregate(shingles, F.lit(0), lambda n, h: n + F.getbit(h, bit).cast("int"))
+        majority = lambda bit: (2 * count(bit) > F.size(shingles)).cast("long")
+        return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(majority(bit)))
+
+    return once(shingles, bits)
 
 
 def numbered(shingles: Column) -> Column:
     """Repeats told apart by their number, so that sets of them compare as multisets."""
-    return F.transform(shingles, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(shingles, F.lit(1), i + 1), lambda x: x == h))))
+    return once(shingles, lambda all_: F.transform(all_, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(all_, F.lit(1), i + 1), lambda x: x == h)))))
 
 
 def blocks_of(fingerprint: Column, radius: int) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontaminate, embeddings, language, licenses, mixing, pii, secrets, simhash
+from tracelake.llm import decontaminate, embeddings, language, licenses, mixing, pii, repeats, secrets, simhash
 from tracelake.llm.shared import span_count, span_text
 
 
@@ -73,3 +73,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding, within its label."""
     return embeddings.near_vectors(table(spark, folder, "embeddings"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeated passages take, and a digest of the rest."""
+    found = repeats.without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

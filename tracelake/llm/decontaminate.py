@@ -86,7 +86,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     windows = saved(shared.select("id", "n_words", (F.col("place") - F.col("at")).alias("begin")).distinct(), "windows")
 
     begin, end = F.greatest(F.col("begin"), F.lit(0)), F.col("begin") + F.col("n_words")
-    laid = (texts.join(windows.groupBy("id").agg(F.collect_set(F.struct("begin", "n_words")).alias("windows")), "id")
+    laid = (texts.join(windows.groupBy("id").agg(F.collect_set(F.struct("begin", "n_words")).alias("windows")).hint("merge"), "id")
             .select("id", words_of(F.col("text")).alias("words"), "windows").select("id", "words", F.explode("windows").alias("window")).select("id", "words", "window.*")
             .select("id", "n_words", begin.alias("first_word"), F.slice("words", begin + 1, end - begin).alias("words"))
             .select("id", "n_words", "first_word", shingles_of(F.col("words")).alias("found")))
@@ -106,4 +106,4 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item."""
-    return docs.join(find_benchmark_items(docs, benchmark, id_col, **options).select(id_col).distinct(), id_col, "left_anti")
+    return docs.join(find_benchmark_items(docs, benchmark, id_col, **options).select(id_col).distinct().hint("merge"), id_col, "left_anti")

@@ -152,4 +152,4 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
     kept = near_duplicates(docs, id_col, **options).where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept, id_col, "left_semi")
+    return docs.join(kept.hint("merge"), id_col, "left_semi")

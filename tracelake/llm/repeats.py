@@ -103,24 +103,56 @@ def suffix_ranks(data: bytes, size: int = SIZE) -> np.ndarray:
     return place
 
 
+RANGES = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+
+
+def _ranges(often: np.ndarray) -> list[dict]:
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], often.view(np.int8), [0]])))
+    return [{"first": int(a), "last": int(b)} for a, b in zip(edges[::2], edges[1::2])]
+
+
 def _compare_shard(table: pa.Table) -> pa.Table:
-    """Passages of a shard that occur in it more than once; digests of those that other shards may have."""
+    """Ranges of passages that occur more than once in the shard, by region.
+
+    A shard of a file that is spread over several also returns its distinct
+    passages: sorted digests with their places, cut into as many slices as the
+    file has shards, one row each.
+    """
     table = table.combine_chunks()
-    texts, counts, split = table["bytes"].to_pylist(), table["passages"].to_numpy(), table["split"].to_pylist()
-    place, at, rows = suffix_ranks(b"".join(texts)), 0, []
+    texts, counts = table["bytes"].to_pylist(), table["passages"].to_numpy()
+    files, contents, shards = (table[c].to_numpy() for c in ("file", "content", "shards"))
+    place = suffix_ranks(b"".join(texts))
     starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     passages = np.concatenate([place[s:s + n] for s, n in zip(starts, counts)])
     often = np.bincount(passages)[passages] > 1
-    witness = np.zeros(len(passages), bool)
-    witness[np.unique(passages, return_index=True)[1]] = True
-    for text, n, spread, file, content in zip(texts, counts, split, table["file"].to_pylist(), table["content"].to_pylist()):
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], often[at:at + n].view(np.int8), [0]])))
-        rows += [(file, content, int(a), int(b), None) for a, b in zip(edges[::2], edges[1::2])]
-        if spread:
-            rows += [(file, content, int(k), int(k) + 1, hashlib.blake2b(text[k:k + SIZE], digest_size=16).digest()) for k in np.flatnonzero(witness[at:at + n])]
-        at += n
-    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-    return pa.Table.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["file", "content", "first", "last", "digest"])
+    ends = np.cumsum(counts)
+    found = [(f, c, r, None, None) for f, c, a, b in zip(files, contents, ends - counts, ends) if (r := _ranges(often[a:b]))]
+    if shards[0] > 1:
+        first = np.unique(passages, return_index=True)[1]
+        region = np.searchsorted(ends, first, side="right")
+        offset = first - (ends - counts)[region]
+        digests = np.array([hashlib.blake2b(texts[r][k:k + SIZE], digest_size=16).digest() for r, k in zip(region, offset)], "V16")
+        order = np.argsort(digests.view("S16"), kind="stable")
+        slices = digests.view(np.uint64)[::2] % np.uint64(shards[0])
+        for k in range(shards[0]):
+            own = order[slices[order] == k]
+            places = [{"content": int(contents[r]), "at": int(o)} for r, o in zip(region[own], offset[own])]
+            found.append((files[0], None, [], {"slice": k, "digests": digests[own].tobytes()}, places))
+    types = (pa.int64(), pa.int64(), RANGES, pa.struct([("slice", pa.int32()), ("digests", pa.binary())]), pa.list_(pa.struct([("content", pa.int64()), ("at", pa.int32())])))
+    return pa.Table.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate(types)], ["file", "content", "ranges", "own", "places"])
+
+
+def _merge_shards(table: pa.Table) -> pa.Table:
+    """Ranges of passages that several shards of a file have, from one slice of their sorted digests."""
+    lists = [np.frombuffer(d["digests"], "V16").view("S16") for d in table["own"].to_pylist()]
+    everything = np.sort(np.concatenate(lists))
+    found: dict[int, list[int]] = {}
+    for digests, places in zip(lists, table["places"].to_pylist()):
+        times = np.searchsorted(everything, digests, side="right") - np.searchsorted(everything, digests, side="left")
+        for k in np.flatnonzero(times > 1):
+            found.setdefault(places[k]["content"], []).append(places[k]["at"])
+    ranges = [[{"first": k, "last": k + 1} for k in at] for at in found.values()]
+    return pa.table({"file": pa.array([table["file"][0].as_py()] * len(found), pa.int64()), "content": pa.array(list(found), pa.int64()), "ranges": pa.array(ranges, RANGES)})
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shard_regions: int = 2_000) -> DataFrame:
@@ -138,20 +170,21 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     runs = saved(texts.mapInArrow(cut, "id long, begin long, passages long, file long, content long, again boolean"), "regions")
     regions = saved(runs.groupBy("file", "content").agg(F.count("*").alias("places"), F.min(F.struct("id", "begin")).alias("at"), F.max("passages").alias("passages"), F.max("again").alias("again")), "distinct-regions")
     files = regions.groupBy("file").agg(F.count("*").alias("regions"), F.min("places").alias("least"), F.max("again").alias("twice")).where("least = 1 and (regions > 1 or twice)")
-    spread = saved(regions.join(files, "file").select(
-        "file", "content", "passages", "at.*", (F.col("regions") > shard_regions).alias("split"),
-        F.when(F.col("regions") > shard_regions, F.pmod("content", F.ceil(F.col("regions") / shard_regions))).otherwise(0).alias("part")), "open-regions")
+    parts = F.ceil(F.col("regions") / shard_regions).cast("int")
+    spread = saved(regions.join(files, "file").select("file", "content", "passages", "at.*", parts.alias("shards"), F.pmod("content", parts).alias("part")), "open-regions")
     shards = max(1, spread.count() // shard_regions)
-    shard = F.when(F.col("split"), F.struct("file", "part")).otherwise(F.struct(F.pmod("file", F.lit(shards)).alias("file"), F.lit(-1).cast("long").alias("part")))
-    pieces = spread.join(texts, "id").select("file", "content", "passages", "split", shard.alias("shard"), F.expr("substring(bytes, int(begin) + 1, int(passages) + 399)").alias("bytes"))
-    found = saved(pieces.groupBy("shard").applyInArrow(lambda key, table: _compare_shard(table), "file long, content long, first int, last int, digest binary"), "shard-repeats")
-
-    between = found.where("digest is not null")
-    merged = between.join(between.groupBy("digest").count().where("count > 1").select("digest"), "digest").select("file", "content", "first", "last")
-    whole = regions.where("places > 1").select("file", "content", F.lit(0).alias("first"), F.col("passages").cast("int").alias("last"))
-    marks = saved(whole.union(found.where("digest is null").select("file", "content", "first", "last")).union(merged), "repeats")
-    spans = runs.join(marks, ["file", "content"]).select("id", F.struct((F.col("begin") + F.col("first")).alias("start"), (F.col("begin") + F.col("last") + SIZE - 1).alias("end")).alias("span"))
-    return spans.groupBy("id").agg(F.collect_list("span").alias("spans")).withColumnRenamed("id", id_col)
+    shard = F.when(F.col("shards") > 1, F.struct("file", "part")).otherwise(F.struct(F.pmod("file", F.lit(shards)).alias("file"), F.lit(-1).cast("long").alias("part")))
+    pieces = spread.join(texts, "id").select("file", "content", "passages", "shards", shard.alias("shard"), F.expr(f"substring(bytes, int(begin) + 1, int(passages) + {SIZE - 1})").alias("bytes"))
+    ranges = "file long, content long, ranges array<struct<first:int,last:int>>"
+    found = saved(pieces.groupBy("shard").applyInArrow(
+        lambda key, table: _compare_shard(table), f"{ranges}, own struct<slice:int,digests:binary>, places array<struct<content:long,at:int>>"), "shard-repeats")
+
+    merged = found.where("own is not null").groupBy("file", "own.slice").applyInArrow(lambda key, table: _merge_shards(table), ranges)
+    whole = regions.where("places > 1").select("file", "content", F.array(F.struct(F.lit(0).alias("first"), F.col("passages").cast("int").alias("last"))).alias("ranges"))
+    marks = saved(whole.union(found.where("own is null").select("file", "content", "ranges")).union(merged), "repeats")
+    moved = F.transform("ranges", lambda r: F.struct((F.col("begin") + r["first"]).alias("start"), (F.col("begin") + r["last"] + SIZE - 1).alias("end")))
+    spans = runs.join(marks, ["file", "content"]).select("id", moved.alias("spans"))
+    return spans.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")).withColumnRenamed("id", id_col)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -155,15 +155,16 @@ def test_adaptive_buckets_equal_per_packet_loop(spark, monkeypatch, rows_per_buc
         assert [got[(h, s)] for _, s in mine] == want
 
 
-def test_adaptive_widths_split_only_busy_keys(spark):
-    from tracelake.operators.ordered import key_widths
-    rows = ([("busy", i, i) for i in range(1000)] + [("quiet", i, i * 1000) for i in range(10)]
-            + [("full", i, i) for i in range(100)] + [("over", i, i * 10**12) for i in range(101)])
-    w = {r["host"]: r["_width"] for r in key_widths(packets(spark, rows), ["host"], 100).collect()}
-    # Keys that fit one bucket are left out of the table; split keys get
-    # (span + k) div k with k = ceil(rows / rows_per_bucket) buckets.
-    assert set(w) == {"busy", "over"}
-    assert w["busy"] == 100
-    assert w["over"] == 50 * 10**12 + 1
-    few = [("h", i, i * 10**12) for i in range(50)]
-    assert key_widths(packets(spark, few), ["host"], 2_000_000).count() == 0
+def test_a_flood_is_split_by_its_rows(spark):
+    """10,000 packets over hours and 90,000 within a tenth of a second."""
+    from tracelake.operators.ordered import AUTO, BUCKET, bucketed, key_bounds
+    sparse = spark.range(10_000).select(F.lit("a").alias("host"), F.col("id").alias("seq"), (F.col("id") * 1_000_000_000).alias("ts_ns"))
+    flood = spark.range(90_000).select(F.lit("a").alias("host"), (F.col("id") + 10_000).alias("seq"), (F.col("id") * 1_000 + 5_000_000_500).alias("ts_ns"))
+    quiet = spark.range(500).select(F.lit("b").alias("host"), F.col("id").alias("seq"), F.col("id").alias("ts_ns"))
+    rows = sparse.union(flood).union(quiet)
+    bounds = key_bounds(rows, ["host"], 1_000)
+    assert [r["host"] for r in bounds.collect()] == ["a"]
+    sizes = bucketed(rows, AUTO, ["host"], bounds).groupBy("host", BUCKET).count().collect()
+    assert max(r["count"] for r in sizes) <= 2_000
+    assert sum(r["count"] for r in sizes) == 100_500
+    assert key_bounds(rows, ["host"], 2_000_000).count() == 0

@@ -63,7 +63,7 @@ def test_packet_scans_read_three_columns(spark, sf001):
 def test_width_table_is_broadcast(spark, sf001, split_keys):
     for df in (flood.burst_counter(spark, sf001), connect.pair_calls(spark, sf001)):
         lines = plan_lines(df)
-        widths = [i for i, ln in enumerate(lines) if "bucket_widths-" in ln]
+        widths = [i for i, ln in enumerate(lines) if "bucket_bounds-" in ln]
         assert widths
         for i in widths:
             assert "BroadcastExchange" in nearest_exchange_or_join(lines, i)

@@ -44,9 +44,9 @@ BUCKET = "_bucket"
 # cross-bucket summary.
 SPLIT = "_split"
 AUTO = "auto"
-# Rows a bucket is sized to hold when widths are chosen per key.
+# Rows a bucket is sized to hold when bounds are chosen per key.
 ROWS_PER_BUCKET = 2_000_000
-# Width tables (split keys only) stored in at most this many bytes are
+# Bound tables (split keys only) stored in at most this many bytes are
 # broadcast; at about 16 bytes a row that is some million split keys.
 BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -56,39 +56,44 @@ def time_bucket(ts: str, bucket_ns: int) -> Column:
     return F.expr(f"`{ts}` div {int(bucket_ns)}")
 
 
-def key_widths(df: DataFrame, keys: Sequence[str],
+def key_bounds(df: DataFrame, keys: Sequence[str],
                rows_per_bucket: int | None = None) -> DataFrame:
-    """Bucket origin and width of every key holding more than ``rows_per_bucket`` rows.
-
-    Buckets of such a key hold about ``rows_per_bucket`` rows; keys left
-    out are one bucket each. The table is written to a new folder under
-    the shared root and read back, so every use sees the same widths and
-    the lineage is cut in one job; it is broadcast when its files take at
-    most ``BROADCAST_BYTES``.
+    """Bucket bounds (times) of every key holding more than ``rows_per_bucket`` rows.
+
+    Bounds are quantiles of the key's times, so a bucket holds about
+    ``rows_per_bucket`` rows at most however unevenly they arrive: a flood
+    is cut into as many buckets as its packets need. Only packets with one
+    and the same time stay together. Keys left out are one bucket each. The
+    table is written to a new folder under the shared root and read back,
+    so every use sees the same bounds and the lineage is cut in one job; it
+    is broadcast when its files take at most ``BROADCAST_BYTES``.
     """
     from tracelake.session import fresh_dir
     from tracelake.sinks.files import stored_bytes
     spark = df.sparkSession
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    # k buckets of ceil(span / k) nanoseconds, k = ceil(rows / rows_per_bucket).
-    k = f"((`_n` + {int(rows_per_bucket) - 1}) div {int(rows_per_bucket)})"
-    width = F.expr(f"greatest(1L, (`_hi` - `_lo` + {k}) div {k})")
-    stats = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(TS).alias("_lo"),
-                                   F.max(TS).alias("_hi"))
-             .filter(F.col("_n") > int(rows_per_bucket))
-             .select(*keys, F.col("_lo").alias("_origin"), width.alias("_width")))
-    path = fresh_dir(spark, "bucket_widths")
+    rows_per_bucket = int(rows_per_bucket or ROWS_PER_BUCKET)
+    most = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    cuts = max(2, -(-most // rows_per_bucket))
+    quantiles = F.percentile_approx(TS, [k / cuts for k in range(1, cuts)], max(10_000, 20 * cuts))
+    # A key with fewer rows than the largest needs only every step-th quantile.
+    step = F.greatest(F.lit(1), F.expr(f"{cuts * rows_per_bucket} div `_n`"))
+    bounds = F.filter("_quantiles", lambda _, i: (i + 1) % step == 0)
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_quantiles"))
+    if most <= rows_per_bucket:
+        stats = stats.limit(0)
+    stats = stats.filter(F.col("_n") > rows_per_bucket).select(*keys, bounds.alias("_bounds"))
+    path = fresh_dir(spark, "bucket_bounds")
     stats.write.parquet(path)
-    widths = spark.read.schema(stats.schema).parquet(path)
-    return F.broadcast(widths) if stored_bytes(spark, path) <= BROADCAST_BYTES else widths
+    stored = spark.read.schema(stats.schema).parquet(path)
+    return F.broadcast(stored) if stored_bytes(spark, path) <= BROADCAST_BYTES else stored
 
 
 def resolve_buckets(df: DataFrame, keys: Sequence[str], bucket_ns):
-    """``(bucket_ns, widths)`` to use: with ``AUTO``, the width table, or
+    """``(bucket_ns, widths)`` to use: with ``AUTO``, the table of bounds, or
     ``(None, None)`` when no key holds more than ``ROWS_PER_BUCKET`` rows."""
     if bucket_ns != AUTO:
         return bucket_ns, None
-    widths = key_widths(df, keys)
+    widths = key_bounds(df, keys)
     return (None, None) if widths.isEmpty() else (AUTO, widths)
 
 
@@ -96,19 +101,20 @@ def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),
              widths: DataFrame | None = None) -> DataFrame:
     """Add the time bucket column and the ``SPLIT`` flag.
 
-    With ``AUTO`` the bucket is ``(ts_ns - origin) div width`` for a key in
-    ``widths`` (from ``key_widths``) and 0 for any other key, which is
+    With ``AUTO`` the bucket is the number of bounds before ``ts_ns`` for a key in
+    ``widths`` (from ``key_bounds``) and 0 for any other key, which is
     then not split. With a fixed width every key may be split. The
     explicit not-null filter matches the one a later join on the bucket
     infers, so every use of the rows shares one shuffle.
     """
     if bucket_ns == AUTO:
-        split = F.col("_width").isNotNull()
-        bucket = F.when(split, F.expr(f"(`{TS}` - `_origin`) div `_width`")).otherwise(
+        split = F.col("_bounds").isNotNull()
+        before = F.size(F.filter("_bounds", lambda b: b < F.col(TS)))
+        bucket = F.when(split & F.col(TS).isNotNull(), before.cast("long")).otherwise(
             F.lit(0).cast("long"))
         df = (df.join(widths, list(keys), "left")
               .withColumn(BUCKET, bucket).withColumn(SPLIT, split)
-              .drop("_origin", "_width"))
+              .drop("_bounds"))
     else:
         df = df.withColumn(BUCKET, time_bucket(TS, bucket_ns)).withColumn(SPLIT, F.lit(True))
     return df.filter(F.col(BUCKET).isNotNull())

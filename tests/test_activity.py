@@ -79,13 +79,16 @@ def test_select_probes_is_exact_and_by_category(spark):
     assert labels == {0: "network", 1: "security", 2: "file_system", 3: None, 4: None, 5: None}
 
 
-def test_large_catalog_falls_back_to_join(spark):
-    cat = act.ProbeCatalog(probe_catalog_df(spark), limit=5)
-    assert not cat.is_literal
-    rows = [("h", 1, 1, "tracepoint:syscalls:sys_enter_read", 1, "x"),
-            ("h", 2, 2, "nope", 1, "x")]
+def test_catalog_of_any_size_gives_the_same_columns(spark):
+    rows = [("h", 1, 1, "tracepoint:syscalls:sys_enter_read", 1, "x"), ("h", 2, 2, "nope", 1, "x")]
     ev = spark.createDataFrame(rows, TRACE_EVENTS)
+    more = spark.range(20_000).select(F.concat(F.lit("kprobe:f"), "id").alias("probe"), F.lit("other").alias("category"))
+    cat = act.ProbeCatalog(probe_catalog_df(spark).select("probe", "category").union(more))
+    assert act.select_probes(ev, cat).columns == ev.columns
     assert [r["seq"] for r in act.select_probes(ev, cat).collect()] == [1]
+    labelled = act.categorize_events(ev, cat)
+    assert labelled.columns == [*ev.columns, "category"]
+    assert {r["seq"]: r["category"] for r in labelled.collect()} == {1: "file_system", 2: None}
 
 
 def test_trace_log_round_trip(spark):

@@ -1,11 +1,10 @@
 """Activity trace: catalogued probes only, the monitors' own events removed.
 
-The probe catalog is a small dimension (the traced kernel probes and
-their categories). It is read once, checked to be within
-``CATALOG_LIMIT`` rows, and turned into literal expressions: an ``IN``
-filter that reaches the parquet scan and a literal map for the
-category. No join and no shuffle is needed; a catalog over the limit is
-joined instead.
+The probe catalog lists the traced kernel probes and their categories. A
+kernel has a fixed set of probes, so the list is bounded whatever the amount
+of recorded data. It is read once and turned into literal expressions: an
+``IN`` filter that reaches the parquet scan and a literal map for the
+category, so labelling events needs no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -18,43 +17,26 @@ from pyspark.sql import functions as F
 
 from tracelake.catalog import CATEGORIES, MONITOR_PROCESS_NAMES
 
-# Largest catalog turned into literal expressions.
-CATALOG_LIMIT = 10_000
-
 
 class ProbeCatalog:
-    """Probe to category mapping, literal when small, a table otherwise."""
-
-    def __init__(self, catalog: DataFrame, limit: int = CATALOG_LIMIT):
-        rows = catalog.select("probe", "category").limit(limit + 1).collect()
-        self.table = catalog.select("probe", "category")
-        self.mapping = ({r["probe"]: r["category"] for r in rows}
-                        if len(rows) <= limit else None)
+    """Probe to category mapping."""
 
-    @property
-    def is_literal(self) -> bool:
-        return self.mapping is not None
+    def __init__(self, catalog: DataFrame):
+        self.mapping = {r["probe"]: r["category"] for r in catalog.select("probe", "category").collect()}
 
     def probes(self, categories: Iterable[str] | None = None) -> list[str]:
-        self._need_literal()
         wanted = None if categories is None else set(categories)
         return [p for p, c in self.mapping.items() if wanted is None or c in wanted]
 
     def categories(self) -> list[str]:
-        self._need_literal()
         known = list(dict.fromkeys(self.mapping.values()))
         return [c for c in CATEGORIES if c in known] + [c for c in known if c not in CATEGORIES]
 
     def category_of(self, probe: Column) -> Column:
         """Category of the probe column; null when not catalogued."""
-        self._need_literal()
         pairs = [F.lit(x) for kv in self.mapping.items() for x in kv]
         return F.element_at(F.create_map(*pairs), probe) if pairs else F.lit(None).cast("string")
 
-    def _need_literal(self):
-        if self.mapping is None:
-            raise ValueError("probe catalog is larger than the literal limit")
-
 
 def as_catalog(catalog) -> ProbeCatalog:
     return catalog if isinstance(catalog, ProbeCatalog) else ProbeCatalog(catalog)
@@ -62,13 +44,7 @@ def as_catalog(catalog) -> ProbeCatalog:
 
 def select_probes(events: DataFrame, catalog, categories: Sequence[str] | None = None) -> DataFrame:
     """Keep events whose probe exactly equals a catalogued probe (of the categories)."""
-    cat = as_catalog(catalog)
-    if cat.is_literal:
-        return events.filter(F.col("probe").isin(*cat.probes(categories)))
-    table = cat.table
-    if categories is not None:
-        table = table.filter(F.col("category").isin(*categories))
-    return events.join(table.select("probe").distinct(), "probe", "left_semi")
+    return events.filter(F.col("probe").isin(*as_catalog(catalog).probes(categories)))
 
 
 def is_monitor(comm: Column, names: Sequence[str] = MONITOR_PROCESS_NAMES) -> Column:
@@ -88,10 +64,7 @@ def activity_trace(events: DataFrame, catalog,
 
 def categorize_events(events: DataFrame, catalog) -> DataFrame:
     """Add ``category``: the catalog category of the exact probe, else null."""
-    cat = as_catalog(catalog)
-    if cat.is_literal:
-        return events.withColumn("category", cat.category_of(F.col("probe")))
-    return events.join(cat.table, "probe", "left")
+    return events.withColumn("category", as_catalog(catalog).category_of(F.col("probe")))
 
 
 def merge_event_streams(*feeds: DataFrame) -> DataFrame:

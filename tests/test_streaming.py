@@ -155,6 +155,22 @@ def test_replayed_batch_is_delivered_once(spark):
     assert [c[0] for c in calls] == [0]
 
 
+def test_a_failing_handler_gets_its_alerts_again(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    spark.createDataFrame([("h", i, i * 2) for i in range(1100)], PACKETS).write.parquet(os.path.join(root, "packets.parquet"))
+    out = tempfile.mkdtemp(prefix="deliver-")
+
+    def fails(alerts, batch_id):
+        raise RuntimeError("the consumer is down")
+
+    with pytest.raises(Exception, match="the consumer is down"):
+        deliver_alerts(spark, root, out_dir=out, handler=fails)
+    got = []
+    table = deliver_alerts(spark, root, out_dir=out, handler=lambda df, _: got.extend(r["seq"] for r in df.collect()))
+    assert len(got) == 100
+    assert sorted(got) == sorted(r["seq"] for r in table.collect())
+
+
 def test_batch_table_rewrite_is_idempotent(spark):
     t = BatchTable(tempfile.mkdtemp(prefix="bt-"), PACKETS)
     df = spark.createDataFrame([("h", 1, 1), ("h", 2, 2)], PACKETS)

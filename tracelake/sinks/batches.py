@@ -52,9 +52,11 @@ class BatchTable:
     def read_all(self, spark: SparkSession) -> DataFrame:
         """All rows of all committed batches, with their ``batch_id``."""
         full = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        if not path_exists(spark, self.path):
+        fs, done = _fs(spark, f"{self.path}/{BATCH}=*/_SUCCESS")
+        folders = [f.getPath().getParent().toString() for f in fs.globStatus(done) or ()]
+        if not folders:
             return spark.createDataFrame([], full)
-        return spark.read.schema(full).parquet(self.path)
+        return spark.read.schema(full).option("basePath", self.path).parquet(*folders)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, without the batch column."""

@@ -94,17 +94,18 @@ def deliver_alerts(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     out_dir = out_dir or fresh_dir(spark, "deliver_alerts")
     consumer = BatchTable(f"{out_dir}/consumer", ALERTS)
+    handled = BatchTable(f"{out_dir}/handled", ALERTS)
     updates = burst_updates(read_stream(spark, table_path(root, "packets"), "packets"))
 
     def deliver(batch: DataFrame, batch_id: int):
-        if consumer.committed(batch.sparkSession, batch_id):
+        session = batch.sparkSession
+        if consumer.committed(session, batch_id):
             consume(batch)
-            return
-        alerts = batch.filter(F.col("kind") == ROW).select("host", "seq", "ts_ns", "n_packets")
-        consumer.write(alerts, batch_id)
-        if handler is not None:
-            handler(consumer.read_all(batch.sparkSession)
-                    .filter(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+        else:
+            consumer.write(batch.filter(F.col("kind") == ROW).select("host", "seq", "ts_ns", "n_packets"), batch_id)
+        if handler is not None and not handled.committed(session, batch_id):
+            handler(consumer.read_all(session).filter(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
+            handled.write(session.createDataFrame([], ALERTS), batch_id)
 
     run(updates.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint")
     return consumer.read_latest(spark, ["host", "seq"])

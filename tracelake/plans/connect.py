@@ -147,9 +147,12 @@ def top_destinations(spark: SparkSession, root: str, top: int = 20) -> DataFrame
                        "daddr", "dport", "n_connections", "n_hosts")
 
 
-def connection_report(spark: SparkSession, root: str) -> DataFrame:
-    """Report lines of the reconstructed connections."""
-    return reports.connection_report(connections(spark, root))
+def connection_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Report lines of the reconstructed connections.
+
+    Also writes them, one report per host with its header, to ``<out_dir>/report``.
+    """
+    return reports.connection_report(connection_log_job(spark, root, out_dir))
 
 
 def connection_log_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -163,9 +163,12 @@ def alerts_per_minute(spark: SparkSession, root: str) -> DataFrame:
                  F.max("n_packets").alias("max_n_packets")))
 
 
-def alert_report(spark: SparkSession, root: str) -> DataFrame:
-    """Alert report lines stamped with each alert's packet time."""
-    return reports.alert_report(burst_alerts(spark, root), "ts_ns")
+def alert_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Alert report lines stamped with each alert's packet time.
+
+    Also writes them, one report per host with its header, to ``<out_dir>/report``.
+    """
+    return reports.alert_report(flood_detection_job(spark, root, out_dir), "ts_ns")
 
 
 def alert_report_live_time(spark: SparkSession, root: str) -> DataFrame:

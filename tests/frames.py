@@ -5,7 +5,7 @@ import math
 import pandas as pd
 
 TABLES = ("packets", "trace_events", "connect_calls", "trace_messages", "trace_log",
-          "probe_catalog")
+          "probe_catalog", "ip_packets", "captures")
 
 
 def duckdb_result(sql: str, root: str) -> pd.DataFrame:
@@ -22,6 +22,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if abs(v) > 1e6:  # sums of large numbers differ in their last digits
+            v = float(f"{v:.12g}")
         if v == int(v) and abs(v) < 2**53:
             return int(v)
         return round(v, 6)

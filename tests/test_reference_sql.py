@@ -3,7 +3,7 @@
 import pytest
 
 from frames import assert_same_rows, duckdb_result
-from tracelake.plans import activity, connect, fleet, flood, logs
+from tracelake.plans import activity, attribution, connect, fleet, flood, logs
 from tracelake.plans.sql import oracle_queries
 from tracelake.streaming.bursts import stream_packet_counts
 
@@ -12,12 +12,14 @@ QUERIES = {
         "flood_detection_job", "scan_captures", "burst_counter", "inter_arrival_gaps", "burst_runs",
         "flood_episodes", "flood_host_summary", "top_flooded_hosts", "packet_rate_per_second",
         "threshold_sweep", "calibrate_alert_threshold", "gap_histogram", "alerts_per_minute",
-        "alert_report")},
+        "alert_report", "flood_detection_host_settings")},
+    **{n: getattr(attribution, n) for n in (
+        "flood_attribution_job", "flood_sender_blocklist", "flood_episode_overlap")},
     **{n: getattr(activity, n) for n in (
         "activity_trace_job", "write_trace_log", "select_probes", "exclude_processes", "categorize_events",
         "probe_coverage", "category_coverage", "events_per_category",
         "process_activity_profile", "monitor_noise", "uncatalogued_probes", "top_processes",
-        "event_rate_per_minute", "distinct_processes", "process_first_seen")},
+        "event_rate_per_minute", "distinct_processes", "process_first_seen", "process_prevalence")},
     **{n: getattr(logs, n) for n in (
         "trace_log_ingest", "trace_log_quality", "merge_event_streams", "log_reconciliation")},
     **{n: getattr(connect, n) for n in (
@@ -26,9 +28,9 @@ QUERIES = {
         "connections_per_process", "destination_fanout", "first_seen_destinations",
         "top_destinations", "connection_report", "export_connect_messages",
         "connection_log_from_messages", "filter_messages", "message_rejects", "connect_failures_per_minute", "connect_failure_spikes",
-        "message_call_reconciliation")},
+        "message_call_reconciliation", "connection_regularity")},
     **{n: getattr(fleet, n) for n in (
-        "host_risk_summary", "capture_quality_report", "connections_during_floods")},
+        "host_risk_summary", "capture_quality_report", "connections_during_floods", "fleet_timeline_job")},
     "stream_packet_counts": stream_packet_counts,
 }
 
@@ -68,7 +70,8 @@ def test_unwritten_operator_matches_job_sql(spark, data_dir, name, scale):
 # Ordered queries with buckets forced tiny, so busy hosts and threads are
 # cut into many buckets; the results must not change.
 SPLIT_KEYS = ("burst_counter", "burst_runs", "threshold_sweep", "pair_calls",
-              "connect_outcomes_per_host", "replaced_entries", "connections_during_floods")
+              "connect_outcomes_per_host", "replaced_entries", "connections_during_floods",
+              "flood_detection_host_settings", "flood_attribution_job", "connection_regularity")
 
 
 @pytest.mark.parametrize("name", SPLIT_KEYS)
@@ -86,3 +89,17 @@ def test_failure_spikes_match_sql_where_they_occur(spark, data_dir):
     want = duckdb_result(SQL["connect_failure_spikes"], root)
     assert len(want) > 0
     assert_same_rows(connect.connect_failure_spikes(spark, root).toPandas(), want)
+
+
+FLOODS = ("flood_detection_job", "flood_episodes", "top_flooded_hosts", "alerts_per_minute", "alert_report",
+          "flood_detection_host_settings", "flood_attribution_job", "flood_sender_blocklist", "flood_episode_overlap",
+          "fleet_timeline_job")
+
+
+@pytest.mark.parametrize("name", FLOODS)
+def test_flood_queries_match_sql_where_floods_occur(spark, data_dir, name):
+    # The smaller table sets have no flood long enough for an alert.
+    root = f"{data_dir}/sf0.1"
+    want = duckdb_result(SQL[name], root)
+    assert len(want) > 0
+    assert_same_rows(QUERIES[name](spark, root).toPandas(), want)

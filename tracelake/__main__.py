@@ -14,18 +14,18 @@ import argparse
 import inspect
 import sys
 
-from tracelake.plans import activity, connect, fleet, flood, logs
+from tracelake.plans import activity, attribution, connect, fleet, flood, logs
 from tracelake.streaming import activity as stream_activity
 from tracelake.streaming import bursts as stream_bursts
 from tracelake.streaming import connections as stream_connections
 
-MODULES = (flood, activity, connect, logs, fleet, stream_activity, stream_bursts,
+MODULES = (flood, attribution, activity, connect, logs, fleet, stream_activity, stream_bursts,
            stream_connections)
 NOT_QUERIES = {"packets", "events", "calls", "pairs", "messages", "log_lines", "catalog",
                "trace", "trace_with_category", "outcomes",
                "host_flood_stats", "gap_bucket", "flood_connections", "burst_updates",
                "late_counts", "episode_updates", "pair_updates", "paired_rows",
-               "stream_burst_alerts_to", "stream_connections_to"}
+               "connections", "stream_burst_alerts_to", "stream_connections_to"}
 
 
 def available() -> dict:

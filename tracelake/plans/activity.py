@@ -193,3 +193,11 @@ def write_trace_log(spark: SparkSession, root: str, out_dir: str | None = None)
     out_dir = out_dir or fresh_dir(spark, "trace_log")
     files.write_trace_log(trace(spark, root), out_dir)
     return read_trace_logs(spark, out_dir)
+
+
+def process_prevalence(spark: SparkSession, root: str) -> DataFrame:
+    """On how many hosts each process name runs; names that one host alone has stand out."""
+    per_host = trace(spark, root).filter(F.col("comm").isNotNull()).groupBy("comm", "host").agg(F.count(F.lit(1)).alias("n"))
+    return per_host.groupBy("comm").agg(
+        F.count(F.lit(1)).alias("n_hosts"), F.sum("n").alias("n_events"), F.min("host").alias("only_host")
+    ).withColumn("only_host", F.when(F.col("n_hosts") == 1, F.col("only_host")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.operators import connections as conn
 from tracelake.operators import reports
+from tracelake.operators.ordered import with_neighbours
 from tracelake.schemas import TRACE_MESSAGES
 from tracelake.session import fresh_dir
 from tracelake.sinks.files import read_back, write_connection_report, write_table
@@ -278,3 +279,22 @@ def message_call_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         F.sum("c").cast("long").alias("n_from_calls"),
         F.sum("m").cast("long").alias("n_from_messages"),
         F.sum(F.least("c", "m")).cast("long").alias("n_matched"))
+
+
+def connection_regularity(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly spaced a host's connections to each endpoint are; near 0 means a timer.
+
+    Endpoints with at least three connections are listed. Missing addresses
+    and ports get a stand-in while rows are put in order, as they are keys.
+    """
+    keys = ("host", "daddr", "dport")
+    made = connections(spark, root, with_time=True).select(
+        "host", "seq", "ts_ns", F.coalesce("daddr", F.lit("")).alias("daddr"), F.coalesce("dport", F.lit(-1)).alias("dport"))
+    interval = F.col("ts_ns") - F.col("prev.ts_ns")
+    spread = with_neighbours(made, keys, ()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_connections"), F.avg(interval).alias("mean_interval_ns"),
+        F.stddev_pop(interval).alias("stddev_interval_ns")).filter("n_connections >= 3")
+    return spread.select(
+        "host", F.nullif("daddr", F.lit("")).alias("daddr"), F.nullif("dport", F.lit(-1)).alias("dport"),
+        "n_connections", "mean_interval_ns", "stddev_interval_ns",
+        F.when(F.col("mean_interval_ns") != 0, F.col("stddev_interval_ns") / F.col("mean_interval_ns")).alias("regularity"))

@@ -12,11 +12,11 @@ from tracelake.operators import activity as act
 from tracelake.operators import bursts
 from tracelake.operators import connections as conn
 from tracelake.operators.ordered import time_bucket
-from tracelake.plans.activity import catalog
+from tracelake.plans.activity import catalog, trace
 from tracelake.schemas import BY_KIND
 from tracelake.session import fresh_dir
 from tracelake.sinks.files import read_back, write_table
-from tracelake.sources.captures import read_table, table_path
+from tracelake.sources.captures import boot_times, read_table, table_path
 
 # Time bucket of the flood/connection interval match: 1 min.
 MATCH_BUCKET_NS = 60_000_000_000
@@ -133,3 +133,23 @@ def connections_during_floods(spark: SparkSession, root: str) -> DataFrame:
     cons = conn.connections(read_table(spark, root, "connect_calls"), with_time=True)
     return flood_connections(episodes, cons)
 
+
+def fleet_timeline_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """What all monitors saw on the whole fleet in each minute of wall time.
+
+    Hosts whose moment of boot is unknown cannot be placed and are left out.
+    Writes the table to ``<out_dir>/timeline`` and returns it read back.
+    """
+    out_dir = out_dir or fresh_dir(spark, "fleet_timeline")
+    alerts = bursts.burst_alerts(read_table(spark, root, "packets"), MAX_PACKETS, GAP_NS)
+    returns = conn.pair_calls(read_table(spark, root, "connect_calls"))
+    outcome = F.when(F.col("ret") == 0, "n_connections").otherwise("n_failed_connects")
+    seen = [(alerts, F.lit("n_alerts")), (returns, outcome), (trace(spark, root), F.lit("n_events"))]
+    rows = reduce(DataFrame.unionByName, (df.select("host", "ts_ns", kind.alias("kind")) for df, kind in seen))
+    minute = F.expr("(ts_ns + boot_unix_ns) div 60000000000").alias("minute")
+    counts = ("n_alerts", "n_connections", "n_failed_connects", "n_events")
+    per_host = rows.join(boot_times(spark, root), "host").groupBy(minute, "host").agg(
+        *(F.count(F.when(F.col("kind") == c, 1)).alias(c) for c in counts))
+    timeline = per_host.groupBy("minute").agg(F.count(F.lit(1)).alias("n_hosts"), *(F.sum(c).alias(c) for c in counts))
+    write_table(timeline, f"{out_dir}/timeline")
+    return read_back(spark, f"{out_dir}/timeline")

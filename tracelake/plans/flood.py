@@ -193,3 +193,20 @@ def flood_detection_job(spark: SparkSession, root: str, out_dir: str | None = No
     written = read_back(spark, f"{out_dir}/alerts", ALERTS)
     write_alert_report(written, f"{out_dir}/report")
     return written
+
+
+def flood_detection_host_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Flood alerts by each host's own threshold and gap.
+
+    Settings come from ``captures``; those that are missing or below 1 take
+    the defaults. They are constant per host, so they join the host as keys
+    of the counter.
+    """
+    keys = ("host", "max_packets", "gap_ns")
+    own = read_table(spark, root, "captures").select(*keys).distinct()
+    setting = lambda name, default: F.coalesce(F.when(F.col(name) >= 1, F.col(name)), F.lit(default).cast("long")).alias(name)
+    rows = packets(spark, root).join(own, "host", "left").select(
+        "host", "seq", "ts_ns", setting("max_packets", MAX_PACKETS), setting("gap_ns", GAP_NS))
+    counted = bursts.burst_counter(rows, F.col("gap_ns"), keys)
+    return counted.filter(F.col("n_packets") > F.col("max_packets")).select(
+        "host", "seq", "ts_ns", "n_packets", "max_packets", "gap_ns")

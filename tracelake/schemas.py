@@ -12,6 +12,17 @@ PACKETS = T.StructType([
     T.StructField("ts_ns", T.LongType()),
 ])
 
+# Packets of the recorder that also stores the sender.
+IP_PACKETS = T.StructType([*PACKETS.fields, T.StructField("saddr_raw", T.LongType())])
+
+# One capture of one boot: its moment, and the host's own detector settings.
+CAPTURES = T.StructType([
+    T.StructField("host", T.StringType()),
+    T.StructField("boot_unix_ns", T.LongType()),
+    T.StructField("max_packets", T.LongType()),
+    T.StructField("gap_ns", T.LongType()),
+])
+
 TRACE_EVENTS = T.StructType([
     T.StructField("host", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -62,6 +73,8 @@ BY_KIND = {
     "trace_messages": TRACE_MESSAGES,
     "trace_log": TRACE_LOG,
     "probe_catalog": PROBE_CATALOG,
+    "ip_packets": IP_PACKETS,
+    "captures": CAPTURES,
 }
 
 # Columns that identify and order a row; rows missing any are dropped.
@@ -72,6 +85,8 @@ KEY_COLUMNS = {
     "trace_messages": ("host",),
     "trace_log": ("host",),
     "probe_catalog": ("probe",),
+    "ip_packets": ("host", "seq", "ts_ns"),
+    "captures": ("host",),
 }
 
 # Parsed trace-log events and decoded connections.

@@ -64,3 +64,8 @@ def drop_null_keys(df: DataFrame, kind: str) -> DataFrame:
 def read_table(spark: SparkSession, root: str, kind: str, streaming: bool = False) -> DataFrame:
     """Read table ``kind`` from a folder of ``<name>.parquet`` tables, null keys dropped."""
     return scan_captures(spark, table_path(root, kind), kind, streaming=streaming)
+
+
+def boot_times(spark: SparkSession, root: str) -> DataFrame:
+    """(host, boot_unix_ns) of every host whose moment of boot is known."""
+    return read_table(spark, root, "captures").select("host", "boot_unix_ns").filter("boot_unix_ns is not null").distinct()

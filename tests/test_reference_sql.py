@@ -1,11 +1,13 @@
 """Every query that has reference SQL returns exactly what the SQL returns."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from frames import assert_same_rows, duckdb_result
 from tracelake.plans import activity, attribution, connect, fleet, flood, logs
 from tracelake.plans.sql import oracle_queries
 from tracelake.streaming.bursts import stream_packet_counts
+from tracelake.streaming.reports import stream_alert_report, stream_connection_report
 
 QUERIES = {
     **{n: getattr(flood, n) for n in (
@@ -32,6 +34,7 @@ QUERIES = {
     **{n: getattr(fleet, n) for n in (
         "host_risk_summary", "capture_quality_report", "connections_during_floods", "fleet_timeline_job")},
     "stream_packet_counts": stream_packet_counts,
+    "stream_connection_report": stream_connection_report,
 }
 
 SQL = oracle_queries()
@@ -103,3 +106,14 @@ def test_flood_queries_match_sql_where_floods_occur(spark, data_dir, name):
     want = duckdb_result(SQL[name], root)
     assert len(want) > 0
     assert_same_rows(QUERIES[name](spark, root).toPandas(), want)
+
+
+def test_streamed_alert_report_matches_sql(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.1"
+    want = duckdb_result(SQL["alert_report"], root)
+    assert len(want) > 0
+    for _ in range(2):  # the second run resumes and finds nothing new
+        assert_same_rows(stream_alert_report(spark, root, str(tmp_path)).toPandas(), want)
+    written = spark.read.text(f"{tmp_path}/report").groupBy("host", F.col("part") == 0).count().collect()
+    assert sum(r["count"] for r in written if not r[1]) == len(want)
+    assert {r["count"] for r in written if r[1]} == {1} and len(written) == 2 * want["host"].nunique()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracelake.operators import bursts
 from tracelake.schemas import CONNECT_CALLS, PACKETS
 from tracelake.sinks.batches import BatchTable
+from tracelake.streaming.logs import stream_trace_log_ingest
 from tracelake.streaming.bursts import deliver_alerts, stream_burst_alerts_to, stream_flood_episodes
 from tracelake.streaming.connections import stream_connections_to
 from tracelake.streaming.incremental import IncrementalFloodDetector
@@ -98,9 +99,10 @@ def test_stream_equals_batch_on_random_runs(spark):
     assert sorted(tuple(r) for r in tables.alerts.read(spark).collect()) == \
         sorted(tuple(r) for r in want.collect())
     episodes = stream_flood_episodes(spark, "", out_dir=tempfile.mkdtemp(prefix="ep-"),
-                                     source=feed.source, max_files_per_trigger=1)
-    want_ep = bursts.flood_episodes(spark.createDataFrame(rows, PACKETS), 10, 1000)
-    assert episodes.count() == want_ep.count()
+                                     source=feed.source, max_files_per_trigger=1, max_packets=20, gap_ns=10)
+    want_ep = bursts.flood_episodes(spark.createDataFrame(rows, PACKETS), 10, 20)
+    assert want_ep.count() > 0
+    assert sorted(map(tuple, episodes.collect())) == sorted(map(tuple, want_ep.select(*episodes.columns).collect()))
 
 
 def call(seq, host, tid, phase, ret=None):
@@ -336,3 +338,18 @@ def test_late_rows_equal_a_loop_over_arrival_order(spark, sf001):
                   for k, v in found["packets"][0].items()}
     assert flood == want_flood and sum(flood.values()) > 0
     assert calls == found["connect_calls"][0] and sum(calls.values()) > 0
+
+
+def test_a_log_that_grew_is_reported(spark, tmp_path):
+    # Log lines are made up for the test.
+    log = tmp_path / "logs" / "host=a" / "log.txt"
+    log.parent.mkdir(parents=True)
+    log.write_text("1|tracepoint:syscalls:sys_enter_openat|7|cat\n")
+    ingest = lambda: stream_trace_log_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "out")).events.read(spark).count()
+    assert ingest() == 1
+    log.with_name("more.txt").write_text("2|tracepoint:syscalls:sys_enter_openat|7|cat\n")
+    assert ingest() == 2
+    with log.open("a") as f:
+        f.write("3|tracepoint:syscalls:sys_enter_openat|7|cat\n")
+    with pytest.raises(ValueError, match="log.txt"):
+        ingest()

@@ -38,6 +38,12 @@ def thread_sequence(calls: DataFrame, following: bool = False,
                            bucket_ns, previous=True, following=following)
 
 
+def call_results(calls: DataFrame, following: bool = False) -> DataFrame:
+    """``thread_sequence`` with only the columns that tell how calls ended, so no others are read or shuffled."""
+    slim = known_phases(calls).select("host", "tid", "seq", "ts_ns", "phase", "ret")
+    return with_neighbours(slim, THREAD, ("phase",), previous=True, following=following)
+
+
 def _is_paired() -> F.Column:
     return (F.col("phase") == "return") & F.coalesce(F.col("prev.phase") == "entry",
                                                       F.lit(False))

@@ -70,7 +70,8 @@ def connect_outcomes_per_host(spark: SparkSession, root: str) -> DataFrame:
     flags = {"n_entries": "is_entry", "n_returns": "is_return", "n_success": "is_success",
              "n_failed": "is_failed", "n_unpaired": "is_unpaired",
              "n_replaced": "is_replaced", "n_pending": "is_pending"}
-    return outcomes(spark, root).groupBy("host").agg(
+    ended = conn.call_outcomes(conn.call_results(calls(spark, root), following=True))
+    return ended.groupBy("host").agg(
         *[F.count(F.when(F.col(flag), True)).alias(name) for name, flag in flags.items()])
 
 

@@ -38,7 +38,7 @@ def host_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     counted = bursts.burst_counter(read_table(spark, root, "packets"), GAP_NS)
     flood = counted.groupBy("host").agg(
         F.count(F.when(F.col("n_packets") > MAX_PACKETS, True)).alias("n_alerts"))
-    seqd = conn.thread_sequence(read_table(spark, root, "connect_calls"))
+    seqd = conn.call_results(read_table(spark, root, "connect_calls"))
     paired = (F.col("phase") == "return") & F.coalesce(F.col("prev.phase") == "entry",
                                                         F.lit(False))
     ok = F.coalesce(F.col("ret") == 0, F.lit(False))
@@ -48,7 +48,7 @@ def host_risk_summary(spark: SparkSession, root: str) -> DataFrame:
     call_hosts = read_table(spark, root, "connect_calls").select("host").distinct()
     cat = catalog(spark, root)
     ev = act.categorize_events(
-        act.distinct_events(read_table(spark, root, "trace_events")), cat)
+        act.distinct_events(read_table(spark, root, "trace_events").drop("pid")), cat)
     traced = ~act.is_monitor(F.col("comm")) & F.col("category").isNotNull()
     activity = ev.groupBy("host").agg(
         F.count(F.when(traced & (F.col("category") == "security"), True))
@@ -142,8 +142,9 @@ def fleet_timeline_job(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     out_dir = out_dir or fresh_dir(spark, "fleet_timeline")
     alerts = bursts.burst_alerts(read_table(spark, root, "packets"), MAX_PACKETS, GAP_NS)
-    returns = conn.pair_calls(read_table(spark, root, "connect_calls"))
-    outcome = F.when(F.col("ret") == 0, "n_connections").otherwise("n_failed_connects")
+    ended = conn.call_outcomes(conn.call_results(read_table(spark, root, "connect_calls"), following=True))
+    returns = ended.filter("is_success or is_failed")
+    outcome = F.when(F.col("is_success"), "n_connections").otherwise("n_failed_connects")
     seen = [(alerts, F.lit("n_alerts")), (returns, outcome), (trace(spark, root), F.lit("n_events"))]
     rows = reduce(DataFrame.unionByName, (df.select("host", "ts_ns", kind.alias("kind")) for df, kind in seen))
     minute = F.expr("(ts_ns + boot_unix_ns) div 60000000000").alias("minute")

@@ -61,6 +61,20 @@ def write_host_text(lines: DataFrame, path: str, order: list[Column | str],
      .write.mode(mode).option("lineSep", "\n").partitionBy("host").text(path))
 
 
+def add_report_part(lines: DataFrame, path: str, order: str, header: str, number: int) -> None:
+    """Add ``lines`` (host, line) to their hosts' reports as part ``number`` (from 0).
+
+    A report is a folder ``host=<name>`` whose parts, in name order, start with
+    the header. Writing a part again replaces it.
+    """
+    part = lambda n: F.lit(f"{n:012d}").alias("part")
+    heads = lines.select("host").distinct().select("host", part(0), F.lit(header).alias("line"), F.lit(None).alias("_order"))
+    rows = lines.select("host", part(number + 1), "line", F.col(order).alias("_order"))
+    keys = ["host", "part", "_order"]
+    (rows.unionByName(heads).repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .select("host", "part", F.col("line").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n").partitionBy("host", "part").text(path))
+
 
 def write_trace_log(events: DataFrame, path: str) -> None:
     """One text log per host, lines in (ts_ns, seq) order, no header."""

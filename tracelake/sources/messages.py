@@ -45,14 +45,25 @@ def classify_messages(messages: DataFrame, tag: str = CONNECT_MESSAGE_TAG) -> Da
     return messages.withColumn("reason", reason)
 
 
-def decode_messages(valid: DataFrame) -> DataFrame:
+def message_port() -> F.Column:
+    """The port of a connect message as it is written there."""
+    return F.get(_tokens(), 3)
+
+
+def valid_connections(messages: DataFrame, *extra: F.Column) -> DataFrame:
+    """Connections of the messages that pass validation, with further columns computed from the message."""
+    ok = classify_messages(messages).filter(F.col("reason") == "ok")
+    return decode_messages(ok, *extra)
+
+
+def decode_messages(valid: DataFrame, *extra: F.Column) -> DataFrame:
     """Connections from validated connect messages; cpu and flags dropped."""
     t = _tokens()
     return valid.select(
         "host", "ts", "pid", F.col("task").alias("comm"),
         dotted_quad(hex_value(F.get(t, 1))).alias("saddr"),
         dotted_quad(hex_value(F.get(t, 2))).alias("daddr"),
-        F.get(t, 3).try_cast("int").alias("dport"))
+        F.get(t, 3).try_cast("int").alias("dport"), *extra)
 
 
 def parse_connect_messages(messages: DataFrame, tag: str = CONNECT_MESSAGE_TAG) -> DataFrame:

@@ -8,7 +8,7 @@ and a restart from the checkpoint neither loses nor repeats alerts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -111,54 +111,44 @@ def deliver_alerts(spark: SparkSession, root: str, out_dir: str | None = None,
     return consumer.read_latest(spark, ["host", "seq"])
 
 
-def episode_updates(rows: DataFrame) -> DataFrame:
-    """Per micro-batch, the growth of each episode seen in it."""
+def episode_totals(rows: DataFrame, max_packets: int = MAX_PACKETS) -> DataFrame:
+    """Totals so far of each episode that the alerting packets ``rows`` belong to.
+
+    Within an episode the count rises by one per packet, so its latest value
+    also tells the number of alerts since its start, in whatever batches they
+    came.
+    """
     return rows.groupBy("host", "first_alert_seq").agg(
         F.min("run_start_ts_ns").alias("run_start_ts_ns"),
         F.min("first_alert_ts_ns").alias("first_alert_ts_ns"),
         F.max("ts_ns").alias("last_alert_ts_ns"),
-        F.count(F.lit(1)).alias("n_alerts"),
+        (F.max("n_packets") - max_packets).alias("n_alerts"),
         F.max("n_packets").alias("max_n_packets"))
 
 
 def stream_flood_episodes(spark: SparkSession, root: str, out_dir: str | None = None,
                           source: str | None = None, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS) -> DataFrame:
     """Flood episodes maintained from a packet stream, upserted as they grow.
 
-    Every batch writes the new totals of the episodes it touched: the
-    previous total (latest earlier row of that episode) plus the batch's
-    growth. Readers take the latest row per episode. Only episodes
-    touched by the batch are read and written.
+    Every batch writes the new totals of the episodes it touched, which
+    follow from its own rows; earlier output is not read. Readers take the
+    latest row per episode.
     """
     out_dir = out_dir or fresh_dir(spark, "stream_flood_episodes")
     episodes = BatchTable(f"{out_dir}/episodes", EPISODES)
     source = source or table_path(root, "packets")
-    updates = burst_updates(read_stream(spark, source, "packets", max_files_per_trigger))
-    keys = ["host", "first_alert_seq"]
+    updates = burst_updates(read_stream(spark, source, "packets", max_files_per_trigger), max_packets, gap_ns)
 
     def deliver(batch: DataFrame, batch_id: int):
-        s = batch.sparkSession
-        if episodes.committed(s, batch_id):
+        if episodes.committed(batch.sparkSession, batch_id):
             consume(batch)
-            return
-        grown = episode_updates(batch.filter(F.col("kind") == ROW))
-        earlier = episodes.read_all(s).filter(F.col("batch_id") < batch_id)
-        latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-        prev = (earlier.join(grown.select(*keys), keys, "left_semi")
-                .withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1"))
-        merged = grown.alias("g").join(prev.alias("p"), keys, "left").select(
-            *keys,
-            F.coalesce("p.run_start_ts_ns", "g.run_start_ts_ns").alias("run_start_ts_ns"),
-            F.coalesce("p.first_alert_ts_ns", "g.first_alert_ts_ns").alias("first_alert_ts_ns"),
-            F.col("g.last_alert_ts_ns").alias("last_alert_ts_ns"),
-            (F.coalesce(F.col("p.n_alerts"), F.lit(0)) + F.col("g.n_alerts")).alias("n_alerts"),
-            F.greatest(F.coalesce(F.col("p.max_n_packets"), F.lit(0)),
-                       F.col("g.max_n_packets")).alias("max_n_packets"))
-        episodes.write(merged, batch_id)
+        else:
+            episodes.write(episode_totals(batch.filter(F.col("kind") == ROW), max_packets), batch_id)
 
     run(updates.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
-    return episodes.read_latest(spark, keys).select(*EPISODES.fieldNames())
+    return episodes.read_latest(spark, ["host", "first_alert_seq"]).select(*EPISODES.fieldNames())
 
 
 def stream_packet_counts(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -5,7 +5,11 @@
 
 The result is written as parquet to OUT_DIR; jobs that also write logs or
 reports put them in a work folder under the session's checkpoint folder.
-``python -m tracelake --list`` prints the query names.
+``python -m tracelake --list`` prints the query names with their settings.
+Settings are given by name, lists with commas:
+
+    python -m tracelake flood_detection_job /data/captures /shared/floods --set max_packets=5000 --set gap_ns=500000
+    python -m tracelake select_probes /data/captures /shared/probes --set categories=network,file
 """
 
 from __future__ import annotations
@@ -18,9 +22,10 @@ from tracelake.plans import activity, attribution, connect, fleet, flood, logs
 from tracelake.streaming import activity as stream_activity
 from tracelake.streaming import bursts as stream_bursts
 from tracelake.streaming import connections as stream_connections
+from tracelake.streaming import reports as stream_reports
 
 MODULES = (flood, attribution, activity, connect, logs, fleet, stream_activity, stream_bursts,
-           stream_connections)
+           stream_connections, stream_reports)
 NOT_QUERIES = {"packets", "events", "calls", "pairs", "messages", "log_lines", "catalog",
                "trace", "trace_with_category", "outcomes",
                "host_flood_stats", "gap_bucket", "flood_connections", "burst_updates",
@@ -40,22 +45,48 @@ def available() -> dict:
     return out
 
 
+def settings_of(query) -> dict:
+    """Names and defaults of what can be set for a query."""
+    return {p.name: p.default for p in inspect.signature(query).parameters.values()
+            if isinstance(p.default, (int, str, tuple)) or p.name == "out_dir"}
+
+
+def chosen_settings(query, given: list[str]) -> dict:
+    """``NAME=VALUE`` settings as arguments of ``query``, typed like their defaults."""
+    known, chosen = settings_of(query), {}
+    for text in given:
+        name, _, value = text.partition("=")
+        if name not in known:
+            raise ValueError(f"{name} is not one of {', '.join(sorted(known)) or 'no settings'}")
+        default = known[name]
+        if isinstance(default, tuple):
+            chosen[name] = tuple(value.split(","))
+        else:
+            chosen[name] = int(value) if isinstance(default, int) else value
+    return chosen
+
+
 def main(argv=None) -> int:
     queries = available()
     ap = argparse.ArgumentParser(prog="tracelake", description=__doc__.splitlines()[0])
     ap.add_argument("query", nargs="?", choices=sorted(queries))
     ap.add_argument("tables_dir", nargs="?")
     ap.add_argument("out_dir", nargs="?")
+    ap.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the query, such as max_packets=5000")
     ap.add_argument("--list", action="store_true", help="print the query names")
     args = ap.parse_args(argv)
     if args.list or not args.query:
-        print("\n".join(sorted(queries)))
+        print("\n".join(" ".join([name, *settings_of(queries[name])]) for name in sorted(queries)))
         return 0
     if not (args.tables_dir and args.out_dir):
         ap.error("TABLES_DIR and OUT_DIR are required")
+    try:
+        settings = chosen_settings(queries[args.query], args.set)
+    except ValueError as problem:
+        ap.error(str(problem))
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"tracelake-{args.query}").getOrCreate()
-    queries[args.query](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+    queries[args.query](spark, args.tables_dir, **settings).write.mode("overwrite").parquet(args.out_dir)
     return 0
 
 

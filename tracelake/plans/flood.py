@@ -42,9 +42,9 @@ def burst_counter(spark: SparkSession, root: str) -> DataFrame:
     return bursts.burst_counter(packets(spark, root), GAP_NS)
 
 
-def burst_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Packets above the default alert threshold, nothing written."""
-    return bursts.burst_alerts(packets(spark, root), MAX_PACKETS, GAP_NS)
+def burst_alerts(spark: SparkSession, root: str, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS) -> DataFrame:
+    """Packets above the alert threshold, nothing written."""
+    return bursts.burst_alerts(packets(spark, root), max_packets, gap_ns)
 
 
 def burst_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -52,9 +52,9 @@ def burst_runs(spark: SparkSession, root: str) -> DataFrame:
     return bursts.burst_runs(packets(spark, root), GAP_NS, MAX_PACKETS)
 
 
-def flood_episodes(spark: SparkSession, root: str) -> DataFrame:
+def flood_episodes(spark: SparkSession, root: str, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS) -> DataFrame:
     """One row per run that raised at least one alert."""
-    return bursts.flood_episodes(packets(spark, root), GAP_NS, MAX_PACKETS)
+    return bursts.flood_episodes(packets(spark, root), gap_ns, max_packets)
 
 
 def host_flood_stats(counted: DataFrame, max_packets: int = MAX_PACKETS) -> DataFrame:

@@ -76,10 +76,11 @@ def stream_burst_alerts_to(spark: SparkSession, source: str, out_dir: str,
     return tables
 
 
-def stream_burst_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def stream_burst_alerts(spark: SparkSession, root: str, out_dir: str | None = None,
+                        max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS) -> DataFrame:
     """Continuous flood detection over ``packets``; returns the alerts delivered."""
     out_dir = out_dir or fresh_dir(spark, "stream_burst_alerts")
-    tables = stream_burst_alerts_to(spark, table_path(root, "packets"), out_dir)
+    tables = stream_burst_alerts_to(spark, table_path(root, "packets"), out_dir, max_packets, gap_ns)
     return tables.alerts.read(spark)
 
 

@@ -24,6 +24,7 @@ from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.operators.bursts import PACKET_BUCKET_NS
 from tracelake.operators.ordered import burst_count, running_bursts
 from tracelake.schemas import ALERTS, PACKETS
+from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable, path_exists
 from tracelake.sources.captures import drop_null_keys
 
@@ -109,8 +110,8 @@ class IncrementalFloodDetector:
                            (F.col("count") - 1).alias("_carry"), F.lit(True).alias("_saved")))
         rows = running_bursts(fresh.unionByName(carried), ["host"], {"g": self.gap_ns},
                               self.bucket_ns, base_col="_carry")
-        counted = rows.select("host", "seq", "ts_ns", "_saved",
-                              burst_count("g").alias("n_packets"))
+        counted = stored(rows.select("host", "seq", "ts_ns", "_saved",
+                              burst_count("g").alias("n_packets")))
         alerts = counted.filter(~F.col("_saved") & (F.col("n_packets") > self.max_packets)) \
             .select("host", "seq", "ts_ns", "n_packets")
         new_state = (counted.groupBy("host")
@@ -125,6 +126,13 @@ class IncrementalFloodDetector:
         return self.alerts.read_latest(spark, ["host", "seq"])
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once, as both the alerts and the new states come from them."""
+    path = fresh_dir(rows.sparkSession, "counted_packets")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _latest_per_host(state: DataFrame) -> DataFrame:
     """Latest saved state per host (the one with the greatest last row)."""
     return (state.groupBy("host")

@@ -207,28 +207,9 @@ def test_incremental_runs_equal_one_batch(spark, monkeypatch, bucket_ns):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
-class FakeState:
-    """Stands in for a group's state object between micro-batches."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
 def brute_runs(ts, seq, cuts, max_packets, gap_ns):
     """Per row: count, run start time and the run's first alert seq when it
-    is known by the end of the row's micro-batch (else the missing marker)."""
-    from tracelake.streaming.state import MISSING
+    is known by the end of the row's batch (else None)."""
     n, start, run_of = [], [], []
     for i, t in enumerate(ts):
         if i == 0:
@@ -250,35 +231,39 @@ def brute_runs(ts, seq, cuts, max_packets, gap_ns):
     for lo, hi in zip([0, *cuts], [*cuts, len(ts)]):
         batch_end += [hi - 1] * (hi - lo)
     fa = [seq[first_alert[run_of[i]]]
-          if run_of[i] in first_alert and first_alert[run_of[i]] <= batch_end[i] else MISSING
+          if run_of[i] in first_alert and first_alert[run_of[i]] <= batch_end[i] else None
           for i in range(len(ts))]
     return n, start, fa
 
 
-def test_burst_state_tracks_runs_across_batches():
+@pytest.mark.parametrize("rows_per_bucket", [6, 2_000_000])
+def test_flood_step_tracks_runs_across_batches(spark, monkeypatch, rows_per_bucket):
     import numpy as np
-    import pandas as pd
-    from tracelake.streaming.state import burst_state
+    from tracelake.operators import ordered
+    from tracelake.streaming.carried import HOST_STATE, flood_step
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", rows_per_bucket)
     rng = np.random.default_rng(7)
+    batches, want_alerts, want_state = [[], [], [], []], [set() for _ in range(4)], [{} for _ in range(4)]
     for trial in range(40):
-        size = int(rng.integers(1, 120))
-        ts = np.cumsum(rng.choice([0, 1, 3, 10, 30], size=size, p=[.2, .4, .25, .1, .05]))
-        seq = np.arange(size) + 100
-        cuts = sorted(set(int(c) for c in rng.integers(1, max(size, 2), size=3) if c < size))
-        fn, state = burst_state(max_packets=4, gap_ns=10, emit_all=True), FakeState()
-        got = []
-        for lo, hi in zip([0, *cuts], [*cuts, size]):
-            chunk = pd.DataFrame({"seq": seq[lo:hi], "ts_ns": ts[lo:hi]})
-            # Rows of a batch may arrive in any order and in several chunks.
-            chunk = chunk.sample(frac=1, random_state=trial)
-            for out in fn(("h",), iter([chunk[: len(chunk) // 2], chunk[len(chunk) // 2:]]),
-                          state):
-                got.append(out)
-        rows = pd.concat(got).sort_values("seq")
-        n, start, fa = brute_runs(list(ts), list(seq), cuts, 4, 10)
-        assert list(rows["n_packets"]) == n
-        assert list(rows["run_start_ts_ns"]) == start
-        assert list(rows["first_alert_seq"]) == fa
+        host, size = f"h{trial}", int(rng.integers(1, 120))
+        ts = np.cumsum(rng.choice([0, 1, 3, 10, 30], size=size, p=[.2, .4, .25, .1, .05])).tolist()
+        seq = list(range(100, 100 + size))
+        # Some hosts have no row in some batches.
+        cuts = sorted(int(c) for c in rng.integers(0, size + 1, size=3))
+        n, start, first_alert = brute_runs(ts, seq, [c for c in sorted(set(cuts)) if 0 < c < size], 4, 10)
+        for k, (lo, hi) in enumerate(zip([0, *cuts], [*cuts, size])):
+            batches[k] += [(host, seq[i], ts[i]) for i in range(lo, hi)]
+            want_alerts[k] |= {(host, seq[i], ts[i], n[i]) for i in range(lo, hi) if n[i] > 4}
+            if hi:
+                want_state[k][host] = (ts[hi - 1], seq[hi - 1], n[hi - 1], start[hi - 1], first_alert[hi - 1])
+    state = spark.createDataFrame([], HOST_STATE)
+    for rows, alerts, last in zip(batches, want_alerts, want_state):
+        shuffled = [rows[i] for i in rng.permutation(len(rows))]
+        with flood_step(spark.createDataFrame(shuffled, PACKETS), state, max_packets=4, gap_ns=10) as found:
+            assert {tuple(r) for r in found.alerts.collect()} == alerts and alerts
+            kept = found.state.collect()
+        assert {r["host"]: tuple(r)[1:6] for r in kept} == last
+        state = spark.createDataFrame(kept, HOST_STATE)
 
 
 def brute_late(pdf, chunks, keys):

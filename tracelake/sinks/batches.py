@@ -1,12 +1,12 @@
 """Tables written one micro-batch at a time, safe to replay.
 
-Each micro-batch (or incremental run) writes into its own folder
-``<path>/batch_id=<id>``. Writing a batch again overwrites that folder,
-so a replayed batch leaves the table as if it had run once; a batch
-whose folder is committed (has ``_SUCCESS``) can be skipped. Readers see
-the union of committed batches, or, for tables upserted by key, the row
-of the latest batch per key. Nothing is rewritten, so the cost of a
-batch is proportional to its own output.
+Each micro-batch (or incremental run) writes into a new folder
+``<path>/batch_id=<id>/attempt=<n>``. Only the last complete attempt of a
+batch (one with ``_SUCCESS``) counts, so a replayed batch leaves the table
+as if it had run once, and nothing that was written is ever removed.
+Readers see the union of all batches, or, for tables upserted by key, the
+row of the latest batch per key. The cost of a batch is proportional to its
+own output.
 """
 
 from __future__ import annotations
@@ -38,25 +38,42 @@ class BatchTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH}={int(batch_id)}"
+    def _attempts(self, spark: SparkSession, batch: int | str, file: str = "") -> dict[int, tuple[int, str]]:
+        """Last attempt (number, folder) of each batch that has ``file``; ``batch`` is an id or ``*``."""
+        fs, pattern = _fs(spark, f"{self.path}/{BATCH}={batch}/attempt=*{file}")
+        found = {}
+        for status in fs.globStatus(pattern) or ():
+            folder = status.getPath().getParent() if file else status.getPath()
+            number = lambda path: int(path.getName().partition("=")[2])
+            key = number(folder.getParent())
+            found[key] = max(found.get(key, (-1, "")), (number(folder), folder.toString()))
+        return found
+
+    def _complete(self, spark: SparkSession, batch: int | str = "*") -> list[str]:
+        return [folder for _, folder in self._attempts(spark, batch, "/_SUCCESS").values()]
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return path_exists(spark, f"{self.batch_path(batch_id)}/_SUCCESS")
+        return bool(self._complete(spark, batch_id))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite) the folder of one batch."""
+        """Write the rows of one batch, in place of those it had before."""
+        last, _ = self._attempts(df.sparkSession, batch_id).get(batch_id, (-1, ""))
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("overwrite").parquet(self.batch_path(batch_id))
+            .write.parquet(f"{self.path}/{BATCH}={batch_id}/attempt={last + 1}")
 
-    def read_all(self, spark: SparkSession) -> DataFrame:
-        """All rows of all committed batches, with their ``batch_id``."""
+    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        fs, done = _fs(spark, f"{self.path}/{BATCH}=*/_SUCCESS")
-        folders = [f.getPath().getParent().toString() for f in fs.globStatus(done) or ()]
         if not folders:
             return spark.createDataFrame([], full)
-        return spark.read.schema(full).option("basePath", self.path).parquet(*folders)
+        return spark.read.schema(full).option("basePath", self.path).parquet(*folders).select(*full.fieldNames())
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """All rows of all complete batches, with their ``batch_id``."""
+        return self._read(spark, self._complete(spark))
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if it is not there."""
+        return self._read(spark, self._complete(spark, batch_id)).drop(BATCH)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, without the batch column."""

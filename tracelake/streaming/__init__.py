@@ -3,7 +3,7 @@
 Sources are file streams over the recorded tables (or log folders) with
 fixed schemas; outputs go to file sinks or to per-batch tables
 (``tracelake.sinks.batches``), so restarting from the checkpoint neither
-loses nor repeats output. Order-dependent monitors keep their per-key
-state with ``applyInPandasWithState``: a host's burst count and last
-arrival, a thread's pending connect entry.
+loses nor repeats output. Order-dependent monitors continue each key's
+sequence from its last row (``tracelake.streaming.carried``) and share the
+batch operators.
 """

@@ -1,47 +1,42 @@
-"""Flood detection as a stream, keeping each host's count and last arrival.
+"""Flood detection as a stream, continuing each host's burst count.
 
-Per micro-batch, each host's new packets go through
-``tracelake.streaming.state.burst_state``; alerts and late-row counts go
-to per-batch tables, so a replayed micro-batch rewrites its own folder
-and a restart from the checkpoint neither loses nor repeats alerts.
+Every micro-batch goes through ``tracelake.streaming.carried.flood_step``;
+its results and the hosts' last rows go to per-batch tables, so a restart
+from the checkpoint neither loses nor repeats alerts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.schemas import ALERTS
 from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources.captures import table_path
-from tracelake.streaming.common import LATE_ROWS, consume, read_stream, run
-from tracelake.streaming.state import BURST_OUT, BURST_STATE, LATE, ROW, burst_state
+from tracelake.streaming.carried import EPISODES, HOST_STATE, FloodStep, continued, flood_step
+from tracelake.streaming.common import LATE_ROWS, read_stream, run
 
-EPISODES = T.StructType([T.StructField(c, T.StringType() if c == "host" else T.LongType())
-                         for c in ("host", "run_start_ts_ns", "first_alert_seq",
-                                   "first_alert_ts_ns", "last_alert_ts_ns", "n_alerts",
-                                   "max_n_packets")])
 PACKET_COUNTS = T.StructType([T.StructField("host", T.StringType()),
                               T.StructField("second", T.LongType()),
                               T.StructField("n_packets", T.LongType())])
 
 
-def burst_updates(packets: DataFrame, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS,
-                  emit_all: bool = False) -> DataFrame:
-    """Stateful burst counting over a packet stream (rows of ``BURST_OUT``)."""
-    return packets.select("host", "seq", "ts_ns").groupBy("host").applyInPandasWithState(
-        burst_state(max_packets, gap_ns, emit_all), BURST_OUT, BURST_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-
+def follow_floods(packets: DataFrame, out_dir: str, handle: Callable[[FloodStep, int], None],
+                  max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS, trigger: dict | None = None):
+    """Call ``handle`` with what each micro-batch of a packet stream adds.
 
-def late_counts(updates: DataFrame, job: str, with_tid: bool = False) -> DataFrame:
-    tid = F.col("tid") if with_tid else F.lit(None).cast("long")
-    return updates.filter(F.col("kind") == LATE).select(
-        F.lit(job).alias("job"), "host", tid.alias("tid"), "n_late")
+    The hosts' last rows and the checkpoint are kept in ``out_dir``. A batch is
+    handed over again if ``handle`` failed or the stream stopped before its end.
+    """
+    step = partial(flood_step, max_packets=max_packets, gap_ns=gap_ns)
+    deliver = continued(BatchTable(f"{out_dir}/state", HOST_STATE), step, handle)
+    return run(packets.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
 
 
 class AlertTables:
@@ -50,7 +45,6 @@ class AlertTables:
     def __init__(self, out_dir: str):
         self.alerts = BatchTable(f"{out_dir}/alerts", ALERTS)
         self.late = BatchTable(f"{out_dir}/late_rows", LATE_ROWS)
-        self.checkpoint = f"{out_dir}/checkpoint"
 
 
 def stream_burst_alerts_to(spark: SparkSession, source: str, out_dir: str,
@@ -59,20 +53,12 @@ def stream_burst_alerts_to(spark: SparkSession, source: str, out_dir: str,
                            max_files_per_trigger: int | None = None) -> AlertTables:
     """Run the streaming detector from ``source`` (packet files) into ``out_dir``."""
     tables = AlertTables(out_dir)
-    updates = burst_updates(read_stream(spark, source, "packets", max_files_per_trigger),
-                            max_packets, gap_ns)
 
-    def deliver(batch: DataFrame, batch_id: int):
-        if tables.alerts.committed(batch.sparkSession, batch_id):
-            consume(batch)
-            return
-        batch = batch.persist()
-        tables.late.write(late_counts(batch, "stream_burst_alerts"), batch_id)
-        tables.alerts.write(batch.filter(F.col("kind") == ROW)
-                            .select("host", "seq", "ts_ns", "n_packets"), batch_id)
-        batch.unpersist()
-
-    run(updates.writeStream.foreachBatch(deliver), tables.checkpoint, trigger)
+    def handle(found: FloodStep, batch_id: int) -> None:
+        tables.alerts.write(found.alerts, batch_id)
+        tables.late.write(found.late.select(F.lit("stream_burst_alerts").alias("job"), "host", F.lit(None).alias("tid"), "n_late"), batch_id)
+
+    follow_floods(read_stream(spark, source, "packets", max_files_per_trigger), out_dir, handle, max_packets, gap_ns, trigger)
     return tables
 
 
@@ -88,43 +74,20 @@ def deliver_alerts(spark: SparkSession, root: str, out_dir: str | None = None,
                    handler=None) -> DataFrame:
     """Deliver streaming alerts into a consumer table, each alert once.
 
-    Each micro-batch's alerts are upserted by (host, seq): a batch id
-    already delivered is skipped, and the table is read with the latest
-    row per key. ``handler(batch_df, batch_id)``, if given, is called
-    with the alerts of each newly delivered batch.
+    ``handler(batch_df, batch_id)``, if given, is called with the alerts of
+    each batch. If it fails, the stream stops; after a restart it is called
+    with the same alerts again.
     """
     out_dir = out_dir or fresh_dir(spark, "deliver_alerts")
     consumer = BatchTable(f"{out_dir}/consumer", ALERTS)
-    handled = BatchTable(f"{out_dir}/handled", ALERTS)
-    updates = burst_updates(read_stream(spark, table_path(root, "packets"), "packets"))
-
-    def deliver(batch: DataFrame, batch_id: int):
-        session = batch.sparkSession
-        if consumer.committed(session, batch_id):
-            consume(batch)
-        else:
-            consumer.write(batch.filter(F.col("kind") == ROW).select("host", "seq", "ts_ns", "n_packets"), batch_id)
-        if handler is not None and not handled.committed(session, batch_id):
-            handler(consumer.read_all(session).filter(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
-            handled.write(session.createDataFrame([], ALERTS), batch_id)
-
-    run(updates.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint")
-    return consumer.read_latest(spark, ["host", "seq"])
 
+    def handle(found: FloodStep, batch_id: int) -> None:
+        consumer.write(found.alerts, batch_id)
+        if handler is not None:
+            handler(consumer.read_batch(spark, batch_id), batch_id)
 
-def episode_totals(rows: DataFrame, max_packets: int = MAX_PACKETS) -> DataFrame:
-    """Totals so far of each episode that the alerting packets ``rows`` belong to.
-
-    Within an episode the count rises by one per packet, so its latest value
-    also tells the number of alerts since its start, in whatever batches they
-    came.
-    """
-    return rows.groupBy("host", "first_alert_seq").agg(
-        F.min("run_start_ts_ns").alias("run_start_ts_ns"),
-        F.min("first_alert_ts_ns").alias("first_alert_ts_ns"),
-        F.max("ts_ns").alias("last_alert_ts_ns"),
-        (F.max("n_packets") - max_packets).alias("n_alerts"),
-        F.max("n_packets").alias("max_n_packets"))
+    follow_floods(read_stream(spark, table_path(root, "packets"), "packets"), out_dir, handle)
+    return consumer.read_latest(spark, ["host", "seq"])
 
 
 def stream_flood_episodes(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -133,22 +96,13 @@ def stream_flood_episodes(spark: SparkSession, root: str, out_dir: str | None =
                           max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS) -> DataFrame:
     """Flood episodes maintained from a packet stream, upserted as they grow.
 
-    Every batch writes the new totals of the episodes it touched, which
-    follow from its own rows; earlier output is not read. Readers take the
-    latest row per episode.
+    Every batch writes the new totals of the episodes it touched; earlier
+    output is not read. Readers take the latest row per episode.
     """
     out_dir = out_dir or fresh_dir(spark, "stream_flood_episodes")
     episodes = BatchTable(f"{out_dir}/episodes", EPISODES)
-    source = source or table_path(root, "packets")
-    updates = burst_updates(read_stream(spark, source, "packets", max_files_per_trigger), max_packets, gap_ns)
-
-    def deliver(batch: DataFrame, batch_id: int):
-        if episodes.committed(batch.sparkSession, batch_id):
-            consume(batch)
-        else:
-            episodes.write(episode_totals(batch.filter(F.col("kind") == ROW), max_packets), batch_id)
-
-    run(updates.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
+    packets = read_stream(spark, source or table_path(root, "packets"), "packets", max_files_per_trigger)
+    follow_floods(packets, out_dir, lambda found, batch_id: episodes.write(found.episodes, batch_id), max_packets, gap_ns, trigger)
     return episodes.read_latest(spark, ["host", "first_alert_seq"]).select(*EPISODES.fieldNames())
 
 

@@ -1,9 +1,9 @@
 """The connection log as streams.
 
-``stream_connections`` keeps each thread's pending connect entry in
-state across micro-batches and restarts (``call_state``), so a return
-in a later batch still pairs with its entry. The same micro-batches
-also write every pair, failures included (``stream_pair_calls``). ``stream_message_connections``
+``stream_connections`` keeps each thread's last call between micro-batches and
+restarts (``tracelake.streaming.carried.pair_step``), so a return in a later
+batch still pairs with its entry. The same micro-batches also write every
+pair, failures included (``stream_pair_calls``). ``stream_message_connections``
 is stateless: each trace-pipe message is validated and decoded alone.
 """
 
@@ -12,16 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tracelake.operators.connections import PHASES, decode_endpoints
+from tracelake.operators.connections import decode_endpoints, successful_connects
 from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources.captures import table_path
 from tracelake.sources.messages import parse_connect_messages
-from tracelake.streaming.common import (LATE_ROWS, consume, from_missing, read_stream, run,
-                                        to_missing)
-from tracelake.streaming.state import CALL_OUT, CALL_STATE, LATE, ROW, call_state
+from tracelake.streaming.carried import THREAD_STATE, PairStep, continued, pair_step
+from tracelake.streaming.common import LATE_ROWS, read_stream, run
 
 CONNECTIONS = T.StructType([
     T.StructField("host", T.StringType()), T.StructField("seq", T.LongType()),
@@ -47,30 +45,13 @@ MESSAGE_CONNECTIONS = T.StructType([
 ])
 
 
-def pair_updates(calls: DataFrame) -> DataFrame:
-    """Stateful pairing over a connect-call stream (rows of ``CALL_OUT``)."""
-    prepared = calls.filter(F.col("phase").isin(*PHASES)).select(
-        "host", "tid", "seq", "ts_ns", "phase", "comm", to_missing("sock_id").alias("sock_id"),
-        to_missing("ret").alias("ret"), to_missing("saddr_raw").alias("saddr_raw"),
-        to_missing("daddr_raw").alias("daddr_raw"), to_missing("dport_raw").alias("dport_raw"))
-    return prepared.groupBy("host", "tid").applyInPandasWithState(
-        call_state(), CALL_OUT, CALL_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def paired_rows(updates: DataFrame) -> DataFrame:
-    """Paired calls from ``pair_updates`` with nulls restored."""
-    return updates.filter(F.col("kind") == ROW).select(
-        "host", "seq", "ts_ns", "tid", "comm", from_missing("ret", "int"),
-        from_missing("saddr_raw"), from_missing("daddr_raw"), from_missing("dport_raw", "int"),
-        from_missing("sock_id"), "entry_seq", "entry_ts_ns")
-
-
 class ConnectionTables:
+    """Output folders of the streaming connection log."""
+
     def __init__(self, out_dir: str):
         self.connections = BatchTable(f"{out_dir}/connections", CONNECTIONS)
         self.pairs = BatchTable(f"{out_dir}/pairs", PAIRS)
         self.late = BatchTable(f"{out_dir}/late_rows", LATE_ROWS)
-        self.checkpoint = f"{out_dir}/checkpoint"
 
 
 def stream_connections_to(spark: SparkSession, source: str, out_dir: str,
@@ -78,23 +59,15 @@ def stream_connections_to(spark: SparkSession, source: str, out_dir: str,
                           max_files_per_trigger: int | None = None) -> ConnectionTables:
     """Run the streaming connection log from ``source`` (call files) into ``out_dir``."""
     tables = ConnectionTables(out_dir)
-    updates = pair_updates(read_stream(spark, source, "connect_calls", max_files_per_trigger))
-
-    def deliver(batch: DataFrame, batch_id: int):
-        if tables.connections.committed(batch.sparkSession, batch_id):
-            consume(batch)
-            return
-        batch = batch.persist()
-        late = batch.filter(F.col("kind") == LATE).select(
-            F.lit("stream_connections").alias("job"), "host", "tid", "n_late")
-        tables.late.write(late, batch_id)
-        pairs = paired_rows(batch)
-        tables.pairs.write(pairs, batch_id)
-        # Written last: its folder marks the batch as delivered.
-        tables.connections.write(decode_endpoints(pairs.filter(F.col("ret") == 0)), batch_id)
-        batch.unpersist()
-
-    run(updates.writeStream.foreachBatch(deliver), tables.checkpoint, trigger)
+
+    def handle(found: PairStep, batch_id: int) -> None:
+        tables.pairs.write(found.pairs, batch_id)
+        tables.connections.write(decode_endpoints(successful_connects(found.pairs)), batch_id)
+        tables.late.write(found.late.select(F.lit("stream_connections").alias("job"), "host", "tid", "n_late"), batch_id)
+
+    calls = read_stream(spark, source, "connect_calls", max_files_per_trigger)
+    deliver = continued(BatchTable(f"{out_dir}/state", THREAD_STATE), pair_step, handle)
+    run(calls.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
     return tables
 
 

@@ -1,13 +1,11 @@
 """Flood detection run batch by batch over packet files appended over time.
 
 Each run reads only the packet files not handled by an earlier run,
-continues every host's burst count from the state the previous runs
-saved, merges the new alerts into the alerts table by (host, seq) and
-saves each touched host's count and last (ts_ns, seq). Runs are
-numbered; a run writes its alerts, then its state, then the list of its
-files, which commits it. A run that failed before committing is redone
-under the same number and overwrites its own partial output, and a
-repeated run with no new files changes nothing.
+continues every host's burst count from the rows the run before saved,
+and adds the new alerts to the alerts table. Runs are numbered; a run
+writes its alerts, then the hosts' last rows, then the list of its files,
+which completes it. A run that failed earlier is redone under the same
+number, and a run without new files changes nothing.
 
 Batches must keep each host's rows in nondecreasing (ts_ns, seq) order
 from one batch to the next; a row at or before its host's saved last
@@ -22,21 +20,13 @@ from pyspark.sql import types as T
 
 from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.operators.bursts import PACKET_BUCKET_NS
-from tracelake.operators.ordered import burst_count, running_bursts
 from tracelake.schemas import ALERTS, PACKETS
-from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable, path_exists
 from tracelake.sources.captures import drop_null_keys
+from tracelake.streaming.carried import HOST_STATE, flood_step
 
-HOST_STATE = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("count", T.LongType()),
-    T.StructField("last_ts_ns", T.LongType()), T.StructField("last_seq", T.LongType()),
-])
 FILES = T.StructType([T.StructField("path", T.StringType())])
 
-# Host states up to this many rows are broadcast to the late-row filter.
-BROADCAST_STATE_ROWS = 1_000_000
-
 
 def list_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
     """Data files under ``folder``, recursively.
@@ -70,78 +60,27 @@ class IncrementalFloodDetector:
         self.files = BatchTable(f"{work_dir}/files", FILES)
         self.max_packets, self.gap_ns, self.bucket_ns = max_packets, gap_ns, bucket_ns
 
-    def _committed_runs(self, spark: SparkSession) -> DataFrame:
-        return self.files.read_all(spark)
-
     def run(self, spark: SparkSession, landing_dir: str) -> int | None:
         """Handle the new files of ``landing_dir``; the run number, or None."""
-        done = self._committed_runs(spark)
-        seen = {r["path"] for r in done.select("path").collect()}
-        last = done.agg(F.max("batch_id")).first()[0]
-        new = [f for f in list_files(spark, landing_dir) if f not in seen]
+        done = self.files.read_all(spark)
+        there = spark.createDataFrame([(f,) for f in list_files(spark, landing_dir)], FILES)
+        new = [r["path"] for r in there.join(done, "path", "left_anti").collect()]
         if not new:
             return None
-        run_id = 0 if last is None else int(last) + 1
-        state = (self.state.read_all(spark).filter(F.col("batch_id") < run_id)
-                 .drop("batch_id"))
-        state = _latest_per_host(state)
+        last = done.agg(F.max("batch_id")).first()[0]
+        run_id = 0 if last is None else last + 1
         packets = drop_null_keys(spark.read.schema(PACKETS).parquet(*new), "packets")
-        alerts, new_state = self.step(packets, state)
-        self.alerts.write(alerts, run_id)
-        self.state.write(new_state, run_id)
+        with flood_step(packets, self.state.read_batch(spark, run_id - 1), self.max_packets, self.gap_ns, self.bucket_ns) as found:
+            self.alerts.write(found.alerts, run_id)
+            self.state.write(found.state, run_id)
         self.files.write(spark.createDataFrame([(f,) for f in new], FILES), run_id)
         return run_id
 
-    def step(self, packets: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Alerts of new packets given saved host states, and the new states."""
-        n_state = state.count()
-        side = F.broadcast(state) if n_state <= BROADCAST_STATE_ROWS else state
-        fresh = (packets.join(side, "host", "left")
-                 .filter(F.col("last_ts_ns").isNull()
-                         | (F.col("ts_ns") > F.col("last_ts_ns"))
-                         | ((F.col("ts_ns") == F.col("last_ts_ns"))
-                            & (F.col("seq") > F.col("last_seq"))))
-                 .select("host", "seq", "ts_ns", F.lit(None).cast("long").alias("_carry"),
-                         F.lit(False).alias("_saved")))
-        touched = fresh.select("host").distinct()
-        carried = (state.join(touched, "host", "left_semi")
-                   .select("host", F.col("last_seq").alias("seq"),
-                           F.col("last_ts_ns").alias("ts_ns"),
-                           (F.col("count") - 1).alias("_carry"), F.lit(True).alias("_saved")))
-        rows = running_bursts(fresh.unionByName(carried), ["host"], {"g": self.gap_ns},
-                              self.bucket_ns, base_col="_carry")
-        counted = stored(rows.select("host", "seq", "ts_ns", "_saved",
-                              burst_count("g").alias("n_packets")))
-        alerts = counted.filter(~F.col("_saved") & (F.col("n_packets") > self.max_packets)) \
-            .select("host", "seq", "ts_ns", "n_packets")
-        new_state = (counted.groupBy("host")
-                     .agg(F.max(F.struct("ts_ns", "seq", "n_packets")).alias("_l"))
-                     .select("host", F.col("_l.n_packets").alias("count"),
-                             F.col("_l.ts_ns").alias("last_ts_ns"),
-                             F.col("_l.seq").alias("last_seq")))
-        return alerts, new_state
-
     def read_alerts(self, spark: SparkSession) -> DataFrame:
         """The alerts table: one row per (host, seq)."""
         return self.alerts.read_latest(spark, ["host", "seq"])
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written once, as both the alerts and the new states come from them."""
-    path = fresh_dir(rows.sparkSession, "counted_packets")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _latest_per_host(state: DataFrame) -> DataFrame:
-    """Latest saved state per host (the one with the greatest last row)."""
-    return (state.groupBy("host")
-            .agg(F.max(F.struct("last_ts_ns", "last_seq", "count")).alias("_s"))
-            .select("host", F.col("_s.count").alias("count"),
-                    F.col("_s.last_ts_ns").alias("last_ts_ns"),
-                    F.col("_s.last_seq").alias("last_seq")))
-
-
 def incremental_flood_detection(spark: SparkSession, landing_dir: str, work_dir: str,
                                 max_packets: int = MAX_PACKETS,
                                 gap_ns: int = GAP_NS) -> DataFrame:

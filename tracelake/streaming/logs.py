@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tracelake.schemas import LOG_EVENTS
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources import trace_log as tl
-from tracelake.streaming.common import consume, run
+from tracelake.streaming.common import run
 
 QUARANTINE = T.StructType([T.StructField("host", T.StringType()),
                            T.StructField("value", T.StringType())])
@@ -40,7 +40,7 @@ def stream_trace_log_ingest(spark: SparkSession, logs_dir: str, out_dir: str,
 
     Event lines go to ``<out_dir>/events``, all other lines with their
     host to ``<out_dir>/quarantine``; both are written per micro-batch,
-    so a replayed batch rewrites only its own output.
+    so a replayed batch replaces only its own output.
 
     A file is read once. Recorders that keep writing must start a new file
     for later lines; if a file grew after it was read, the next run raises
@@ -57,7 +57,6 @@ def stream_trace_log_ingest(spark: SparkSession, logs_dir: str, out_dir: str,
 
     def deliver(batch: DataFrame, batch_id: int):
         if tables.events.committed(batch.sparkSession, batch_id):
-            consume(batch)
             return
         batch = batch.persist()
         tables.sizes.write(batch.select("file", "bytes").distinct(), batch_id)

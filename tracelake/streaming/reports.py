@@ -6,8 +6,6 @@ micro-batch overwrites its own part, so each line and each header stand once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,30 +18,24 @@ from tracelake.sinks.batches import BatchTable
 from tracelake.sinks.files import add_report_part
 from tracelake.sources.captures import table_path
 from tracelake.sources.messages import message_port, valid_connections
-from tracelake.streaming.bursts import burst_updates
-from tracelake.streaming.common import consume, read_stream, run
-from tracelake.streaming.state import ROW
+from tracelake.streaming.bursts import follow_floods
+from tracelake.streaming.common import read_stream, run
 
 ALERT_LINES = T.StructType().add("host", "string").add("seq", "long").add("line", "string")
 CONNECTION_LINES = T.StructType().add("host", "string").add("ts", "double").add("line", "string")
 
 
-def _stream_report(rows: DataFrame, to_lines: Callable[[DataFrame], DataFrame], schema: T.StructType, order: str,
-                   header: str, out_dir: str, trigger: dict | None) -> DataFrame:
-    lines = BatchTable(f"{out_dir}/lines", schema)
+class GrowingReport:
+    """Report lines as a table and as a text report for each host."""
 
-    def deliver(batch: DataFrame, batch_id: int):
-        session = batch.sparkSession
-        if lines.committed(session, batch_id):
-            consume(batch)
-        else:
-            lines.write(to_lines(batch), batch_id)
-        # Written again on a replay, in case the stop came between the two.
-        new = lines.read_all(session).filter(F.col("batch_id") == batch_id)
-        add_report_part(new, f"{out_dir}/report", order, header, batch_id)
+    def __init__(self, out_dir: str, schema: T.StructType, order: str, header: str):
+        self.lines = BatchTable(f"{out_dir}/lines", schema)
+        self.path, self.order, self.header = f"{out_dir}/report", order, header
 
-    run(rows.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
-    return lines.read(rows.sparkSession)
+    def add(self, lines: DataFrame, batch_id: int) -> None:
+        """Add the lines of a batch, in place of those it had before."""
+        self.lines.write(lines, batch_id)
+        add_report_part(self.lines.read_batch(lines.sparkSession, batch_id), self.path, self.order, self.header, batch_id)
 
 
 def stream_alert_report(spark: SparkSession, root: str, out_dir: str | None = None, source: str | None = None,
@@ -52,9 +44,11 @@ def stream_alert_report(spark: SparkSession, root: str, out_dir: str | None = No
 
     Reports grow under ``<out_dir>/report/host=<name>``; returns all lines so far.
     """
-    updates = burst_updates(read_stream(spark, source or table_path(root, "packets"), "packets", max_files_per_trigger))
-    return _stream_report(updates, lambda batch: reports.alert_report(batch.filter(F.col("kind") == ROW), "ts_ns"),
-                          ALERT_LINES, "seq", ALERT_REPORT_HEADER, out_dir or fresh_dir(spark, "stream_alert_report"), trigger)
+    out_dir = out_dir or fresh_dir(spark, "stream_alert_report")
+    report = GrowingReport(out_dir, ALERT_LINES, "seq", ALERT_REPORT_HEADER)
+    packets = read_stream(spark, source or table_path(root, "packets"), "packets", max_files_per_trigger)
+    follow_floods(packets, out_dir, lambda found, batch_id: report.add(reports.alert_report(found.alerts, "ts_ns"), batch_id), trigger=trigger)
+    return report.lines.read(spark)
 
 
 def stream_connection_report(spark: SparkSession, root: str, out_dir: str | None = None, source: str | None = None,
@@ -64,12 +58,14 @@ def stream_connection_report(spark: SparkSession, root: str, out_dir: str | None
     The port is written as the message has it. Reports grow under
     ``<out_dir>/report/host=<name>``; returns all lines so far.
     """
+    out_dir = out_dir or fresh_dir(spark, "stream_connection_report")
+    report = GrowingReport(out_dir, CONNECTION_LINES, "ts", CONNECTION_REPORT_HEADER)
     messages = read_stream(spark, source or table_path(root, "trace_messages"), "trace_messages", max_files_per_trigger)
 
-    def to_lines(batch: DataFrame) -> DataFrame:
+    def add(batch: DataFrame, batch_id: int) -> None:
         made = valid_connections(batch, message_port().alias("port"))
         line = connection_line(*(F.col(c) for c in ("pid", "comm", "saddr", "daddr", "port")))
-        return made.select("host", "ts", line.alias("line"))
+        report.add(made.select("host", "ts", line.alias("line")), batch_id)
 
-    return _stream_report(messages, to_lines, CONNECTION_LINES, "ts", CONNECTION_REPORT_HEADER,
-                          out_dir or fresh_dir(spark, "stream_connection_report"), trigger)
+    run(messages.writeStream.foreachBatch(add), f"{out_dir}/checkpoint", trigger)
+    return report.lines.read(spark)

@@ -5,14 +5,17 @@ import os
 import tempfile
 
 import pytest
+from frames import assert_same_rows, duckdb_result
 from pyspark.sql import functions as F
 
 from tracelake.operators import bursts
 from tracelake.schemas import CONNECT_CALLS, PACKETS
 from tracelake.sinks.batches import BatchTable
 from tracelake.streaming.logs import stream_trace_log_ingest
-from tracelake.streaming.bursts import deliver_alerts, stream_burst_alerts_to, stream_flood_episodes
-from tracelake.streaming.connections import stream_connections_to
+from tracelake.plans.sql import oracle_queries
+from tracelake.streaming.activity import stream_activity, stream_probe_coverage
+from tracelake.streaming.bursts import deliver_alerts, stream_burst_alerts_to, stream_flood_episodes, stream_packet_counts
+from tracelake.streaming.connections import stream_connections_to, stream_message_connections
 from tracelake.streaming.incremental import IncrementalFloodDetector
 
 H5_TS = [0, 5, 10, 15, 25, 30, 35, 40, 40, 100]
@@ -330,7 +333,7 @@ def test_a_log_that_grew_is_reported(spark, tmp_path):
     log = tmp_path / "logs" / "host=a" / "log.txt"
     log.parent.mkdir(parents=True)
     log.write_text("1|tracepoint:syscalls:sys_enter_openat|7|cat\n")
-    ingest = lambda: stream_trace_log_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "out")).events.read(spark).count()
+    ingest = lambda: stream_trace_log_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "out")).count()
     assert ingest() == 1
     log.with_name("more.txt").write_text("2|tracepoint:syscalls:sys_enter_openat|7|cat\n")
     assert ingest() == 2
@@ -338,3 +341,28 @@ def test_a_log_that_grew_is_reported(spark, tmp_path):
         f.write("3|tracepoint:syscalls:sys_enter_openat|7|cat\n")
     with pytest.raises(ValueError, match="log.txt"):
         ingest()
+
+
+@pytest.mark.parametrize("stream, kind, sql", [
+    (stream_activity, "trace_events", "activity_trace_job"),
+    (stream_probe_coverage, "trace_events", "probe_coverage"),
+    (stream_packet_counts, "packets", "stream_packet_counts"),
+    (stream_message_connections, "trace_messages", "connection_log_from_messages"),
+])
+def test_restarted_over_several_files_equals_sql(spark, sf0001, tmp_path, stream, kind, sql):
+    import pyarrow.parquet as pq
+    table = pq.read_table(os.path.join(sf0001, f"{kind}.parquet"))
+    third = len(table) // 3 + 1
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    add = lambda name, part: pq.write_table(table.slice(part * third, third), feed / f"{name}.parquet")
+    go = lambda: stream(spark, sf0001, str(tmp_path / "out"), source=str(feed / "*.parquet"), max_files_per_trigger=1)
+    add("a", 0)
+    add("b", 1)
+    go()
+    add("c", 2)
+    if kind != "trace_messages":  # messages have no number that would tell a repeated delivery
+        add("d", 0)
+    got = go().toPandas()
+    assert len(got)
+    assert_same_rows(got, duckdb_result(oracle_queries()[sql], sf0001))

@@ -3,13 +3,18 @@
     spark-submit --py-files tracelake.zip -m tracelake QUERY TABLES_DIR OUT_DIR
     python -m tracelake flood_detection_job /data/captures /shared/results/floods
 
-The result is written as parquet to OUT_DIR; jobs that also write logs or
+The result is written as parquet to OUT_DIR, which must not exist yet; jobs that also write logs or
 reports put them in a work folder under the session's checkpoint folder.
 ``python -m tracelake --list`` prints the query names with their settings.
 Settings are given by name, lists with commas:
 
     python -m tracelake flood_detection_job /data/captures /shared/floods --set max_packets=5000 --set gap_ns=500000
     python -m tracelake select_probes /data/captures /shared/probes --set categories=network,file
+
+Streams and incremental runs go on where the last run stopped if they are given
+the same folder for their own files:
+
+    python -m tracelake incremental_flood_detection /data/landing /shared/floods-monday --set work_dir=/shared/detector
 """
 
 from __future__ import annotations
@@ -19,18 +24,21 @@ import inspect
 import sys
 
 from tracelake.plans import activity, attribution, connect, fleet, flood, logs
+from tracelake.sinks.batches import path_exists
 from tracelake.streaming import activity as stream_activity
 from tracelake.streaming import bursts as stream_bursts
 from tracelake.streaming import connections as stream_connections
+from tracelake.streaming import incremental
+from tracelake.streaming import logs as stream_logs
 from tracelake.streaming import reports as stream_reports
 
 MODULES = (flood, attribution, activity, connect, logs, fleet, stream_activity, stream_bursts,
-           stream_connections, stream_reports)
+           stream_connections, stream_reports, stream_logs, incremental)
+# Settings without a default value.
+PLACES = ("out_dir", "work_dir", "max_files_per_trigger")
 NOT_QUERIES = {"packets", "events", "calls", "pairs", "messages", "log_lines", "catalog",
                "trace", "trace_with_category", "outcomes",
-               "host_flood_stats", "gap_bucket", "flood_connections", "burst_updates",
-               "late_counts", "episode_updates", "pair_updates", "paired_rows",
-               "connections", "stream_burst_alerts_to", "stream_connections_to"}
+               "host_flood_stats", "gap_bucket", "flood_connections", "connections"}
 
 
 def available() -> dict:
@@ -48,7 +56,7 @@ def available() -> dict:
 def settings_of(query) -> dict:
     """Names and defaults of what can be set for a query."""
     return {p.name: p.default for p in inspect.signature(query).parameters.values()
-            if isinstance(p.default, (int, str, tuple)) or p.name == "out_dir"}
+            if isinstance(p.default, (int, str, tuple)) or p.name in PLACES}
 
 
 def chosen_settings(query, given: list[str]) -> dict:
@@ -86,7 +94,9 @@ def main(argv=None) -> int:
         ap.error(str(problem))
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"tracelake-{args.query}").getOrCreate()
-    queries[args.query](spark, args.tables_dir, **settings).write.mode("overwrite").parquet(args.out_dir)
+    if path_exists(spark, args.out_dir):
+        ap.error(f"{args.out_dir} exists already")
+    queries[args.query](spark, args.tables_dir, **settings).write.parquet(args.out_dir)
     return 0
 
 

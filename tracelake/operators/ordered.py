@@ -56,8 +56,13 @@ def time_bucket(ts: str, bucket_ns: int) -> Column:
     return F.expr(f"`{ts}` div {int(bucket_ns)}")
 
 
+def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the key that has most of them."""
+    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 def key_bounds(df: DataFrame, keys: Sequence[str],
-               rows_per_bucket: int | None = None) -> DataFrame:
+               rows_per_bucket: int | None = None, most: int | None = None) -> DataFrame:
     """Bucket bounds (times) of every key holding more than ``rows_per_bucket`` rows.
 
     Bounds are quantiles of the key's times, so a bucket holds about
@@ -72,15 +77,13 @@ def key_bounds(df: DataFrame, keys: Sequence[str],
     from tracelake.sinks.files import stored_bytes
     spark = df.sparkSession
     rows_per_bucket = int(rows_per_bucket or ROWS_PER_BUCKET)
-    most = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    most = largest_key(df, keys) if most is None else most
     cuts = max(2, -(-most // rows_per_bucket))
     quantiles = F.percentile_approx(TS, [k / cuts for k in range(1, cuts)], max(10_000, 20 * cuts))
     # A key with fewer rows than the largest needs only every step-th quantile.
     step = F.greatest(F.lit(1), F.expr(f"{cuts * rows_per_bucket} div `_n`"))
     bounds = F.filter("_quantiles", lambda _, i: (i + 1) % step == 0)
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_quantiles"))
-    if most <= rows_per_bucket:
-        stats = stats.limit(0)
     stats = stats.filter(F.col("_n") > rows_per_bucket).select(*keys, bounds.alias("_bounds"))
     path = fresh_dir(spark, "bucket_bounds")
     stats.write.parquet(path)
@@ -93,8 +96,8 @@ def resolve_buckets(df: DataFrame, keys: Sequence[str], bucket_ns):
     ``(None, None)`` when no key holds more than ``ROWS_PER_BUCKET`` rows."""
     if bucket_ns != AUTO:
         return bucket_ns, None
-    widths = key_bounds(df, keys)
-    return (None, None) if widths.isEmpty() else (AUTO, widths)
+    most = largest_key(df, keys)
+    return (AUTO, key_bounds(df, keys, most=most)) if most > ROWS_PER_BUCKET else (None, None)
 
 
 def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),

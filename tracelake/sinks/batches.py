@@ -64,7 +64,7 @@ class BatchTable:
     def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
         if not folders:
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], full).limit(0)  # known to be empty, so joins with it cost nothing
         return spark.read.schema(full).option("basePath", self.path).parquet(*folders).select(*full.fieldNames())
 
     def read_all(self, spark: SparkSession) -> DataFrame:

@@ -17,9 +17,9 @@ from tracelake.functions.text import alert_line, ns_time_text
 from tracelake.operators.reports import connection_report, trace_log_lines
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a parquet table."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a parquet table to a new folder; an existing one is an error."""
+    df.write.parquet(path)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -39,8 +39,8 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_host_text(lines: DataFrame, path: str, order: list[Column | str],
-                    header: str | None = None, mode: str = "overwrite") -> None:
-    """Write ``lines`` (host, line) as one text folder per host.
+                    header: str | None = None) -> None:
+    """Write ``lines`` (host, line) as one text folder per host in a new folder.
 
     Lines are written in ``order`` within each host; with ``header`` each
     host's text starts with that line.
@@ -58,7 +58,7 @@ def write_host_text(lines: DataFrame, path: str, order: list[Column | str],
     (keyed.repartitionByRange(*sort_cols)
      .sortWithinPartitions(*sort_cols)
      .select("host", F.col("line").alias("value"))
-     .write.mode(mode).option("lineSep", "\n").partitionBy("host").text(path))
+     .write.option("lineSep", "\n").partitionBy("host").text(path))
 
 
 def add_report_part(lines: DataFrame, path: str, order: str, header: str, number: int) -> None:

@@ -76,20 +76,20 @@ def flood_step(packets: DataFrame, last: DataFrame, max_packets: int = MAX_PACKE
     alert = ~F.col("_saved") & (F.col("n_packets") > max_packets)
     first = alert & (F.col("n_packets") == max_packets + 1)
     runs = counted.groupBy("host", "run").agg(
-        F.min("ts_ns").alias("start"), F.max(F.struct("ts_ns", "seq", "n_packets")).alias("end"),
+        F.min("ts_ns").alias("start"), F.max("ts_ns").alias("ts_ns"), F.max_by("seq", "n_packets").alias("seq"), F.max("n_packets").alias("n_packets"),
         F.max(F.when(first, F.col("seq"))).alias("alert_seq"), F.max(F.when(first, F.col("ts_ns"))).alias("alert_ts"),
         F.max(alert).alias("alerting"))
     # A saved row comes first, so what it tells of its run holds for run 1.
     before = last.select("host", F.lit(1).cast("long").alias("run"), "run_start_ts_ns", "first_alert_seq", "first_alert_ts_ns")
     runs = runs.join(before, ["host", "run"], "left").select(
-        "host", "run", "end", "alerting", F.coalesce("run_start_ts_ns", "start").alias("run_start_ts_ns"),
+        "host", "run", "ts_ns", "seq", "n_packets", "alerting", F.coalesce("run_start_ts_ns", "start").alias("run_start_ts_ns"),
         F.coalesce("first_alert_seq", "alert_seq").alias("first_alert_seq"),
         F.coalesce("first_alert_ts_ns", "alert_ts").alias("first_alert_ts_ns"))
     episodes = runs.filter("alerting").select(
-        "host", "run_start_ts_ns", "first_alert_seq", "first_alert_ts_ns", F.col("end.ts_ns").alias("last_alert_ts_ns"),
-        (F.col("end.n_packets") - max_packets).alias("n_alerts"), F.col("end.n_packets").alias("max_n_packets"))
-    newest = F.max(F.struct("run", "end", "run_start_ts_ns", "first_alert_seq", "first_alert_ts_ns")).alias("newest")
-    state = runs.groupBy("host").agg(newest).select("host", "newest.end.*", "newest.*").select(*HOST_STATE.fieldNames())
+        "host", "run_start_ts_ns", "first_alert_seq", "first_alert_ts_ns", F.col("ts_ns").alias("last_alert_ts_ns"),
+        (F.col("n_packets") - max_packets).alias("n_alerts"), F.col("n_packets").alias("max_n_packets"))
+    newest = F.max(F.struct("run", *HOST_STATE.fieldNames()[1:])).alias("newest")
+    state = runs.groupBy("host").agg(newest).select("host", "newest.*").drop("run")
     try:
         yield FloodStep(counted.filter(alert).select("host", "seq", "ts_ns", "n_packets"), episodes, late, state)
     finally:

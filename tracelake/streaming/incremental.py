@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.operators.bursts import PACKET_BUCKET_NS
 from tracelake.schemas import ALERTS, PACKETS
+from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable, path_exists
 from tracelake.sources.captures import drop_null_keys
 from tracelake.streaming.carried import HOST_STATE, flood_step
@@ -81,10 +82,13 @@ class IncrementalFloodDetector:
         return self.alerts.read_latest(spark, ["host", "seq"])
 
 
-def incremental_flood_detection(spark: SparkSession, landing_dir: str, work_dir: str,
+def incremental_flood_detection(spark: SparkSession, root: str, work_dir: str | None = None,
                                 max_packets: int = MAX_PACKETS,
                                 gap_ns: int = GAP_NS) -> DataFrame:
-    """One run over the new files of ``landing_dir``; returns the alerts table."""
-    det = IncrementalFloodDetector(work_dir, max_packets, gap_ns)
-    det.run(spark, landing_dir)
+    """One run over the new packet files in ``root``; returns all alerts so far.
+
+    ``work_dir`` keeps what the next run needs; without one, every file is new.
+    """
+    det = IncrementalFloodDetector(work_dir or fresh_dir(spark, "incremental_floods"), max_packets, gap_ns)
+    det.run(spark, root)
     return det.read_alerts(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelake.schemas import LOG_EVENTS
+from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources import trace_log as tl
 from tracelake.streaming.common import run
@@ -33,9 +34,9 @@ def grown_logs(spark: SparkSession, logs_dir: str, read: DataFrame) -> DataFrame
     return now.join(read.groupBy("file").agg(F.max("bytes").alias("bytes")), "file").filter("now > bytes")
 
 
-def stream_trace_log_ingest(spark: SparkSession, logs_dir: str, out_dir: str,
-                            trigger: dict | None = None,
-                            max_files_per_trigger: int | None = None) -> LogTables:
+def stream_trace_log_to(spark: SparkSession, logs_dir: str, out_dir: str,
+                        trigger: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> LogTables:
     """Parse new lines of the log folders ``<logs_dir>/host=<name>/`` as they arrive.
 
     Event lines go to ``<out_dir>/events``, all other lines with their
@@ -66,3 +67,10 @@ def stream_trace_log_ingest(spark: SparkSession, logs_dir: str, out_dir: str,
 
     run(lines.writeStream.foreachBatch(deliver), tables.checkpoint, trigger)
     return tables
+
+
+def stream_trace_log_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Events of the log folders ``<root>/host=<name>/``, new lines parsed as they arrive; returns all so far."""
+    out_dir = out_dir or fresh_dir(spark, "stream_trace_log_ingest")
+    return stream_trace_log_to(spark, root, out_dir, max_files_per_trigger=max_files_per_trigger).events.read(spark)

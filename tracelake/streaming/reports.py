@@ -18,8 +18,9 @@ from tracelake.sinks.batches import BatchTable
 from tracelake.sinks.files import add_report_part
 from tracelake.sources.captures import table_path
 from tracelake.sources.messages import message_port, valid_connections
-from tracelake.streaming.bursts import follow_floods
-from tracelake.streaming.common import read_stream, run
+from tracelake.streaming.bursts import follow_floods, stream_burst_alerts_to
+from tracelake.streaming.common import late_row_counts, read_stream, run
+from tracelake.streaming.connections import stream_connections_to
 
 ALERT_LINES = T.StructType().add("host", "string").add("seq", "long").add("line", "string")
 CONNECTION_LINES = T.StructType().add("host", "string").add("ts", "double").add("line", "string")
@@ -69,3 +70,12 @@ def stream_connection_report(spark: SparkSession, root: str, out_dir: str | None
 
     run(messages.writeStream.foreachBatch(add), f"{out_dir}/checkpoint", trigger)
     return report.lines.read(spark)
+
+
+def stream_late_rows(spark: SparkSession, root: str, out_dir: str | None = None, packets: str | None = None,
+                     calls: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows that came too late for the flood and connection streams, per job and host or thread."""
+    out_dir = out_dir or fresh_dir(spark, "stream_late_rows")
+    floods = stream_burst_alerts_to(spark, packets or table_path(root, "packets"), f"{out_dir}/floods", max_files_per_trigger=max_files_per_trigger)
+    pairs = stream_connections_to(spark, calls or table_path(root, "connect_calls"), f"{out_dir}/calls", max_files_per_trigger=max_files_per_trigger)
+    return late_row_counts((floods.late, spark), (pairs.late, spark))

@@ -59,6 +59,16 @@ def test_licences(spark):
     assert all(rows[i]["labels"] == [] and rows[i]["score"] == 0 for i in (3, 4, 5))
 
 
+def test_licence_notices_in_long_ordinary_texts(spark):
+    """Words of a notice that also stand elsewhere in the text do not hide it."""
+    prose = "No part of this was new, and all of them were free to use any code or copy the file; it may be that they are not without permission, or in the publication reproduced. " * 5
+    notices = {"gpl-2": "Under the GNU General Public License, version 2.", "gpl-3": "GNU General Public License version 3", "cc-by-sa": "Creative Commons Attribution-ShareAlike",
+               "lgpl": "GNU Lesser General Public License", "cc-by-nc": "Creative Commons Attribution-NonCommercial", "proprietary": "All rights reserved."}
+    texts = [*(f"{prose}{n} {prose}" for n in notices.values()), prose + "rights were reserved for all"]
+    rows = {r["doc_id"]: r for r in licenses.scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)).collect()}
+    assert [rows[i]["labels"] for i in range(len(texts))] == [*([label] for label in notices), []]
+
+
 def test_language_and_its_code_lengths(spark):
     english = "the cat and the dog went to the house with the old man "
     german = "der hund und die katze gingen mit dem alten mann in das haus "

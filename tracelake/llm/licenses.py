@@ -1,17 +1,18 @@
-"""Licences that texts mention, by a positional index of rare licence words.
+"""Licences that texts mention, by a positional index of licence words.
 
 Each licence has template sentences. The index maps a template word to its
-places, and words are weighted by how few templates they occur in. For each
-text, the rarest licence words it contains are looked up; places that agree on
-where a template would begin vote for that template there, and a template with
-enough weight counts if its mandatory phrase stands in the text at that place.
-Exact phrases are reported wherever they stand.
+places, and words are weighted by how few documents they occur in. For each
+text, the words of every template whose mandatory phrase may stand in it are
+looked up, and places that agree on where a template would begin vote for that
+template there. It counts where the mandatory phrase then stands in the text,
+whatever the text says elsewhere. Exact phrases are reported wherever they stand.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,22 +60,40 @@ def places(words: list[bytes], phrase: list[bytes]) -> list[int]:
             found.append(at)
 
 
-def licence_finder(templates: tuple = TEMPLATES, rare_words: int = 8, min_share: float = 0.6):
+def word_weights(docs: DataFrame, text_col: str = "text", templates: tuple = TEMPLATES) -> dict[bytes, float]:
+    """Weight of every template word: the fewer of the documents have it, the more."""
+    vocabulary = frozenset(w for _, t, _ in templates for w in t.encode().split())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for t in batch.column(0):
+                counts[""] += 1
+                counts.update(w.decode() for w in vocabulary.intersection(words_of(t.as_py() or "")))
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    found = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
+    n = {r["word"].encode(): r["n"] for r in found}
+    return {w: math.log(1 + (n.get(b"", 0) + 1) / (n.get(w, 0) + 1)) for w in vocabulary}
+
+
+def licence_finder(weights: Mapping[bytes, float], templates: tuple = TEMPLATES, min_share: float = 0.6):
     """A function from a text to its licence facts.
 
-    ``rare_words``: distinct licence words looked up per text, rarest first.
-    ``min_share``: part of a template's weight, over the words looked up, that
-    must agree on one place.
+    ``weights``: weight of every template word, see :func:`word_weights`.
+    ``min_share``: votes that a place needs before the mandatory phrase is
+    looked for there, as a part of the phrase's own weight. The phrase's words
+    all vote for its place, so none that stands in the text is missed.
     """
     texts = [t.encode().split() for _, t, _ in templates]
-    idf = {w: math.log(1 + len(texts) / n) for w, n in Counter(w for t in texts for w in set(t)).items()}
     postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
     for k, t in enumerate(texts):
         for i, w in enumerate(t):
             postings[w].append((k, i))
-    vocabulary = frozenset(w for w in idf if idf[w] >= math.log(1 + len(texts) / 4))
     phrases = [(p.encode().split(), label) for p, label in PHRASES.items()]
     mandatory = [p.encode().split() for _, _, p in templates]
+    needed = [min_share * sum(weights[w] for w in p) for p in mandatory]
+    full = [sum(weights[w] for w in t) for t in texts]
 
     def find(text: str) -> dict:
         words = words_of(text)
@@ -83,20 +102,16 @@ def licence_finder(templates: tuple = TEMPLATES, rare_words: int = 8, min_share:
         possible = {k for k, p in enumerate(mandatory) if known.issuperset(p)}
         best: dict[str, float] = {}
         if possible:
-            rare = set(sorted(known & vocabulary, key=lambda w: (-idf[w], w))[:rare_words])
+            wanted = {w: places_in for w in known & postings.keys() if (places_in := [(k, i) for k, i in postings[w] if k in possible])}
             votes: dict[tuple[int, int], float] = defaultdict(float)
             for at, w in enumerate(words):
-                if w in rare:
-                    for k, i in postings[w]:
-                        if k in possible:
-                            votes[k, at - i] += idf[w]
+                for k, i in wanted.get(w, ()):
+                    votes[k, at - i] += weights[w]
             for (k, begin), weight in votes.items():
-                share = weight / sum(idf[w] for w in texts[k] if w in rare)
-                if share >= min_share:
+                if weight >= needed[k]:
                     near = words[max(0, begin - 3):max(0, begin) + len(texts[k]) + 3]
                     if places(near, mandatory[k]):
-                        whole = weight / sum(idf[w] for w in texts[k] if w in vocabulary)
-                        best[templates[k][0]] = max(best.get(templates[k][0], 0.0), min(1.0, whole))
+                        best[templates[k][0]] = max(best.get(templates[k][0], 0.0), min(1.0, weight / full[k]))
         starts = [at for at, _ in base]
         labels = {label for _, label in base}
         return {
@@ -107,15 +122,16 @@ def licence_finder(templates: tuple = TEMPLATES, rare_words: int = 8, min_share:
     return find
 
 
-def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", weights: Mapping[bytes, float] | None = None, **options) -> DataFrame:
     """(id, n_words, n_base, first_word, last_word, base_labels, labels, score) of every text.
 
     ``base_labels`` are the licences named by an exact phrase, ``labels`` also
     those found by template; ``score`` is 1 for an exact phrase, else the
     matched share of the best template. One row per input row; a null text
-    counts as empty and has no labels.
+    counts as empty and has no labels. Word weights are counted over ``docs``
+    unless given.
     """
     fields = [("n_words", "long"), ("n_base", "long"), ("first_word", "long"), ("last_word", "long"), ("base_labels", "array<string>"), ("labels", "array<string>"), ("score", "double")]
     arrow = {"long": pa.int64(), "double": pa.float64(), "array<string>": pa.list_(pa.string())}
-    find = per_text(licence_finder(**options), f"struct<{','.join(f'{n}:{t}' for n, t in fields)}>", pa.struct([(n, arrow[t]) for n, t in fields]))
+    find = per_text(licence_finder(weights or word_weights(docs, text_col), **options), f"struct<{','.join(f'{n}:{t}' for n, t in fields)}>", pa.struct([(n, arrow[t]) for n, t in fields]))
     return docs.select(id_col, find(F.col(text_col)).alias("found")).select(id_col, "found.*")

@@ -27,6 +27,14 @@ def test_secrets_by_form_and_by_novelty(spark):
     assert all(found[i] == [] for i in (4, 5, 6, 7))
 
 
+def test_every_long_token_near_a_sensitive_word_is_measured():
+    """The keys are made up for this test."""
+    find, one, two = secrets.secret_finder(), "Zq8Lw3Xv7Rk2Jd9Ns4Tb6Wm", "hT5pYc1Gf0Vb8Ke3Qs7Ua2Zn"
+    service = "The nightly jobs of the team read this file first. The api key for billing-service-production: "
+    for text, keys in ((service + one, [one]), (f"password: hunter2hunter2 or {one} and {two}", [one, two])):
+        assert [text[a:b] for kind, a, b, _ in find(text) if kind == "novel"] == keys
+
+
 def test_redaction_keeps_names_and_other_columns(spark):
     docs = spark.createDataFrame([(1, "a token: 0123456789abcdef01 b", 5), (2, None, 6)], DOCS)
     assert [tuple(r) for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == [(1, "a token: [secret] b", 5), (2, None, 6)]

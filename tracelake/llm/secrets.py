@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and strings that compression cannot explain.
 
-Three patterns find credentials by their form. Beyond them, a long token that
-follows a sensitive word is measured by its *novelty*: how many bytes it adds
+Three patterns find credentials by their form. Beyond them, every long token with
+a sensitive word in its surroundings is measured by its *novelty*: how many bytes it adds
 when it is compressed together with the surrounding text, with zstandard primed
 by a dictionary of common identifiers. Names, paths and words share substrings
 with that context and add little; random keys add almost their full length.
@@ -10,6 +10,8 @@ with that context and add little; random keys add almost their full length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -25,9 +27,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: Words that make the token after them sensitive.
+#: Words that make the tokens around them sensitive.
 SENSITIVE = ("secret", "token", "passw", "pwd", "credential", "bearer", "private", "api", "key", "auth")
-CONTEXT = re.compile(rf"(?:{'|'.join(SENSITIVE)})[^\n]{{0,48}}?(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/_=-]{{16,}})", re.IGNORECASE | re.ASCII)
+SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
+TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.ASCII)
 
 #: Identifiers and words that are common in code and settings.
 IDENTIFIERS = """
@@ -57,7 +60,28 @@ def novelty(compressor: zstandard.ZstdCompressor, context: str, candidate: str)
     return added / len(candidate.encode())
 
 
-def secret_finder(identifiers: tuple[str, ...] = tuple(IDENTIFIERS), around: int = 400, min_novelty: float = 0.8):
+def near_sensitive(text: str, tokens: list[tuple[int, int]], reach: int):
+    """A function telling whether a sensitive word stands within ``reach`` characters before or after a span.
+
+    Long tokens in between do not count as distance, nor do words inside the span itself.
+    """
+    words = [m.span() for m in SENSITIVE_WORD.finditer(text)]
+    starts, ends = [a for a, _ in words], [b for _, b in words]
+    token_starts = [a for a, _ in tokens]
+    skipped = [0, *accumulate(b - a for a, b in tokens)]
+
+    def place(at: int) -> int:
+        k = bisect_right(token_starts, at)
+        return at - skipped[k] + max(0, tokens[k - 1][1] - at) if k else at
+
+    def near(start: int, end: int) -> bool:
+        before, after = bisect_right(ends, start) - 1, bisect_left(starts, end)
+        return (before >= 0 and place(start) - place(ends[before]) <= reach) or (after < len(words) and place(starts[after]) - place(end) <= reach)
+
+    return near
+
+
+def secret_finder(identifiers: tuple[str, ...] = tuple(IDENTIFIERS), around: int = 400, min_novelty: float = 0.8, reach: int = 48):
     """A function from a text to its secret spans, by start, then kind."""
     compressor = None
 
@@ -70,13 +94,16 @@ def secret_finder(identifiers: tuple[str, ...] = tuple(IDENTIFIERS), around: int
         if any(w in lower for w in ASSIGN_WORDS):
             spans += [("assign", *m.span(), m.start(2)) for m in ASSIGN.finditer(text) if m.end() - m.start(2) >= 12]
         if any(w in lower for w in SENSITIVE):
-            known = [(s[1], s[2]) for s in spans]
-            for m in CONTEXT.finditer(text):
-                start, end = m.span(1)
-                if any(a < end and start < b for a, b in known):
+            tokens = [m.span() for m in TOKEN.finditer(text)]
+            near = near_sensitive(text, tokens, reach) if tokens else None
+            known = bytearray(len(text))
+            for _, start, end, _ in spans:
+                known[start:end] = b"\1" * (end - start)
+            for start, end in tokens:
+                if known.find(0, start, end) < 0 or not near(start, end):
                     continue
                 compressor = compressor or _compressor(identifiers)
-                if novelty(compressor, text[max(0, start - around):start] + text[end:end + around], m[1]) >= min_novelty:
+                if novelty(compressor, text[max(0, start - around):start] + text[end:end + around], text[start:end]) >= min_novelty:
                     spans.append(("novel", start, end, start))
         order = (*KINDS, "novel")
         return sorted(spans, key=lambda s: (s[1], order.index(s[0])))

@@ -1,6 +1,8 @@
 """Operators that look at one text at a time. All credentials, numbers and turns are made up."""
 
+import base64
 import hashlib
+import random
 import re
 
 import pytest
@@ -35,6 +37,21 @@ def test_every_long_token_near_a_sensitive_word_is_measured():
         assert [text[a:b] for kind, a, b, _ in find(text) if kind == "novel"] == keys
 
 
+def test_values_after_names_and_key_blocks_are_redacted(spark):
+    """The keys are random bytes made up for this test."""
+    rng = random.Random(5)
+    made = lambda n: base64.b64encode(rng.randbytes(n)).decode()
+    names = ["AWS_SECRET_ACCESS_KEY", "PRIVATE_KEY", "ACCOUNT_KEY"]
+    settings = "".join(f"{n}={{}}\nDATABASE_POOL_SIZE=20\n" for n in names)
+    body = made(1190)
+    lines = [body[k:k + 64] for k in range(0, len(body), 64)]
+    block = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----\n"
+    texts = [settings.format(*(made(30) for _ in names)), block.format("\n".join(lines)), "keep\n" + settings.format(*["configuration_information"] * 3)]
+    assert len(lines[-1]) < 64
+    clean = {r["doc_id"]: r["text"] for r in secrets.redact_secrets(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)).collect()}
+    assert clean == {0: settings.format(*["[secret]"] * 3), 1: block.format("[secret]"), 2: texts[2]}
+
+
 def test_redaction_keeps_names_and_other_columns(spark):
     docs = spark.createDataFrame([(1, "a token: 0123456789abcdef01 b", 5), (2, None, 6)], DOCS)
     assert [tuple(r) for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == [(1, "a token: [secret] b", 5), (2, None, 6)]

@@ -30,7 +30,14 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: Words that make the tokens around them sensitive.
 SENSITIVE = ("secret", "token", "passw", "pwd", "credential", "bearer", "private", "api", "key", "auth")
 SENSITIVE_WORD = re.compile("|".join(SENSITIVE), re.IGNORECASE | re.ASCII)
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}", re.ASCII)
+_BREAK = r"(?:[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t]*)"
+_LINE = r"[A-Za-z0-9+/]{48,}+"
+#: A long token. One of full lines goes on over them, and up to the end mark of a key block.
+TOKEN = re.compile(
+    rf"{_LINE}(?:{_BREAK}{_LINE})*+={{0,2}}(?![A-Za-z0-9+/_=-])(?:{_BREAK}[A-Za-z0-9+/]++={{0,2}}(?={_BREAK}-----END))?"
+    r"|[A-Za-z0-9+/_=-]{16,}+", re.ASCII)
+#: What stands before the value in NAME=value.
+NAME = re.compile(r"(?:(?:[A-Za-z]*+[0-9]*+[_-])*+[A-Za-z]*+[0-9]*+=)+", re.ASCII)
 
 #: Identifiers and words that are common in code and settings.
 IDENTIFIERS = """
@@ -49,15 +56,22 @@ timeout timestamp token transaction transform undefined update username validate
 
 
 def _compressor(identifiers: tuple[str, ...]) -> zstandard.ZstdCompressor:
-    known = zstandard.ZstdCompressionDict(" ".join(identifiers).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    words = " ".join(identifiers)
+    known = zstandard.ZstdCompressionDict(f"{words.upper()} {words}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False)
 
 
-def novelty(compressor: zstandard.ZstdCompressor, context: str, candidate: str) -> float:
-    """Compressed bytes that ``candidate`` adds to ``context``, per byte of its own."""
+def novelty(compressor: zstandard.ZstdCompressor, context: str, candidate: str, piece: int = 64) -> float:
+    """Compressed bytes that ``candidate`` adds to ``context``, per byte of its own.
+
+    A long candidate is measured in pieces, as its own letters would otherwise
+    set the code that they are compressed with.
+    """
     around = context.replace(candidate, " ").encode()
-    added = len(compressor.compress(around + b" " + candidate.encode())) - len(compressor.compress(around))
-    return added / len(candidate.encode())
+    alone = len(compressor.compress(around))
+    size = -(-len(candidate) // -(-len(candidate) // piece))
+    pieces = [candidate[k:k + size].encode() for k in range(0, len(candidate), size)]
+    return sum(len(compressor.compress(around + b" " + p)) - alone for p in pieces) / len(candidate.encode())
 
 
 def near_sensitive(text: str, tokens: list[tuple[int, int]], reach: int):
@@ -100,7 +114,9 @@ def secret_finder(identifiers: tuple[str, ...] = tuple(IDENTIFIERS), around: int
             for _, start, end, _ in spans:
                 known[start:end] = b"\1" * (end - start)
             for start, end in tokens:
-                if known.find(0, start, end) < 0 or not near(start, end):
+                if (name := NAME.match(text, start, end)) and name.end() < end:
+                    start = name.end()
+                if end - start < 16 or known.find(0, start, end) < 0 or not near(start, end):
                     continue
                 compressor = compressor or _compressor(identifiers)
                 if novelty(compressor, text[max(0, start - around):start] + text[end:end + around], text[start:end]) >= min_novelty:

@@ -75,6 +75,16 @@ def test_repetition_marks_the_short_form(spark):
     assert found[2] == found[3] == found[4] == []
 
 
+def test_one_full_form_marks_all_short_ones(spark):
+    """The number is made up for this test."""
+    short = "or (555) 010-9999 later " + "word " * 20
+    known = pii.fit_potentials(spark.createDataFrame([(1, f"call +1 (555) 010-9999 now. {'word ' * 50}{short}", 0)], DOCS))
+    docs = spark.createDataFrame([(1, short * 25 + "call +1 (555) 010-9999 now. " + short * 25, 0), (2, short * 3, 0)], DOCS)
+    found = spans_of(pii.scan_pii(docs, potentials=known))
+    assert [s[0] for s in found[1]] == ["linked_phone"] * 25 + ["phone"] + ["linked_phone"] * 25
+    assert found[2] == []
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License.", "CC-BY-NC cc by nc by", "This work is licensed under the GNU General Public License, version 3.", "mit der und the license", "", None]
     rows = {r["doc_id"]: r for r in licenses.scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)).collect()}

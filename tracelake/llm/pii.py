@@ -4,9 +4,9 @@ repetitions explain.
 Four patterns find e-mail addresses, IP addresses, card and phone numbers by
 their form. Loosely written numbers and addresses beside them are decided by a
 skip-chain conditional random field over each document: neighbouring candidates
-are linked, and so are repeated or similar ones however far apart, so that a
-number once written in full marks its short form later on. Labels come from
-loopy message passing.
+are linked, and repeated or similar ones share a node however far apart, so that
+a number once written in full marks its short forms all over the document.
+Labels come from loopy message passing.
 
 Node and neighbour potentials are learned from the documents, with the exact
 patterns as labels.
@@ -110,30 +110,49 @@ class Potentials:
         self.same = agreement * np.eye(len(LABELS))
         self.exact = exact
 
-    def beliefs(self, nodes: list[tuple], rounds: int = 12) -> np.ndarray:
-        """Label probabilities of each candidate, by loopy belief propagation."""
-        local = np.array([self.prior + sum(self.features.get(f, 0.0) for f in n[4]) + self.exact * (n[2] != "other") * np.array([y == n[2] for y in LABELS]) for n in nodes])
-        last: dict[str, int] = {}
+    def beliefs(self, nodes: list[tuple], settled: float = 1e-3, rounds: int = 1000) -> np.ndarray:
+        """Label probabilities of each candidate, by loopy belief propagation.
+
+        Loose forms with one key are linked to a node of that key, which knows
+        the exact forms with it. What they say themselves counts there as one
+        voice, however many they are. Messages pass until none changes by more
+        than ``settled``; ``rounds`` only ends those that never settle.
+        """
+        local = [self.prior + sum(self.features.get(f, 0.0) for f in n[4]) + self.exact * (n[2] != "other") * np.array([y == n[2] for y in LABELS]) for n in nodes]
+        mentions: dict[str, Counter] = {}
+        for n in nodes:
+            mentions.setdefault(n[3], Counter())[n[2]] += 1
+        shared = {}
+        for key, kinds in mentions.items():
+            if kinds["other"] and kinds.total() > 1:
+                shared[key] = len(local)
+                exact = np.array([0, *(kinds[y] for y in KINDS)])
+                local.append(self.exact * exact / max(1, exact.sum()))
+        local = np.array(local)
         links = []
         for i, n in enumerate(nodes):
             if i and n[0] - nodes[i - 1][1] <= 40:
-                links.append((i - 1, i, self.next))
-            if n[3] in last:
-                links.append((last[n[3]], i, self.same))
-            last[n[3]] = i
+                links.append((i - 1, i, self.next, 1.0))
+            if n[2] == "other" and n[3] in shared:
+                links.append((i, shared[n[3]], self.same, 1 / mentions[n[3]]["other"]))
         if links:
-            source = np.array([x for a, b, _ in links for x in (a, b)])
-            target = np.array([x for a, b, _ in links for x in (b, a)])
-            weight = np.array([w for _, _, p in links for w in (p, p.T)])
+            source = np.array([x for a, b, *_ in links for x in (a, b)])
+            target = np.array([x for a, b, *_ in links for x in (b, a)])
+            weight = np.array([w for _, _, p, _ in links for w in (p, p.T)])
+            voice = np.array([[v] for *_, share in links for v in (share, 1.0)])
             back = np.arange(len(source)) ^ 1
             message = np.zeros((len(source), len(LABELS)))
             for _ in range(rounds):
                 total = local.copy()
-                np.add.at(total, target, message)
-                new = np.logaddexp.reduce((total[source] - message[back])[:, :, None] + weight, axis=1)
+                np.add.at(total, target, voice * message)
+                new = np.logaddexp.reduce((total[source] - (voice * message)[back])[:, :, None] + weight, axis=1)
                 new -= np.logaddexp.reduce(new, axis=1, keepdims=True)
+                change = np.abs(new - message).max()
                 message = 0.5 * message + 0.5 * new
-            np.add.at(local, target, message)
+                if change <= settled:
+                    break
+            np.add.at(local, target, voice * message)
+        local = local[:len(nodes)]
         local -= np.logaddexp.reduce(local, axis=1, keepdims=True)
         return np.exp(local)
 

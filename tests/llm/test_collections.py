@@ -41,6 +41,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {i: r["component_id"] for i, r in found.items()} == lowest(list(bits), lambda i, j: (bits[i] ^ bits[j]).bit_count() <= 4)
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(6)
+    a, b, c, d = (words(rng, 120) for _ in range(4))
+    rows = [(3, a, "s", 0), (2, a, "s", 1), (2, a, "s", 1), (None, a, "s", 2), (None, b, "s", 3), (None, c, None, 4), (None, c, None, 4), (2, d, "s", None), (9, None, "s", 5), (8, "", "s", 6)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert kept.columns == ["doc_id", "text", "source", "mix"]
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[1], rows[4], rows[5], rows[7], rows[9]])
+
+
 def test_radii_cover_the_distance():
     groups = [list(range(k, 64, 4)) for k in range(4)]
     _, radii = simhash.allocate(groups, np.full(64, 0.5), 10**7, 4)

@@ -149,7 +149,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.join(classes, F.col("fingerprint") == F.col("of")).select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs, id_col, **options).where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept.hint("merge"), id_col, "left_semi")
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with exactly one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a number of their own, so repeated ids and repeated
+    rows are fine: of those in one group a single row stays. A row without an
+    id is grouped by its text like any other, and stays if no row of its group
+    has an id.
+    """
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text", **options)
+    ids = rows.select("row", F.col("doc")[id_col].alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    kept = groups.join(ids, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row")).select("row")
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("doc.*")

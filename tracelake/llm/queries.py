@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontaminate, embeddings, language, licenses, mixing, pii, repeats, secrets, simhash
+from tracelake.llm import decontaminate, embeddings, language, licenses, mixing, pii, repeats, runs, secrets, simhash
 from tracelake.llm.shared import span_count, span_text
 
 
@@ -75,6 +75,11 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.near_vectors(table(spark, folder, "embeddings"))
 
 
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every text: their number, the longest one, and digests of all of them and of the text without repeats."""
+    return runs.run_digests(runs.find_runs(docs))
+
+
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeated passages take, and a digest of the rest."""
     found = repeats.without_repeats(table(spark, folder, "documents"))

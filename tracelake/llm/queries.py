@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontaminate, embeddings, language, licenses, mixing, pii, repeats, runs, secrets, simhash
+from tracelake.llm import decontaminate, embeddings, language, licenses, mixing, pii, quality, repeats, runs, secrets, simhash
 from tracelake.llm.shared import span_count, span_text
 
 
@@ -53,6 +53,15 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits_per_byte")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, learned from four fifths of the labelled ones. From 0.3 it counts as good."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.train(docs, labels.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), quality.score("text", model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a training mix takes, and when it first reaches it."""
     plan = mixing.mixed(table(spark, folder, "documents"))

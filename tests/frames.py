@@ -13,7 +13,13 @@ def duckdb_result(sql: str, root: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con.execute(sql).df()
+    found = con.execute(sql)
+    return pd.DataFrame(found.fetchall(), columns=[c[0] for c in found.description], dtype=object)
+
+
+def collected(df) -> pd.DataFrame:
+    """The rows of a Spark result with their exact values: large integers stay integers beside nulls."""
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def _norm(v):
@@ -38,7 +44,9 @@ def rows(df: pd.DataFrame, columns) -> list:
                                            for x in r))
 
 
-def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame):
+def assert_same_rows(got, want: pd.DataFrame):
+    """``got`` is a Spark result or the table that ``collected`` made of one."""
+    got = got if isinstance(got, pd.DataFrame) else collected(got)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows(got, got.columns), rows(want, got.columns)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"

@@ -57,7 +57,7 @@ def test_every_sql_file_has_a_query():
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_query_matches_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
-    got = QUERIES[name](spark, root).toPandas()
+    got = QUERIES[name](spark, root)
     want = duckdb_result(SQL[name], root)
     assert_same_rows(got, want)
 
@@ -67,7 +67,7 @@ def test_query_matches_sql(spark, data_dir, name, scale):
 def test_unwritten_operator_matches_job_sql(spark, data_dir, name, scale):
     root = f"{data_dir}/{scale}"
     query, job = UNWRITTEN[name]
-    assert_same_rows(query(spark, root).toPandas(), duckdb_result(SQL[job], root))
+    assert_same_rows(query(spark, root), duckdb_result(SQL[job], root))
 
 
 # Ordered queries with buckets forced tiny, so busy hosts and threads are
@@ -83,7 +83,7 @@ def test_query_matches_sql_with_split_keys(spark, data_dir, monkeypatch, name, s
     from tracelake.operators import ordered
     monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 50)
     root = f"{data_dir}/{scale}"
-    assert_same_rows(QUERIES[name](spark, root).toPandas(), duckdb_result(SQL[name], root))
+    assert_same_rows(QUERIES[name](spark, root), duckdb_result(SQL[name], root))
 
 
 def test_failure_spikes_match_sql_where_they_occur(spark, data_dir):
@@ -91,7 +91,7 @@ def test_failure_spikes_match_sql_where_they_occur(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     want = duckdb_result(SQL["connect_failure_spikes"], root)
     assert len(want) > 0
-    assert_same_rows(connect.connect_failure_spikes(spark, root).toPandas(), want)
+    assert_same_rows(connect.connect_failure_spikes(spark, root), want)
 
 
 FLOODS = ("flood_detection_job", "flood_episodes", "top_flooded_hosts", "alerts_per_minute", "alert_report",
@@ -105,7 +105,7 @@ def test_flood_queries_match_sql_where_floods_occur(spark, data_dir, name):
     root = f"{data_dir}/sf0.1"
     want = duckdb_result(SQL[name], root)
     assert len(want) > 0
-    assert_same_rows(QUERIES[name](spark, root).toPandas(), want)
+    assert_same_rows(QUERIES[name](spark, root), want)
 
 
 def test_streamed_alert_report_matches_sql(spark, data_dir, tmp_path):
@@ -113,7 +113,7 @@ def test_streamed_alert_report_matches_sql(spark, data_dir, tmp_path):
     want = duckdb_result(SQL["alert_report"], root)
     assert len(want) > 0
     for _ in range(2):  # the second run resumes and finds nothing new
-        assert_same_rows(stream_alert_report(spark, root, str(tmp_path)).toPandas(), want)
+        assert_same_rows(stream_alert_report(spark, root, str(tmp_path)), want)
     written = spark.read.text(f"{tmp_path}/report").groupBy("host", F.col("part") == 0).count().collect()
     assert sum(r["count"] for r in written if not r[1]) == len(want)
     assert {r["count"] for r in written if r[1]} == {1} and len(written) == 2 * want["host"].nunique()

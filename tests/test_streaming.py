@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from frames import assert_same_rows, duckdb_result
+from frames import assert_same_rows, collected, duckdb_result
 from pyspark.sql import functions as F
 
 from tracelake.operators import bursts
@@ -363,6 +363,6 @@ def test_restarted_over_several_files_equals_sql(spark, sf0001, tmp_path, stream
     add("c", 2)
     if kind != "trace_messages":  # messages have no number that would tell a repeated delivery
         add("d", 0)
-    got = go().toPandas()
+    got = collected(go())
     assert len(got)
     assert_same_rows(got, duckdb_result(oracle_queries()[sql], sf0001))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tracelake.operators import bursts
 from tracelake.plans.sql import oracle_queries
 from tracelake.schemas import CONNECT_CALLS, PACKETS
-from tracelake.sinks.batches import BatchTable
+from tracelake.sinks.batches import BatchTable, KeyedTable
 from tracelake.streaming.activity import stream_activity, stream_probe_coverage
+from tracelake.streaming.carried import THREAD_STATE
 from tracelake.streaming.bursts import deliver_alerts, stream_burst_alerts_to, stream_flood_episodes, stream_packet_counts
 from tracelake.streaming.connections import stream_connections_to, stream_message_connections
 from tracelake.streaming.incremental import IncrementalFloodDetector
@@ -187,6 +188,37 @@ def test_batch_table_rewrite_is_idempotent(spark):
         [("h", 1, 1), ("h", 2, 9)]
 
 
+def test_keyed_table_holds_the_latest_rows_and_writes_only_changes(spark, tmp_path):
+    import random
+    rng = random.Random(4)
+    table, now = KeyedTable(str(tmp_path), PACKETS, ["host"], fan=3), {}
+    for batch_id in range(20):
+        if batch_id % 7 == 6:
+            changes = {}
+        else:
+            changes = {f"h{rng.randrange(12)}": batch_id for _ in range(3)}
+        now |= changes
+        rows = [(h, n, n * 10) for h, n in changes.items()]
+        for _ in range(1 + batch_id % 2):  # a replayed batch changes nothing
+            table.write(spark.createDataFrame(rows, PACKETS), batch_id)
+        written = table.read_batch(spark, batch_id).count()
+        assert written == len(changes) if (batch_id + 1) % 3 else written <= len(now)
+        assert {r["host"]: r["seq"] for r in table.read(spark).collect()} == now
+        some = spark.createDataFrame([("h1",), ("h2",), ("h1",)], "host string")
+        assert {r["host"]: r["seq"] for r in table.read_for(some, batch_id).collect()} == {h: now[h] for h in ("h1", "h2") if h in now}
+
+
+def test_a_batch_writes_only_the_threads_it_touched(spark):
+    feed, out = Feed(spark, CONNECT_CALLS), tempfile.mkdtemp(prefix="out-")
+    feed.add([call(i, "h0", i, "entry") for i in range(1, 41)])
+    feed.add([call(50, "h0", 7, "return", 0), call(51, "h0", 99, "entry")])
+    tables = stream_connections_to(spark, feed.source, out, max_files_per_trigger=1)
+    state = KeyedTable(f"{out}/state", THREAD_STATE, ["host", "tid"])
+    assert [state.read_batch(spark, k).count() for k in (0, 1)] == [40, 2]
+    assert state.read(spark).count() == 41
+    assert [r["seq"] for r in tables.connections.read(spark).collect()] == [50]
+
+
 @pytest.mark.parametrize("bucket_ns", [50, "auto"])
 def test_incremental_runs_equal_one_batch(spark, monkeypatch, bucket_ns):
     from tracelake.operators import ordered

@@ -84,3 +84,56 @@ class BatchTable:
         w = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
         return (self.read_all(spark).withColumn("_rn", F.row_number().over(w))
                 .filter("_rn = 1").drop("_rn", BATCH))
+
+
+class KeyedTable(BatchTable):
+    """The latest row of every key, stored as what each batch changed.
+
+    A batch writes only the keys that it was given, whatever number of keys there
+    is. Every ``fan``-th batch also takes over the rows of those since the last such
+    one, every ``fan * fan``-th those of a longer stretch, and so on, so that few
+    folders hold the table at any time. Batches are numbered from 0 without gaps.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], fan: int = 8):
+        super().__init__(path, schema)
+        self.keys, self.fan = list(keys), fan
+
+    def _stretch(self, batch_id: int) -> int:
+        """Number of batches, up to this one, whose rows its folder holds."""
+        size = 1
+        while (batch_id + 1) % (size * self.fan) == 0:
+            size *= self.fan
+        return size
+
+    def _latest(self, spark: SparkSession, batch_id: int, before: int = -1, touched: DataFrame | None = None) -> DataFrame:
+        """The latest rows, with their batch, of the batches after ``before`` and up to ``batch_id``."""
+        folders = []
+        while batch_id > before:
+            folders += self._complete(spark, batch_id)
+            batch_id -= self._stretch(batch_id)
+        rows = self._read(spark, folders)
+        if touched is not None:
+            rows = rows.join(touched, self.keys, "left_semi")
+        if len(folders) < 2:
+            return rows
+        newest = F.max_by(F.struct(*(c for c in rows.columns if c not in self.keys)), BATCH).alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").select(*rows.columns)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write the rows of the keys that a batch changed."""
+        stretch = self._stretch(batch_id)
+        if stretch > 1:
+            earlier = self._latest(df.sparkSession, batch_id - 1, batch_id - stretch).drop(BATCH)
+            df = df.select(*self.schema.fieldNames())
+            df = df.unionByName(earlier.join(df.select(*self.keys), self.keys, "left_anti"))
+        super().write(df, batch_id)
+
+    def read_for(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The rows, as they were after a batch, of the keys that stand in ``touched``."""
+        return self._latest(touched.sparkSession, batch_id, touched=touched.select(*self.keys)).drop(BATCH)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The latest row of every key."""
+        last = max((int(folder.rpartition(f"{BATCH}=")[2].partition("/")[0]) for folder in self._complete(spark)), default=-1)
+        return self._latest(spark, last).drop(BATCH)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.schemas import ALERTS
 from tracelake.session import fresh_dir
-from tracelake.sinks.batches import BatchTable
+from tracelake.sinks.batches import BatchTable, KeyedTable
 from tracelake.sources.captures import table_path
 from tracelake.streaming.carried import EPISODES, HOST_STATE, FloodStep, continued, flood_step
 from tracelake.streaming.common import LATE_ROWS, read_stream, run
@@ -35,7 +35,7 @@ def follow_floods(packets: DataFrame, out_dir: str, handle: Callable[[FloodStep,
     handed over again if ``handle`` failed or the stream stopped before its end.
     """
     step = partial(flood_step, max_packets=max_packets, gap_ns=gap_ns)
-    deliver = continued(BatchTable(f"{out_dir}/state", HOST_STATE), step, handle)
+    deliver = continued(KeyedTable(f"{out_dir}/state", HOST_STATE, ["host"]), step, handle)
     return run(packets.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
 
 

@@ -3,8 +3,8 @@
 What a batch needs to know of all earlier ones is the last row of every key: a
 host's last packet with its burst count, a thread's last call. These rows are put
 in front of the new ones, and the batch operators do the rest, so a busy host is
-spread over tasks here as it is there. Each batch stores the last rows of all
-keys, so the next one reads a single snapshot however many came before.
+spread over tasks here as it is there. A batch reads and writes the last rows of
+its own keys only, so its cost does not grow with all hosts and threads ever seen.
 
 Rows must come in nondecreasing ``(ts_ns, seq)`` order from batch to batch. A row
 at or before its key's last row is late: it is left out and counted. Keys never
@@ -25,7 +25,7 @@ from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.operators.bursts import PACKET_BUCKET_NS
 from tracelake.operators.connections import THREAD, known_phases, pair_calls
 from tracelake.operators.ordered import burst_count, run_start, running_bursts
-from tracelake.sinks.batches import BatchTable
+from tracelake.sinks.batches import KeyedTable
 
 
 def _columns(strings: str, longs: str) -> T.StructType:
@@ -56,7 +56,7 @@ class FloodStep:
     #: Totals so far of the episodes that got alerts.
     episodes: DataFrame
     late: DataFrame
-    #: Last rows of all hosts, for the next batch.
+    #: Last rows of the hosts in the batch, for later ones.
     state: DataFrame
 
 
@@ -102,7 +102,7 @@ class PairStep:
 
     pairs: DataFrame
     late: DataFrame
-    #: Last rows of all threads, for the next batch.
+    #: Last rows of the threads in the batch, for later ones.
     state: DataFrame
 
 
@@ -122,7 +122,7 @@ def pair_step(calls: DataFrame, last: DataFrame) -> Iterator[PairStep]:
         pairs.unpersist()
 
 
-def continued(states: BatchTable, step: Callable, handle: Callable[[FloodStep | PairStep, int], None]) -> Callable[[DataFrame, int], None]:
+def continued(states: KeyedTable, step: Callable, handle: Callable[[FloodStep | PairStep, int], None]) -> Callable[[DataFrame, int], None]:
     """A function for ``foreachBatch`` that hands each batch's ``step`` to ``handle``.
 
     Storing the new state completes a batch. One that stopped earlier is handled
@@ -132,7 +132,7 @@ def continued(states: BatchTable, step: Callable, handle: Callable[[FloodStep |
     def deliver(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not states.committed(spark, batch_id):
-            with step(batch, states.read_batch(spark, batch_id - 1)) as found:
+            with step(batch, states.read_for(batch, batch_id - 1)) as found:
                 handle(found, batch_id)
                 states.write(found.state, batch_id)
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracelake.operators.connections import decode_endpoints, successful_connects
+from tracelake.operators.connections import THREAD, decode_endpoints, successful_connects
 from tracelake.session import fresh_dir
-from tracelake.sinks.batches import BatchTable
+from tracelake.sinks.batches import BatchTable, KeyedTable
 from tracelake.sources.captures import table_path
 from tracelake.sources.messages import parse_connect_messages
 from tracelake.streaming.carried import THREAD_STATE, PairStep, continued, pair_step
@@ -66,7 +66,7 @@ def stream_connections_to(spark: SparkSession, source: str, out_dir: str,
         tables.late.write(found.late.select(F.lit("stream_connections").alias("job"), "host", "tid", "n_late"), batch_id)
 
     calls = read_stream(spark, source, "connect_calls", max_files_per_trigger)
-    deliver = continued(BatchTable(f"{out_dir}/state", THREAD_STATE), pair_step, handle)
+    deliver = continued(KeyedTable(f"{out_dir}/state", THREAD_STATE, THREAD), pair_step, handle)
     run(calls.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
     return tables
 

@@ -22,7 +22,7 @@ from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.operators.bursts import PACKET_BUCKET_NS
 from tracelake.schemas import ALERTS, PACKETS
 from tracelake.session import fresh_dir
-from tracelake.sinks.batches import BatchTable, path_exists
+from tracelake.sinks.batches import BatchTable, KeyedTable, path_exists
 from tracelake.sources.captures import drop_null_keys
 from tracelake.streaming.carried import HOST_STATE, flood_step
 
@@ -56,7 +56,7 @@ class IncrementalFloodDetector:
 
     def __init__(self, work_dir: str, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS,
                  bucket_ns=PACKET_BUCKET_NS):
-        self.state = BatchTable(f"{work_dir}/state", HOST_STATE)
+        self.state = KeyedTable(f"{work_dir}/state", HOST_STATE, ["host"])
         self.alerts = BatchTable(f"{work_dir}/alerts", ALERTS)
         self.files = BatchTable(f"{work_dir}/files", FILES)
         self.max_packets, self.gap_ns, self.bucket_ns = max_packets, gap_ns, bucket_ns
@@ -71,7 +71,7 @@ class IncrementalFloodDetector:
         last = done.agg(F.max("batch_id")).first()[0]
         run_id = 0 if last is None else last + 1
         packets = drop_null_keys(spark.read.schema(PACKETS).parquet(*new), "packets")
-        with flood_step(packets, self.state.read_batch(spark, run_id - 1), self.max_packets, self.gap_ns, self.bucket_ns) as found:
+        with flood_step(packets, self.state.read_for(packets, run_id - 1), self.max_packets, self.gap_ns, self.bucket_ns) as found:
             self.alerts.write(found.alerts, run_id)
             self.state.write(found.state, run_id)
         self.files.write(spark.createDataFrame([(f,) for f in new], FILES), run_id)

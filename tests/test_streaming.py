@@ -12,6 +12,7 @@ from tracelake.operators import bursts
 from tracelake.plans.sql import oracle_queries
 from tracelake.schemas import CONNECT_CALLS, PACKETS
 from tracelake.sinks.batches import BatchTable, KeyedTable
+from tracelake.streaming import numbered
 from tracelake.streaming.activity import stream_activity, stream_probe_coverage
 from tracelake.streaming.carried import THREAD_STATE
 from tracelake.streaming.bursts import deliver_alerts, stream_burst_alerts_to, stream_flood_episodes, stream_packet_counts
@@ -208,6 +209,25 @@ def test_keyed_table_holds_the_latest_rows_and_writes_only_changes(spark, tmp_pa
         assert {r["host"]: r["seq"] for r in table.read_for(some, batch_id).collect()} == {h: now[h] for h in ("h1", "h2") if h in now}
 
 
+def test_seen_numbers_grow_with_their_gaps(spark, monkeypatch):
+    import random
+    monkeypatch.setattr(numbered, "BLOCK_BITS", 6)
+    rng = random.Random(8)
+    seen, before = spark.createDataFrame([], numbered.SEEN), set()
+    for _ in range(4):
+        rows = [(h, n, n) for h in "ab" for n in rng.choices(range(-10, 200), k=rng.choice([3, 150]))]
+        with numbered.unseen_step(numbered.in_blocks(spark.createDataFrame(rows, PACKETS)), seen) as found:
+            assert sorted(map(tuple, found.rows.collect())) == sorted(set(rows) - before)
+            kept = found.state.collect()
+        before |= set(rows)
+        touched = {(r["host"], r["block"]) for r in kept}
+        assert touched >= {(h, n >> 6) for h, n, _ in rows}
+        kept += [r for r in seen.collect() if (r["host"], r["block"]) not in touched]
+        seen = spark.createDataFrame(kept, numbered.SEEN)
+        begins = {(h, n) for h, n, _ in before if n % 64 == 0 or (h, n - 1, n - 1) not in before}
+        assert {(r["host"], s["first"]) for r in kept for s in r["spans"]} == begins
+
+
 def test_a_batch_writes_only_the_threads_it_touched(spark):
     feed, out = Feed(spark, CONNECT_CALLS), tempfile.mkdtemp(prefix="out-")
     feed.add([call(i, "h0", i, "entry") for i in range(1, 41)])

@@ -129,6 +129,11 @@ class KeyedTable(BatchTable):
             df = df.unionByName(earlier.join(df.select(*self.keys), self.keys, "left_anti"))
         super().write(df, batch_id)
 
+    def add(self, counts: DataFrame, batch_id: int) -> None:
+        """Add ``counts``, one row per key, to those that stood before the batch."""
+        both = counts.unionByName(self.read_for(counts, batch_id - 1))
+        self.write(both.groupBy(*self.keys).agg(*(F.sum(c).alias(c) for c in counts.columns if c not in self.keys)), batch_id)
+
     def read_for(self, touched: DataFrame, batch_id: int) -> DataFrame:
         """The rows, as they were after a batch, of the keys that stand in ``touched``."""
         return self._latest(touched.sparkSession, batch_id, touched=touched.select(*self.keys)).drop(BATCH)

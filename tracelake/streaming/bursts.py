@@ -21,6 +21,7 @@ from tracelake.sinks.batches import BatchTable, KeyedTable
 from tracelake.sources.captures import table_path
 from tracelake.streaming.carried import EPISODES, HOST_STATE, FloodStep, continued, flood_step
 from tracelake.streaming.common import LATE_ROWS, read_stream, run
+from tracelake.streaming.numbered import each_once
 
 PACKET_COUNTS = T.StructType([T.StructField("host", T.StringType()),
                               T.StructField("second", T.LongType()),
@@ -111,21 +112,12 @@ def stream_packet_counts(spark: SparkSession, root: str, out_dir: str | None = N
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Packets per host and second of uptime, kept up to date from a stream.
 
-    Repeated (host, seq) deliveries count once (streaming de-duplication
-    state); the aggregation emits changed counts, upserted per batch.
+    A packet that is delivered again counts once (``tracelake.streaming.numbered``);
+    a micro-batch adds to the seconds it has packets of.
     """
     out_dir = out_dir or fresh_dir(spark, "stream_packet_counts")
-    counts = BatchTable(f"{out_dir}/counts", PACKET_COUNTS)
-    source = source or table_path(root, "packets")
-    packets = read_stream(spark, source, "packets", max_files_per_trigger)
-    agg = (packets.dropDuplicates(["host", "seq"])
-           .groupBy("host", F.expr("ts_ns div 1000000000").alias("second"))
-           .agg(F.count(F.lit(1)).alias("n_packets")))
-
-    def deliver(batch: DataFrame, batch_id: int):
-        counts.write(batch, batch_id)
-
-    run(agg.writeStream.outputMode("update").foreachBatch(deliver),
-        f"{out_dir}/checkpoint", trigger)
-    return counts.read_latest(spark, ["host", "second"])
-
+    counts = KeyedTable(f"{out_dir}/counts", PACKET_COUNTS, ["host", "second"])
+    packets = read_stream(spark, source or table_path(root, "packets"), "packets", max_files_per_trigger)
+    second = F.expr("ts_ns div 1000000000").alias("second")
+    each_once(packets, out_dir, lambda fresh, batch_id: counts.add(fresh.groupBy("host", second).agg(F.count(F.lit(1)).alias("n_packets")), batch_id), trigger)
+    return counts.read(spark)

@@ -12,13 +12,14 @@ from tracelake.operators import bursts
 from tracelake.plans.sql import oracle_queries
 from tracelake.schemas import CONNECT_CALLS, PACKETS
 from tracelake.sinks.batches import BatchTable, KeyedTable
+from tracelake.sources.growing import GrowingLogReader
 from tracelake.streaming import numbered
 from tracelake.streaming.activity import stream_activity, stream_probe_coverage
 from tracelake.streaming.carried import THREAD_STATE
 from tracelake.streaming.bursts import deliver_alerts, stream_burst_alerts_to, stream_flood_episodes, stream_packet_counts
 from tracelake.streaming.connections import stream_connections_to, stream_message_connections
 from tracelake.streaming.incremental import IncrementalFloodDetector
-from tracelake.streaming.logs import stream_trace_log_ingest
+from tracelake.streaming.logs import LogTables, stream_trace_log_ingest
 
 H5_TS = [0, 5, 10, 15, 25, 30, 35, 40, 40, 100]
 
@@ -380,19 +381,34 @@ def test_late_rows_equal_a_loop_over_arrival_order(spark, sf001):
     assert calls == found["connect_calls"][0] and sum(calls.values()) > 0
 
 
-def test_a_log_that_grew_is_reported(spark, tmp_path):
+def test_lines_added_to_a_log_are_parsed_once(spark, tmp_path):
     # Log lines are made up for the test.
-    log = tmp_path / "logs" / "host=a" / "log.txt"
+    log = tmp_path / "logs" / "host=a%3Ab" / "log.txt"
     log.parent.mkdir(parents=True)
-    log.write_text("1|tracepoint:syscalls:sys_enter_openat|7|cat\n")
-    ingest = lambda: stream_trace_log_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "out")).count()
-    assert ingest() == 1
-    log.with_name("more.txt").write_text("2|tracepoint:syscalls:sys_enter_openat|7|cat\n")
-    assert ingest() == 2
+    line = "{}|tracepoint:syscalls:sys_enter_openat|7|cat\n".format
+    log.write_text(line(1) + "2|trace")
+    ingest = lambda **kw: sorted((r["host"], r["ts_ns"]) for r in stream_trace_log_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "out"), **kw).collect())
+    assert ingest() == [("a:b", 1)]
     with log.open("a") as f:
-        f.write("3|tracepoint:syscalls:sys_enter_openat|7|cat\n")
-    with pytest.raises(ValueError, match="log.txt"):
-        ingest()
+        f.write(line(2).removeprefix("2|trace") + line(3) + line(4).removesuffix("\n"))
+    log.with_name("more.txt").write_text(line(9) + "no event\r\n")
+    assert ingest() == [("a:b", n) for n in (1, 2, 3, 9)]
+    assert ingest(stopped=True) == [("a:b", n) for n in (1, 2, 3, 4, 9)]
+    assert len(ingest()) == 5
+    assert [r["value"] for r in LogTables(str(tmp_path / "out")).quarantine.read(spark).collect()] == ["no event\r"]
+
+
+def test_slices_of_a_log_hold_every_line_once(tmp_path):
+    import random
+    rng = random.Random(2)
+    lines = ["é" * rng.randrange(9) for _ in range(200)]
+    (tmp_path / "host=h").mkdir()
+    (tmp_path / "host=h" / "log").write_text("\n".join(lines))
+    for size in (1, 7, 64, 10_000):
+        reader = GrowingLogReader({"path": str(tmp_path), "slicebytes": size, "stopped": "true"})
+        start, end = {}, reader.latestOffset()
+        got = [v for part in reader.partitions(start, end) for batch in reader.read(part) for v in batch["value"].to_pylist()]
+        assert got == (lines if lines[-1] else lines[:-1])
 
 
 @pytest.mark.parametrize("stream, kind, sql", [

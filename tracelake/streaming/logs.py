@@ -3,74 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelake.schemas import LOG_EVENTS
 from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable
 from tracelake.sources import trace_log as tl
+from tracelake.sources.growing import follow_logs
 from tracelake.streaming.common import run
 
 QUARANTINE = T.StructType([T.StructField("host", T.StringType()),
                            T.StructField("value", T.StringType())])
 
-#: Log files that were read, with their size then.
-SIZES = T.StructType([T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType())])
-
 
 class LogTables:
     def __init__(self, out_dir: str):
         self.events = BatchTable(f"{out_dir}/events", LOG_EVENTS)
         self.quarantine = BatchTable(f"{out_dir}/quarantine", QUARANTINE)
-        self.sizes = BatchTable(f"{out_dir}/sizes", SIZES)
         self.checkpoint = f"{out_dir}/checkpoint"
 
 
-def grown_logs(spark: SparkSession, logs_dir: str, read: DataFrame) -> DataFrame:
-    """Files of ``logs_dir`` that are larger now than when they were ``read``."""
-    now = spark.read.format("binaryFile").load(logs_dir).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("now"))
-    return now.join(read.groupBy("file").agg(F.max("bytes").alias("bytes")), "file").filter("now > bytes")
-
-
 def stream_trace_log_to(spark: SparkSession, logs_dir: str, out_dir: str,
-                        trigger: dict | None = None,
-                        max_files_per_trigger: int | None = None) -> LogTables:
+                        trigger: dict | None = None, stopped: bool = False) -> LogTables:
     """Parse new lines of the log folders ``<logs_dir>/host=<name>/`` as they arrive.
 
     Event lines go to ``<out_dir>/events``, all other lines with their
     host to ``<out_dir>/quarantine``; both are written per micro-batch,
     so a replayed batch replaces only its own output.
 
-    A file is read once. Recorders that keep writing must start a new file
-    for later lines; if a file grew after it was read, the next run raises
-    ``ValueError`` with its name instead of leaving out its new lines.
+    Recorders may go on writing to a file that was read; its new lines are
+    parsed once, also after a restart. A line waits for its newline, unless the
+    recorders have ``stopped``: then a log's cut-off last line is taken too.
     """
     tables = LogTables(out_dir)
-    if late := grown_logs(spark, logs_dir, tables.sizes.read(spark)).limit(5).collect():
-        raise ValueError("log files grew after they were read: " + ", ".join(r["file"] for r in late))
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.schema(QUARANTINE).option("lineSep", "\n").text(logs_dir).select(
-        "host", "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
 
     def deliver(batch: DataFrame, batch_id: int):
         if tables.events.committed(batch.sparkSession, batch_id):
             return
         batch = batch.persist()
-        tables.sizes.write(batch.select("file", "bytes").distinct(), batch_id)
         tables.quarantine.write(tl.non_event_lines(batch), batch_id)
         tables.events.write(tl.parse_trace_log(batch), batch_id)
         batch.unpersist()
 
-    run(lines.writeStream.foreachBatch(deliver), tables.checkpoint, trigger)
+    run(follow_logs(spark, logs_dir, stopped).writeStream.foreachBatch(deliver), tables.checkpoint, trigger)
     return tables
 
 
-def stream_trace_log_ingest(spark: SparkSession, root: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_trace_log_ingest(spark: SparkSession, root: str, out_dir: str | None = None, stopped: bool = False) -> DataFrame:
     """Events of the log folders ``<root>/host=<name>/``, new lines parsed as they arrive; returns all so far."""
     out_dir = out_dir or fresh_dir(spark, "stream_trace_log_ingest")
-    return stream_trace_log_to(spark, root, out_dir, max_files_per_trigger=max_files_per_trigger).events.read(spark)
+    return stream_trace_log_to(spark, root, out_dir, stopped=stopped).events.read(spark)

@@ -163,7 +163,7 @@ def test_a_flood_is_split_by_its_rows(spark):
     quiet = spark.range(500).select(F.lit("b").alias("host"), F.col("id").alias("seq"), F.col("id").alias("ts_ns"))
     rows = sparse.union(flood).union(quiet)
     bounds = key_bounds(rows, ["host"], 1_000)
-    assert [r["host"] for r in bounds.collect()] == ["a"]
+    assert {r["host"] for r in bounds.collect()} == {"a"}
     sizes = bucketed(rows, AUTO, ["host"], bounds).groupBy("host", BUCKET).count().collect()
     assert max(r["count"] for r in sizes) <= 2_000
     assert sum(r["count"] for r in sizes) == 100_500

@@ -1,9 +1,10 @@
 """Physical plans keep the properties the library relies on at scale.
 
 Scans read only the columns a query uses with its filters pushed into the
-parquet reader. When a key is split, the small per-key width table is
-broadcast rather than shuffled against the rows, and raw rows are never
-shuffled by key alone (which would put a hot key in one task). When no
+parquet reader. When a key is split, the small table of bucket bounds is
+broadcast rather than shuffled against the rows, raw rows are never
+shuffled by key alone (which would put a hot key in one task), and the
+recorded table is read twice in all. When no
 key is split, the rows are scanned and shuffled once, with no join.
 """
 
@@ -16,9 +17,13 @@ from tracelake.plans import activity, connect, flood
 
 @pytest.fixture
 def split_keys(monkeypatch):
-    """Buckets small enough that every host and busy thread is split."""
+    """Buckets small enough that every host and busy thread is split; gives the plans of all tables stored on the way."""
     from tracelake.operators import ordered
+    from tracelake.sinks import files
     monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 50)
+    plans, write = [], files.write_table
+    monkeypatch.setattr(files, "write_table", lambda df, path: (plans.append(plan_lines(df)), write(df, path)))
+    return plans
 
 
 def plan_lines(df):
@@ -60,26 +65,36 @@ def test_packet_scans_read_three_columns(spark, sf001):
         assert "ReadSchema: struct<host:string,seq:bigint,ts_ns:bigint>" in ln
 
 
-def test_width_table_is_broadcast(spark, sf001, split_keys):
-    for df in (flood.burst_counter(spark, sf001), connect.pair_calls(spark, sf001)):
-        lines = plan_lines(df)
-        widths = [i for i, ln in enumerate(lines) if "bucket_bounds-" in ln]
-        assert widths
-        for i in widths:
+def test_bounds_are_broadcast(spark, sf001, split_keys):
+    for query in (flood.burst_counter, connect.pair_calls):
+        split_keys.clear()
+        query(spark, sf001)
+        _, lines = split_keys
+        bounds = [i for i, ln in enumerate(lines) if "bucket_bounds-" in ln]
+        assert bounds
+        for i in bounds:
             assert "BroadcastExchange" in nearest_exchange_or_join(lines, i)
 
 
+def test_packets_are_read_twice_when_hosts_are_split(spark, sf001, split_keys):
+    for query in (flood.inter_arrival_gaps, flood.burst_counter, flood.burst_alerts):
+        split_keys.clear()
+        last = plan_lines(query(spark, sf001))
+        assert len(split_keys) == 2
+        assert sum(len(scans_of(lines, "packets")) for lines in [*split_keys, last]) == 2
+
+
 def test_rows_are_not_shuffled_by_key_alone(spark, sf001, split_keys):
-    for df, key in ((flood.burst_counter(spark, sf001), r"host#\d+"),
-                    (connect.pair_calls(spark, sf001), r"host#\d+, tid#\d+L?")):
-        lines = plan_lines(df)
+    for query, key in ((flood.burst_counter, r"host#\d+"), (connect.pair_calls, r"host#\d+, tid#\d+L?")):
+        split_keys.clear()
+        last = plan_lines(query(spark, sf001))
         by_key = re.compile(rf"Exchange hashpartitioning\({key}, \d+\)")
-        shuffles = [i for i, ln in enumerate(lines) if by_key.search(ln)]
         # Only per-bucket summaries, already aggregated, move by key alone.
-        for i in shuffles:
-            assert "Aggregate(" in lines[i + 1], lines[i + 1]
-        bucketed = [ln for ln in lines if "REPARTITION_BY_COL" in ln]
-        assert bucketed and all("_bucket" in ln for ln in bucketed)
+        for lines in (split_keys[1], last):
+            for i in (i for i, ln in enumerate(lines) if by_key.search(ln)):
+                assert "Aggregate(" in lines[i + 1], lines[i + 1]
+        moved = [ln for ln in split_keys[1] if "REPARTITION_BY_COL" in ln]
+        assert moved and all("_bucket" in ln for ln in moved)
 
 
 def test_unsplit_rows_are_scanned_once_without_join(spark, sf001):

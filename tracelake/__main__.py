@@ -28,12 +28,12 @@ from tracelake.sinks.batches import path_exists
 from tracelake.streaming import activity as stream_activity
 from tracelake.streaming import bursts as stream_bursts
 from tracelake.streaming import connections as stream_connections
-from tracelake.streaming import incremental
+from tracelake.streaming import corrected, incremental
 from tracelake.streaming import logs as stream_logs
 from tracelake.streaming import reports as stream_reports
 
 MODULES = (flood, attribution, activity, connect, logs, fleet, stream_activity, stream_bursts,
-           stream_connections, stream_reports, stream_logs, incremental)
+           stream_connections, stream_reports, stream_logs, corrected, incremental)
 # Settings without a default value.
 PLACES = ("out_dir", "work_dir", "max_files_per_trigger")
 NOT_QUERIES = {"packets", "events", "calls", "pairs", "messages", "log_lines", "catalog",

@@ -10,18 +10,16 @@ and a window over the small summary table carries neighbours, positions
 and resets across bucket boundaries. Joining the summary back gives
 exactly the values of the plain per-key window.
 
-Bucket widths (``bucket_ns``):
-
-* ``AUTO`` (default): per key, from one cheap pass over (key, ts_ns) that
-  counts rows and measures the key's time span. A key holding more than
-  ``ROWS_PER_BUCKET`` rows gets buckets expected to hold that many rows;
-  every other key is a single bucket (no extra work). Only the split keys
-  are kept in the width table, so it has at most
-  ``total rows / ROWS_PER_BUCKET`` rows however many keys there are (one
-  per thread for connect calls); it is written to the shared folder, read
-  back, and broadcast when its stored size is under a limit. When no key
-  is split, every key fits one task and the plain per-key window is used:
-  one shuffle of the rows, no summary and no join.
+Buckets (``bucket_ns``):
+
+* ``AUTO`` (default): keys holding more than ``ROWS_PER_BUCKET`` rows are cut
+  into buckets of about that many rows; every other key is one bucket. One
+  pass over (key, ts_ns) counts the rows and finds the bounds. A second one
+  brings each bucket together and stores its rows with what they know of
+  their own bucket; summaries and results come from those stored rows, so
+  the table itself is read twice. When no key is split, every key fits one
+  task and the plain per-key window is used: one shuffle of the rows, no
+  summary and no join. A table too small for a busy key is not even counted.
 * an integer: fixed width in nanoseconds for every key.
 * ``None``: no buckets, one window partition per key.
 
@@ -43,12 +41,17 @@ BUCKET = "_bucket"
 # True on rows of a key cut into several buckets; only those need the
 # cross-bucket summary.
 SPLIT = "_split"
+STRETCH = "_stretch"
 AUTO = "auto"
 # Rows a bucket is sized to hold when bounds are chosen per key.
 ROWS_PER_BUCKET = 2_000_000
-# Bound tables (split keys only) stored in at most this many bytes are
-# broadcast; at about 16 bytes a row that is some million split keys.
+# Bound tables (split keys only) stored in at most this many bytes are broadcast.
 BROADCAST_BYTES = 16 * 1024 * 1024
+# Bounds are found within stretches of this many nanoseconds (2**38, about
+# five minutes), each cut into at most MOST_CUTS buckets.
+STRETCH_BITS, MOST_CUTS = 38, 256
+# Stored bytes that a row takes at least, for its time and number.
+LEAST_ROW_BYTES = 4
 
 
 def time_bucket(ts: str, bucket_ns: int) -> Column:
@@ -56,71 +59,74 @@ def time_bucket(ts: str, bucket_ns: int) -> Column:
     return F.expr(f"`{ts}` div {int(bucket_ns)}")
 
 
-def largest_key(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the key that has most of them."""
-    return df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def too_small_to_split(df: DataFrame) -> bool:
+    """True if the size of the input, as the planner knows it, rules out ``ROWS_PER_BUCKET`` rows."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= LEAST_ROW_BYTES * ROWS_PER_BUCKET
 
 
-def key_bounds(df: DataFrame, keys: Sequence[str],
-               rows_per_bucket: int | None = None, most: int | None = None) -> DataFrame:
-    """Bucket bounds (times) of every key holding more than ``rows_per_bucket`` rows.
+def _stretch() -> Column:
+    return F.shiftright(TS, STRETCH_BITS).alias(STRETCH)
 
-    Bounds are quantiles of the key's times, so a bucket holds about
-    ``rows_per_bucket`` rows at most however unevenly they arrive: a flood
-    is cut into as many buckets as its packets need. Only packets with one
-    and the same time stay together. Keys left out are one bucket each. The
-    table is written to a new folder under the shared root and read back,
-    so every use sees the same bounds and the lineage is cut in one job; it
-    is broadcast when its files take at most ``BROADCAST_BYTES``.
+
+def key_bounds(df: DataFrame, keys: Sequence[str], rows_per_bucket: int | None = None) -> DataFrame:
+    """Bucket bounds of every key holding more than ``rows_per_bucket`` rows: one array of times per stretch.
+
+    Bounds are quantiles of the key's times in a stretch, so a bucket holds
+    about ``rows_per_bucket`` rows at most however unevenly they arrive: a
+    flood is cut into as many buckets as its packets need. Only packets with
+    one and the same time stay together. Keys left out are one bucket each.
+    The table is written to a new folder under the shared root and read back,
+    so every use sees the same bounds; it is broadcast when its files take at
+    most ``BROADCAST_BYTES``.
     """
-    from tracelake.session import fresh_dir
-    from tracelake.sinks.files import stored_bytes
-    spark = df.sparkSession
+    from tracelake.sinks.files import stored, stored_bytes
     rows_per_bucket = int(rows_per_bucket or ROWS_PER_BUCKET)
-    most = largest_key(df, keys) if most is None else most
-    cuts = max(2, -(-most // rows_per_bucket))
-    quantiles = F.percentile_approx(TS, [k / cuts for k in range(1, cuts)], max(10_000, 20 * cuts))
-    # A key with fewer rows than the largest needs only every step-th quantile.
-    step = F.greatest(F.lit(1), F.expr(f"{cuts * rows_per_bucket} div `_n`"))
-    bounds = F.filter("_quantiles", lambda _, i: (i + 1) % step == 0)
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_quantiles"))
-    stats = stats.filter(F.col("_n") > rows_per_bucket).select(*keys, bounds.alias("_bounds"))
-    path = fresh_dir(spark, "bucket_bounds")
-    stats.write.parquet(path)
-    stored = spark.read.schema(stats.schema).parquet(path)
-    return F.broadcast(stored) if stored_bytes(spark, path) <= BROADCAST_BYTES else stored
+    quantiles = F.percentile_approx(TS, [k / MOST_CUTS for k in range(1, MOST_CUTS)], 10_000)
+    stats = df.groupBy(*keys, _stretch()).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_quantiles"))
+    # A stretch with fewer rows needs only every step-th quantile.
+    cuts = F.least(F.lit(MOST_CUTS), F.ceil(F.col("_n") / rows_per_bucket))
+    step = F.greatest(F.lit(1), F.floor(MOST_CUTS / cuts))
+    bounds = F.when(cuts > 1, F.filter("_quantiles", lambda _, i: (i + 1) % step == 0)).otherwise(F.array().cast("array<long>"))
+    stats = stats.withColumn("_all", F.sum("_n").over(Window.partitionBy(*keys))).filter(
+        F.col("_all") > rows_per_bucket).select(*keys, STRETCH, bounds.alias("_bounds"))
+    path, table = stored(stats, "bucket_bounds")
+    return F.broadcast(table) if stored_bytes(df.sparkSession, path) <= BROADCAST_BYTES else table
 
 
 def resolve_buckets(df: DataFrame, keys: Sequence[str], bucket_ns):
-    """``(bucket_ns, widths)`` to use: with ``AUTO``, the table of bounds, or
+    """``(bucket_ns, bounds)`` to use: with ``AUTO``, the table of bounds, or
     ``(None, None)`` when no key holds more than ``ROWS_PER_BUCKET`` rows."""
     if bucket_ns != AUTO:
         return bucket_ns, None
-    most = largest_key(df, keys)
-    return (AUTO, key_bounds(df, keys, most=most)) if most > ROWS_PER_BUCKET else (None, None)
+    if too_small_to_split(df):
+        return None, None
+    if len(keys) > 1:
+        # A host has many threads. One can only be busy where its host is, so hosts are counted first.
+        for some in (keys[:1], keys):
+            busy = df.groupBy(*some).count().filter(F.col("count") > ROWS_PER_BUCKET).drop("count")
+            if busy.isEmpty():
+                return None, None
+        bounds = key_bounds(df.join(busy, list(keys), "left_semi"), keys)
+    else:
+        bounds = key_bounds(df, keys)
+    return (None, None) if bounds.isEmpty() else (AUTO, bounds)
 
 
 def bucketed(df: DataFrame, bucket_ns, keys: Sequence[str] = ("host",),
              widths: DataFrame | None = None) -> DataFrame:
-    """Add the time bucket column and the ``SPLIT`` flag.
+    """Add the time bucket column, which rises with the time, and the ``SPLIT`` flag.
 
-    With ``AUTO`` the bucket is the number of bounds before ``ts_ns`` for a key in
-    ``widths`` (from ``key_bounds``) and 0 for any other key, which is
-    then not split. With a fixed width every key may be split. The
-    explicit not-null filter matches the one a later join on the bucket
-    infers, so every use of the rows shares one shuffle.
+    With ``AUTO`` a key in ``widths`` (from ``key_bounds``) is cut at its
+    stretches and their bounds; any other key is bucket 0 and not split. With
+    a fixed width every key may be split.
     """
-    if bucket_ns == AUTO:
-        split = F.col("_bounds").isNotNull()
-        before = F.size(F.filter("_bounds", lambda b: b < F.col(TS)))
-        bucket = F.when(split & F.col(TS).isNotNull(), before.cast("long")).otherwise(
-            F.lit(0).cast("long"))
-        df = (df.join(widths, list(keys), "left")
-              .withColumn(BUCKET, bucket).withColumn(SPLIT, split)
-              .drop("_bounds"))
-    else:
-        df = df.withColumn(BUCKET, time_bucket(TS, bucket_ns)).withColumn(SPLIT, F.lit(True))
-    return df.filter(F.col(BUCKET).isNotNull())
+    if bucket_ns != AUTO:
+        return df.withColumn(BUCKET, time_bucket(TS, bucket_ns)).withColumn(SPLIT, F.lit(True)).filter(F.col(BUCKET).isNotNull())
+    before = F.size(F.filter("_bounds", lambda b: b < F.col(TS)))
+    bucket = F.when(F.col("_bounds").isNotNull(), F.col(STRETCH) * MOST_CUTS + before).otherwise(F.lit(0).cast("long"))
+    return (df.withColumn(STRETCH, _stretch()).join(widths, [*keys, STRETCH], "left")
+            .withColumn(BUCKET, bucket).withColumn(SPLIT, F.col("_bounds").isNotNull()).drop("_bounds", STRETCH))
 
 
 def split_only(df: DataFrame, bucket_ns) -> DataFrame:
@@ -163,16 +169,15 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
             rows = rows.withColumn("next", F.lead("_rec").over(w))
         return rows.drop("_rec")
 
+    from tracelake.sinks.files import stored
     w = Window.partitionBy(*keys, BUCKET).orderBy(TS, TIE)
-    if previous:
-        rows = rows.withColumn("_lp", F.lag("_rec").over(w))
-    if following:
-        rows = rows.withColumn("_ln", F.lead("_rec").over(w))
-    # One row per bucket of a split key: its first and last record. Copies
-    # do not change them, so this aggregates map-side before its (small)
-    # shuffle. A key in one bucket has its neighbours from the local window.
-    summary = split_only(bucketed(df, bucket_ns, keys, widths), bucket_ns).groupBy(
-        *keys, BUCKET).agg(F.min(rec).alias("_first"), F.max(rec).alias("_last"))
+    rows = rows.withColumn("_lp", F.lag("_rec").over(w)).withColumn("_ln", F.lead("_rec").over(w))
+    _, rows = stored(rows, "bucketed_rows")
+    # One row per bucket of a split key: its first and last record. A key in
+    # one bucket has its neighbours from the local window.
+    edge = lambda other: F.max(F.when(F.col(other).isNull(), F.col("_rec")))
+    summary = split_only(rows, bucket_ns).filter("_lp is null or _ln is null").groupBy(*keys, BUCKET).agg(
+        edge("_lp").alias("_first"), edge("_ln").alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(BUCKET)
     cols = [*keys, BUCKET]
     if previous:
@@ -232,13 +237,14 @@ def running_bursts(df: DataFrame, keys: Sequence[str], gaps: dict[str, int],
                 f"_lr_{name}", F.max(F.when(F.col("_lgap") >= g, F.col("_li"))).over(run))
         return part
 
-    distinct = rows
-    rows = local(distinct)
+    from tracelake.sinks.files import stored
+    rows = local(rows)
     if base_col:
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = rows.withColumn("_lbase", F.max(base_col).over(whole))
+    _, rows = stored(rows, "bucketed_rows")
     # Only split keys need a summary; a key in one bucket is exact locally.
-    summed = local(split_only(distinct, bucket_ns)) if bucket_ns == AUTO else rows
+    summed = split_only(rows, bucket_ns)
     aggs = [F.count(F.lit(1)).alias("_cnt"), F.min(TS).alias("_fts"), F.max(TS).alias("_lts")]
     aggs += [F.max(f"_lr_{name}").alias(f"_blr_{name}") for name in gaps]
     if base_col:

@@ -11,9 +11,9 @@ own output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,9 +95,10 @@ class KeyedTable(BatchTable):
     folders hold the table at any time. Batches are numbered from 0 without gaps.
     """
 
-    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], fan: int = 8):
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], fan: int = 8, order: Sequence[str] = ()):
+        """``order``: columns that files are sorted by, so that reads of some of their values skip the rest."""
         super().__init__(path, schema)
-        self.keys, self.fan = list(keys), fan
+        self.keys, self.fan, self.order = list(keys), fan, list(order)
 
     def _stretch(self, batch_id: int) -> int:
         """Number of batches, up to this one, whose rows its folder holds."""
@@ -106,15 +107,14 @@ class KeyedTable(BatchTable):
             size *= self.fan
         return size
 
-    def _latest(self, spark: SparkSession, batch_id: int, before: int = -1, touched: DataFrame | None = None) -> DataFrame:
+    def _latest(self, spark: SparkSession, batch_id: int, before: int = -1,
+                select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The latest rows, with their batch, of the batches after ``before`` and up to ``batch_id``."""
         folders = []
         while batch_id > before:
             folders += self._complete(spark, batch_id)
             batch_id -= self._stretch(batch_id)
-        rows = self._read(spark, folders)
-        if touched is not None:
-            rows = rows.join(touched, self.keys, "left_semi")
+        rows = select(self._read(spark, folders))
         if len(folders) < 2:
             return rows
         newest = F.max_by(F.struct(*(c for c in rows.columns if c not in self.keys)), BATCH).alias("newest")
@@ -127,16 +127,21 @@ class KeyedTable(BatchTable):
             earlier = self._latest(df.sparkSession, batch_id - 1, batch_id - stretch).drop(BATCH)
             df = df.select(*self.schema.fieldNames())
             df = df.unionByName(earlier.join(df.select(*self.keys), self.keys, "left_anti"))
-        super().write(df, batch_id)
+        super().write(df.sortWithinPartitions(*self.order) if self.order else df, batch_id)
 
     def add(self, counts: DataFrame, batch_id: int) -> None:
         """Add ``counts``, one row per key, to those that stood before the batch."""
         both = counts.unionByName(self.read_for(counts, batch_id - 1))
         self.write(both.groupBy(*self.keys).agg(*(F.sum(c).alias(c) for c in counts.columns if c not in self.keys)), batch_id)
 
-    def read_for(self, touched: DataFrame, batch_id: int) -> DataFrame:
-        """The rows, as they were after a batch, of the keys that stand in ``touched``."""
-        return self._latest(touched.sparkSession, batch_id, touched=touched.select(*self.keys)).drop(BATCH)
+    def read_for(self, touched: DataFrame, batch_id: int, on: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+        """The rows, as they were after a batch, whose keys (or some of them, ``on``) stand in ``touched``.
+
+        ``where`` may say the same in simpler words, which lets the scan skip other rows.
+        """
+        on = list(on or self.keys)
+        of_keys = lambda rows: (rows if where is None else rows.where(where)).join(touched.select(*on), on, "left_semi")
+        return self._latest(touched.sparkSession, batch_id, select=of_keys).drop(BATCH)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest row of every key."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tracelake.catalog import ALERT_REPORT_HEADER, CONNECTION_REPORT_HEADER
 from tracelake.functions.text import alert_line, ns_time_text
 from tracelake.operators.reports import connection_report, trace_log_lines
+from tracelake.session import fresh_dir
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -38,6 +39,16 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def stored(df: DataFrame, purpose: str) -> tuple[str, DataFrame]:
+    """``df`` written to a new folder under the shared root and read back, with the folder.
+
+    Every later use sees the same rows, and a lost executor costs no recomputation of what came before.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    write_table(df, path)
+    return path, read_back(df.sparkSession, path, df.schema)
+
+
 def write_host_text(lines: DataFrame, path: str, order: list[Column | str],
                     header: str | None = None) -> None:
     """Write ``lines`` (host, line) as one text folder per host in a new folder.

@@ -21,7 +21,8 @@ QUERIES = {
         "activity_trace_job", "write_trace_log", "select_probes", "exclude_processes", "categorize_events",
         "probe_coverage", "category_coverage", "events_per_category",
         "process_activity_profile", "monitor_noise", "uncatalogued_probes", "top_processes",
-        "event_rate_per_minute", "distinct_processes", "process_first_seen", "process_prevalence")},
+        "event_rate_per_minute", "distinct_processes", "process_first_seen", "process_prevalence",
+        "process_runs", "unusual_process_behaviour")},
     **{n: getattr(logs, n) for n in (
         "trace_log_ingest", "trace_log_quality", "merge_event_streams", "log_reconciliation")},
     **{n: getattr(connect, n) for n in (
@@ -74,7 +75,7 @@ def test_unwritten_operator_matches_job_sql(spark, data_dir, name, scale):
 # cut into many buckets; the results must not change.
 SPLIT_KEYS = ("burst_counter", "burst_runs", "threshold_sweep", "pair_calls",
               "connect_outcomes_per_host", "replaced_entries", "connections_during_floods",
-              "flood_detection_host_settings", "flood_attribution_job", "connection_regularity")
+              "flood_detection_host_settings", "flood_attribution_job", "connection_regularity", "process_runs")
 
 
 @pytest.mark.parametrize("name", SPLIT_KEYS)

@@ -81,3 +81,16 @@ def probe_catalog_df(spark):
     """The built-in probe catalog as a two-column DataFrame."""
     from tracelake.schemas import PROBE_CATALOG
     return spark.createDataFrame(list(PROBE_CATALOG_ROWS), PROBE_CATALOG)
+
+# Probes that begin and end a program.
+EXEC_PROBE = "tracepoint:sched:sched_process_exec"
+EXIT_PROBE = "tracepoint:sched:sched_process_exit"
+
+# Sequences of events that tell of an intrusion: a shell opened over the
+# network, and a program that was written to disk, made executable and run.
+SEQUENCES = {
+    name: tuple(f"tracepoint:syscalls:sys_enter_{call}" for call in calls) for name, calls in (
+        ("remote_shell", ("socket", "connect", "execve")),
+        ("dropped_program", ("openat", "write", "chmod", "execve")),
+    )
+}

@@ -149,6 +149,13 @@ def distinct_in_buckets(df: DataFrame, keys: Sequence[str], bucket_ns,
     return bucketed(df, bucket_ns, keys, widths).repartition(*keys, BUCKET).distinct()
 
 
+def partitioned(df: DataFrame, keys: Sequence[str], bucket_ns=AUTO) -> tuple[DataFrame, list[str]]:
+    """Distinct rows, brought together by the columns of the second value: the keys, and the bucket if any key is split."""
+    bucket_ns, bounds = resolve_buckets(df, keys, bucket_ns)
+    rows = distinct_in_buckets(df, keys, bucket_ns, bounds)
+    return rows, [*keys] if bucket_ns is None else [*keys, BUCKET]
+
+
 def with_neighbours(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
                     bucket_ns=AUTO, previous: bool = True,
                     following: bool = False) -> DataFrame:

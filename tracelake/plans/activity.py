@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracelake.catalog import MONITOR_PROCESS_NAMES
 from tracelake.operators import activity as act
+from tracelake.operators import processes
 from tracelake.schemas import TRACE_EVENTS
 from tracelake.session import fresh_dir
 from tracelake.sinks import files
@@ -201,3 +202,18 @@ def process_prevalence(spark: SparkSession, root: str) -> DataFrame:
     return per_host.groupBy("comm").agg(
         F.count(F.lit(1)).alias("n_hosts"), F.sum("n").alias("n_events"), F.min("host").alias("only_host")
     ).withColumn("only_host", F.when(F.col("n_hosts") == 1, F.col("only_host")))
+
+
+def process_runs(spark: SparkSession, root: str) -> DataFrame:
+    """When each program started, how long it was active, and whether it exited."""
+    return processes.process_runs(trace(spark, root))
+
+
+def event_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Processes whose events form a telling sequence, such as opening a socket, connecting and running a program."""
+    return processes.event_sequences(trace(spark, root))
+
+
+def unusual_process_behaviour(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts on which a program behaves unlike the same program elsewhere, a sign of a hijacked or disguised process."""
+    return processes.unusual_behaviour(trace(spark, root))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.functions.text import alert_line, time_text
 from tracelake.operators import bursts, reports
+from tracelake.operators.levels import level_changes
 from tracelake.schemas import ALERTS
 from tracelake.session import fresh_dir
 from tracelake.sinks.files import read_back, write_alert_report, write_table
@@ -210,3 +211,8 @@ def flood_detection_host_settings(spark: SparkSession, root: str) -> DataFrame:
     counted = bursts.burst_counter(rows, F.col("gap_ns"), keys)
     return counted.filter(F.col("n_packets") > F.col("max_packets")).select(
         "host", "seq", "ts_ns", "n_packets", "max_packets", "gap_ns")
+
+
+def traffic_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes in which a host's packet rate left its usual level, which the detector's settings should follow."""
+    return level_changes(packets(spark, root))

@@ -31,9 +31,10 @@ from tracelake.streaming import connections as stream_connections
 from tracelake.streaming import corrected, incremental
 from tracelake.streaming import logs as stream_logs
 from tracelake.streaming import reports as stream_reports
+from tracelake.streaming import senders
 
 MODULES = (flood, attribution, activity, connect, logs, fleet, stream_activity, stream_bursts,
-           stream_connections, stream_reports, stream_logs, corrected, incremental)
+           stream_connections, stream_reports, stream_logs, corrected, senders, incremental)
 # Settings without a default value.
 PLACES = ("out_dir", "work_dir", "max_files_per_trigger")
 NOT_QUERIES = {"packets", "events", "calls", "pairs", "messages", "log_lines", "catalog",

@@ -7,7 +7,7 @@ from the checkpoint neither loses nor repeats alerts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +29,13 @@ PACKET_COUNTS = T.StructType([T.StructField("host", T.StringType()),
 
 
 def follow_floods(packets: DataFrame, out_dir: str, handle: Callable[[FloodStep, int], None],
-                  max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS, trigger: dict | None = None):
+                  max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS, trigger: dict | None = None, columns: Sequence[str] = ()):
     """Call ``handle`` with what each micro-batch of a packet stream adds.
 
     The hosts' last rows and the checkpoint are kept in ``out_dir``. A batch is
     handed over again if ``handle`` failed or the stream stopped before its end.
     """
-    step = partial(flood_step, max_packets=max_packets, gap_ns=gap_ns)
+    step = partial(flood_step, max_packets=max_packets, gap_ns=gap_ns, columns=columns)
     deliver = continued(KeyedTable(f"{out_dir}/state", HOST_STATE, ["host"]), step, handle)
     return run(packets.writeStream.foreachBatch(deliver), f"{out_dir}/checkpoint", trigger)
 

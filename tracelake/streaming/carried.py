@@ -58,20 +58,25 @@ class FloodStep:
     late: DataFrame
     #: Last rows of the hosts in the batch, for later ones.
     state: DataFrame
+    #: The batch's packets with their host, ``run`` and other columns asked for. Run 1 goes on from an earlier batch if there was one.
+    packets: DataFrame
+    #: Runs (host, run) of the batch that have an alert so far, with ``first_alert_seq``.
+    alerting: DataFrame
 
 
 @contextmanager
 def flood_step(packets: DataFrame, last: DataFrame, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS,
-               bucket_ns=PACKET_BUCKET_NS) -> Iterator[FloodStep]:
+               bucket_ns=PACKET_BUCKET_NS, columns: Sequence[str] = ()) -> Iterator[FloodStep]:
     """Burst counts of new packets, continued from the ``last`` rows (``HOST_STATE``) of their hosts.
 
-    The counted packets are kept while the context is open, as all results come from them.
+    ``columns`` are others of the packets to keep beside the counts. The counted
+    packets are kept while the context is open, as all results come from them.
     """
-    fresh, late = split_late(packets.select("host", "seq", "ts_ns"), last, ["host"])
+    fresh, late = split_late(packets.select("host", "seq", "ts_ns", *columns), last, ["host"])
     rows = fresh.select("*", F.lit(None).cast("long").alias("_carry"), F.lit(False).alias("_saved")).unionByName(
-        last.select("host", "seq", "ts_ns", (F.col("n_packets") - 1).alias("_carry"), F.lit(True).alias("_saved")))
+        last.select("host", "seq", "ts_ns", (F.col("n_packets") - 1).alias("_carry"), F.lit(True).alias("_saved")), allowMissingColumns=True)
     counted = running_bursts(rows, ["host"], {"g": gap_ns}, bucket_ns, base_col="_carry").select(
-        "host", "seq", "ts_ns", "_saved", burst_count("g").alias("n_packets"), run_start("g").alias("run")).persist()
+        "host", "seq", "ts_ns", *columns, "_saved", burst_count("g").alias("n_packets"), run_start("g").alias("run")).persist()
 
     alert = ~F.col("_saved") & (F.col("n_packets") > max_packets)
     first = alert & (F.col("n_packets") == max_packets + 1)
@@ -91,7 +96,8 @@ def flood_step(packets: DataFrame, last: DataFrame, max_packets: int = MAX_PACKE
     newest = F.max(F.struct("run", *HOST_STATE.fieldNames()[1:])).alias("newest")
     state = runs.groupBy("host").agg(newest).select("host", "newest.*").drop("run")
     try:
-        yield FloodStep(counted.filter(alert).select("host", "seq", "ts_ns", "n_packets"), episodes, late, state)
+        yield FloodStep(counted.filter(alert).select("host", "seq", "ts_ns", "n_packets"), episodes, late, state,
+                        counted.filter(~F.col("_saved")).select("host", "run", *columns), runs.filter("alerting").select("host", "run", "first_alert_seq"))
     finally:
         counted.unpersist()
 

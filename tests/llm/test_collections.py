@@ -69,6 +69,16 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert {r["doc_id"] for r in found} == {0}
 
 
+def test_contaminated_rows_go_whatever_their_ids(spark):
+    rng = random.Random(9)
+    item, clean = words(rng, 40), words(rng, 90)
+    leaked = f"{words(rng, 30)} {item} {words(rng, 30)}"
+    rows = [(None, leaked, "s", 0), (1, leaked, "s", 1), (1, clean, "s", 2), (1, clean, "s", 2), (None, clean, None, 3), (2, None, "s", None), (3, "", "s", 4)]
+    kept = decontaminate.drop_contaminated(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(5, item), (5, item)], "item_id long, text string"))
+    assert kept.columns == ["doc_id", "text", "source", "mix"]
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[2:])
+
+
 def test_repeats_equal_brute_force(spark):
     rng = random.Random(3)
     passage = words(rng, 150)

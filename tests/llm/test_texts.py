@@ -85,6 +85,16 @@ def test_one_full_form_marks_all_short_ones(spark):
     assert found[2] == []
 
 
+def test_lone_numbers_are_no_personal_data(spark):
+    # Made-up numbers: valid cards to learn from, then order numbers, a hex string and one number written twice.
+    cards = ["4539 1488 0343 6467", "6011 0009 9013 9424", "5105 1051 0510 5100"]
+    potentials = pii.fit_potentials(spark.createDataFrame([(i, f"pay by card {c} today", 0) for i, c in enumerate(cards)], DOCS))
+    find = pii.pii_finder(potentials)
+    for text in ("order card 4539 1488 0343 6468 done", "card 1234567812345678 and again 1234567812345678", "key 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b2b0b822cd15d6c15b0f00a08 host"):
+        assert find(text) == []
+    assert [s[0] for s in find(f"card {cards[0]}, again card 343-6467")][0] == "card"
+
+
 def test_licences(spark):
     texts = ["Released under the MIT License.", "CC-BY-NC cc by nc by", "This work is licensed under the GNU General Public License, version 3.", "mit der und the license", "", None]
     rows = {r["doc_id"]: r for r in licenses.scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)).collect()}

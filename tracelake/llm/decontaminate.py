@@ -104,6 +104,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.similarity", (-F.col("best.place")).alias("first_word"), "best.n_words"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item."""
-    return docs.join(find_benchmark_items(docs, benchmark, id_col, **options).select(id_col).distinct().hint("merge"), id_col, "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item.
+
+    Rows are judged by their text alone, told apart by its hash and length: null and
+    repeated ids make no difference, and repeated rows stay or go together.
+    """
+    key = F.struct(F.xxhash64(text_col).alias("hash"), F.coalesce(F.length(text_col), F.lit(-1)).alias("length"))
+    found = find_benchmark_items(docs.select(key.alias("_text"), F.col(text_col).alias("text")), benchmark, "_text", "text", **options)
+    return docs.withColumn("_text", key).join(found.select("_text").distinct().hint("merge"), "_text", "left_anti").drop("_text")

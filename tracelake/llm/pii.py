@@ -179,17 +179,22 @@ def fit_potentials(docs: DataFrame, text_col: str = "text", training_texts: int
 
 
 def pii_finder(potentials: Potentials, min_belief: float = 0.5):
-    """A function from a text to its personal-data spans; added ones are of kind ``linked_<label>``."""
+    """A function from a text to its personal-data spans; added ones are of kind ``linked_<label>``.
+
+    A loose form is added only if the document has an exact one with its key: what a
+    number looks like does not tell a card from an order number.
+    """
 
     def find(text: str) -> list[tuple]:
         exact = exact_spans(text)
         nodes = candidates(text, exact)
-        if all(n[2] != "other" for n in nodes):
+        known = {n[3] for n in nodes if n[2] != "other"}
+        if not any(n[2] == "other" and n[3] in known for n in nodes):
             return exact
         added = []
         for n, belief in zip(nodes, potentials.beliefs(nodes)):
             best = int(belief.argmax())
-            if n[2] == "other" and best and belief[best] >= min_belief:
+            if n[2] == "other" and n[3] in known and best and belief[best] >= min_belief:
                 added.append((f"linked_{LABELS[best]}", n[0], n[1], n[0]))
         order = (*KINDS, *(f"linked_{k}" for k in KINDS))
         return sorted(exact + added, key=lambda s: (s[1], order.index(s[0])))

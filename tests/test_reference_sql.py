@@ -16,7 +16,7 @@ QUERIES = {
         "threshold_sweep", "calibrate_alert_threshold", "gap_histogram", "alerts_per_minute",
         "alert_report", "flood_detection_host_settings")},
     **{n: getattr(attribution, n) for n in (
-        "flood_attribution_job", "flood_sender_blocklist", "flood_episode_overlap")},
+        "flood_attribution_job", "flood_sender_blocklist", "flood_episode_overlap", "flood_campaigns_job")},
     **{n: getattr(activity, n) for n in (
         "activity_trace_job", "write_trace_log", "select_probes", "exclude_processes", "categorize_events",
         "probe_coverage", "category_coverage", "events_per_category",
@@ -97,7 +97,7 @@ def test_failure_spikes_match_sql_where_they_occur(spark, data_dir):
 
 FLOODS = ("flood_detection_job", "flood_episodes", "top_flooded_hosts", "alerts_per_minute", "alert_report",
           "flood_detection_host_settings", "flood_attribution_job", "flood_sender_blocklist", "flood_episode_overlap",
-          "fleet_timeline_job")
+          "flood_campaigns_job", "fleet_timeline_job")
 
 
 @pytest.mark.parametrize("name", FLOODS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.functions.net import dotted_quad
+from tracelake.operators.campaigns import campaigns
 from tracelake.operators.ordered import burst_count, run_start, running_bursts
 from tracelake.session import fresh_dir
 from tracelake.sinks.files import read_back, write_table
@@ -75,6 +76,37 @@ def flood_sender_blocklist(spark: SparkSession, root: str) -> DataFrame:
         dotted_quad(F.col("saddr_raw")).alias("saddr"), "n_hosts", "n_episodes", "n_flood_packets", "n_other_packets")
 
 
+def flood_campaigns_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Floods grouped by shared senders, to recognise attackers who return or hit several hosts.
+
+    Floods whose senders overlap by a tenth belong together, also through
+    others. Writes ``<out_dir>/campaigns``, one row per episode with its
+    campaign, which is named after the smallest one in it, and
+    ``<out_dir>/campaign_senders``, each campaign's senders with their packets.
+    Returns the first, read back.
+    """
+    out_dir = out_dir or fresh_dir(spark, "flood_campaigns")
+    senders = _senders(spark, root)
+    episode = F.struct("host", "first_alert_seq").alias("episode")
+    write_table(senders.drop("first_alert_seq").join(_flooded(senders), [*EPISODE]).select(
+        episode, F.col("saddr_raw").alias("sender"), "n_packets", F.col("run_packets").alias("total")), f"{out_dir}/episode_senders")
+    shares = read_back(spark, f"{out_dir}/episode_senders")
+    joined = shares.join(campaigns(shares), F.col("episode") == F.col("node"), "left").select(
+        "episode", F.coalesce("component", "episode").alias("campaign"), "sender", "n_packets")
+    name = (F.col("campaign.host").alias("campaign_host"), F.col("campaign.first_alert_seq").alias("campaign_seq"))
+    write_table(joined.filter("sender is not null").groupBy("campaign", "sender").agg(F.sum("n_packets").alias("n_packets")).select(
+        *name, dotted_quad(F.col("sender")).alias("saddr"), "n_packets"), f"{out_dir}/campaign_senders")
+
+    n_senders = read_back(spark, f"{out_dir}/campaign_senders").groupBy("campaign_host", "campaign_seq").agg(F.count("*").alias("n_senders"))
+    episodes = joined.select("episode", "campaign").distinct()
+    sizes = episodes.groupBy("campaign").agg(F.count("*").alias("n_episodes"), F.countDistinct("episode.host").alias("n_hosts"))
+    write_table(episodes.join(sizes, "campaign").select("episode.*", *name, "n_episodes", "n_hosts").join(
+        n_senders, ["campaign_host", "campaign_seq"], "left").select(
+        "host", "first_alert_seq", "campaign_host", "campaign_seq", "n_episodes", "n_hosts",
+        F.coalesce("n_senders", F.lit(0).cast("long")).alias("n_senders")), f"{out_dir}/campaigns")
+    return read_back(spark, f"{out_dir}/campaigns")
+
+
 def _up_to_here(rows: DataFrame, column: str, total: Callable, combine: Callable[[Column, Column], Column]) -> DataFrame:
     """``column`` replaced by its total over all rows up to each one, in time order.
 

@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontaminate, embeddings, mixing, repeats, shared, simhash
+from tracelake.llm import decontaminate, embeddings, mixing, repeats, simhash
+from tracelake.operators.links import components
 
 DOCS = "doc_id long, text string, source string, mix int"
 
@@ -27,7 +28,7 @@ def lowest(ids, linked):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 199)]
-    got = dict(map(tuple, shared.components(spark.createDataFrame(links, "a long, b long")).collect()))
+    got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {i: 0 for i in range(41)} | {k: 100 for k in range(100, 140)} | {199: 199, 200: 199}
 
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.shared import saved
+from tracelake.operators.links import saved
 
 SHINGLE = 5
 #: Benchmark shingles up to this many rows are sent to every executor (some 100 MB); more are joined by shuffling.

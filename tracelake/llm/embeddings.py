@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.shared import components, outer_products, saved
+from tracelake.llm.shared import outer_products
+from tracelake.operators.links import components, saved
 
 #: For rounding in bounds.
 SLACK = 1e-9

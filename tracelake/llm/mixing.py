@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tracelake.llm.shared import saved
+from tracelake.operators.links import saved
 
 MAX_REPEATS = 3
 WEIGHTS = (1.0, 2.0, 3.0)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.shared import saved
+from tracelake.operators.links import saved
 
 SIZE = 400
 GRAM = 100

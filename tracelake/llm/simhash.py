@@ -20,7 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.shared import components, outer_products, per_text, saved
+from tracelake.llm.shared import outer_products, per_text
+from tracelake.operators.links import components, saved
 
 BITS = 64
 SEED = 42

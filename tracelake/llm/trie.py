@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.shared import saved
+from tracelake.operators.links import saved
 
 #: A node with more members than this stands above the subtrees that are handled in parallel.
 FEW_MEMBERS = 10_000

@@ -70,6 +70,35 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert {r["doc_id"] for r in found} == {0}
 
 
+def test_benchmark_search_against_all_windows(spark):
+    """Edited copies are found where a comparison with every window of the item's size says so."""
+    rng = random.Random(11)
+    items = [words(rng, rng.choice([24, 40, 55])) for _ in range(12)]
+    items.append("one two three four five six " * 5)
+
+    def edited(text, changes):
+        made = text.split()
+        for _ in range(changes):
+            at = rng.randrange(len(made))
+            made[at:at + 1] = rng.choice([[], ["new"], [made[at], "more"]])
+        return " ".join(made)
+
+    texts = [f"{words(rng, 20)} {edited(rng.choice(items), k % 4)} {words(rng, 20)}" for k in range(150)]
+    counted = lambda w: Counter(tuple(w[k:k + 5]) for k in range(len(w) - 4))
+
+    def similarity(text, item):
+        w, n, theirs = text.split(), len(item.split()), counted(item.split())
+        windows = [counted(w[max(k, 0):k + n]) for k in range(-5, len(w) - n + 6)]
+        return max((c & theirs).total() / (c | theirs).total() for c in windows)
+
+    want = {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items) if similarity(t, item) >= 0.8}
+    benchmark = spark.createDataFrame([(j or None, t) for j, t in enumerate(items)], "item_id long, text string")
+    rows = decontaminate.find_benchmark_items(spark.createDataFrame([(i, t, "s", 0) for i, t in enumerate(texts)], DOCS), benchmark).collect()
+    found = {(r["doc_id"], r["item_id"] or 0) for r in rows}
+    assert len(want) > 40 and any(j == 0 for _, j in want)
+    assert found <= want and len(found) >= 0.95 * len(want)
+
+
 def test_contaminated_rows_go_whatever_their_ids(spark):
     rng = random.Random(9)
     item, clean = words(rng, 40), words(rng, 90)

@@ -2,15 +2,16 @@
 
 Wherever a document shares a shingle of words with a benchmark item, a window of
 the item's size is laid over the document so that the two shingles coincide.
-Windows get SimHash fingerprints; those near an item's are found by Hamming
-blocks: of ``radius + 1`` blocks, at least one is equal if at most ``radius``
-bits differ. What is found is then compared exactly, shingle by shingle, each
-weighted by how often it occurs.
+Windows get SimHash fingerprints, which are looked up in an index of the items'
+fingerprints: these are cut into blocks, and each block is stored with all
+values that differ from it in a few bits. What is found is then compared
+exactly, shingle by shingle, each weighted by how often it occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from tracelake.operators.links import saved
 
 SHINGLE = 5
+#: Fingerprints are cut into this many blocks, and a block matches if at most so many of its bits differ.
+BLOCKS, BLOCK_RADIUS = 6, 2
+#: With more differing bits than this, all blocks could differ in more than ``BLOCK_RADIUS``; up to it, one always matches.
+RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 #: Benchmark shingles up to this many rows are sent to every executor (some 100 MB); more are joined by shuffling.
 BROADCAST_SHINGLES = 2_000_000
 
@@ -58,25 +63,33 @@ def numbered(shingles: Column) -> Column:
     return once(shingles, lambda all_: F.transform(all_, lambda h, i: F.xxhash64(h, F.size(F.filter(F.slice(all_, F.lit(1), i + 1), lambda x: x == h)))))
 
 
-def blocks_of(fingerprint: Column, radius: int) -> Column:
-    edges = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*(F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value"))
-                     for k, (a, b) in enumerate(zip(edges, edges[1:]))))
+def blocks_of(fingerprint: Column, radius: int = 0) -> Column:
+    """(block, value) of each block, with all values that differ in at most ``radius`` bits."""
+    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
 
+    def values(k: int) -> Column:
+        start, width = edges[k], edges[k + 1] - edges[k]
+        flips = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(width), n)]
+        block = F.shiftrightunsigned(fingerprint, start).bitwiseAND(F.lit((1 << width) - 1))
+        return F.transform(F.lit(flips).cast("array<bigint>"), lambda flip: F.struct(F.lit(k).alias("block"), block.bitwiseXOR(flip).alias("value")))
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_similarity: float = 0.8, radius: int = 20) -> DataFrame:
+    return F.concat(*map(values, range(BLOCKS)))
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", min_similarity: float = 0.8) -> DataFrame:
     """(id, item, similarity, first_word, n_words): each document with each benchmark item it contains, at its best place.
 
     Similarity is the weighted Jaccard similarity of five-word shingles. At 0.8,
-    fingerprints differ in 10 bits on average, and in more than ``radius`` once
-    in some thousand times. Texts or items that are null or have no word match
+    fingerprints differ in 10 bits on average and in more than ``RADIUS`` about
+    once in 200 times, at higher similarities hardly ever; such a match is lost. Texts or items that are null or have no word match
     nothing; an item of fewer than five words matches only a text of just these
     words. Repeated rows count once.
+    Items without an id are found too.
     """
     items = saved(
         benchmark.select(F.col(item_col).alias("item"), words_of(F.col(item_text_col)).alias("words")).where(F.size("words") > 0).distinct()
         .select("item", F.size("words").alias("n_words"), shingles_of(F.col("words")).alias("shingles"))
-        .select("*", fingerprint_of(F.col("shingles")).alias("fingerprint")), "benchmark-items")
+        .select("*", fingerprint_of(F.col("shingles")).alias("fingerprint"), F.monotonically_increasing_id().alias("number")), "benchmark-items")
     places = saved(items.select("n_words", F.posexplode("shingles").alias("at", "shingle")).distinct(), "benchmark-shingles")
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
@@ -91,10 +104,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
             .select("id", "n_words", begin.alias("first_word"), F.slice("words", begin + 1, end - begin).alias("words"))
             .select("id", "n_words", "first_word", shingles_of(F.col("words")).alias("found")))
     laid = laid.select("*", fingerprint_of(F.col("found")).alias("found_bits"))
-    near = F.bit_count(F.col("found_bits").bitwiseXOR(F.col("fingerprint"))) <= radius
-    probes = laid.select("*", F.explode(blocks_of(F.col("found_bits"), radius)).alias("key"))
-    stored = items.select("*", F.explode(blocks_of(F.col("fingerprint"), radius)).alias("key"))
-    pairs = probes.join(stored, ["n_words", "key"]).where(near)
+    index = items.select("number", "n_words", "fingerprint", F.explode(blocks_of(F.col("fingerprint"), BLOCK_RADIUS)).alias("key"))
+    probes = laid.select("*", F.explode(blocks_of(F.col("found_bits"))).alias("key"))
+    near = F.bit_count(F.col("found_bits").bitwiseXOR(F.col("fingerprint"))) <= RADIUS
+    pairs = probes.join(index, ["n_words", "key"]).where(near).drop("key").join(items.select("number", "item", "shingles"), "number")
     ours, theirs = numbered(F.col("found")), numbered(F.col("shingles"))
     both = F.size(F.array_intersect(ours, theirs))
     similarity = both / (F.size("found") + F.size("shingles") - both)

@@ -114,6 +114,30 @@ def test_licence_notices_in_long_ordinary_texts(spark):
     assert [rows[i]["labels"] for i in range(len(texts))] == [*([label] for label in notices), []]
 
 
+def test_notices_count_and_their_phrases_in_prose_do_not(spark):
+    notices = {label: text for label, text, _ in licenses.NOTICES}
+    changed = notices["mit"].replace("any person", "any person or company").replace("documentation ", "").title()
+    prose = ["Entry is hereby granted free of charge to visitors of the museum.", "The film has all rights reserved seats",
+             "We teach redistribution and use in source and binary forms of speech.", "The letter may be reproduced."]
+    texts = [*(f"once upon a time {t} and so on" for t in notices.values()), f"# {changed}", "(c) 2020 All rights reserved", *prose, "", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)
+    rows = {r["doc_id"]: r["labels"] for r in licenses.scan_licences(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == [*([label] for label in notices), ["mit"], ["proprietary"], *([[]] * 6)]
+    assert licenses.scan_licences(docs.limit(0)).count() == 0
+
+
+def test_exact_licence_phrases_equal_a_plain_count(spark):
+    rng = random.Random(8)
+    parts = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "under the mit license", "Apache License, Version 2.0", "CC BY-NC", "é"]
+    texts = [" ".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(200)]
+    rows = {r["doc_id"]: r for r in licenses.scan_licences(spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        found = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k:k + len(phrase.split())] == phrase.split()]
+        assert (rows[i]["n_words"], rows[i]["n_base"], rows[i]["base_labels"]) == (len(words), len(found), sorted({label for _, label in found}))
+        assert (rows[i]["first_word"], rows[i]["last_word"]) == (min((k for k, _ in found), default=None), max((k for k, _ in found), default=None))
+
+
 def test_language_and_its_code_lengths(spark):
     english = "the cat and the dog went to the house with the old man "
     german = "der hund und die katze gingen mit dem alten mann in das haus "

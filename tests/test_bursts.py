@@ -168,3 +168,14 @@ def test_a_flood_is_split_by_its_rows(spark):
     assert max(r["count"] for r in sizes) <= 2_000
     assert sum(r["count"] for r in sizes) == 100_500
     assert key_bounds(rows, ["host"], 2_000_000).count() == 0
+
+
+def test_tasks_follow_the_rows(spark, monkeypatch):
+    """200 hosts of 20 packets: no task gets a large share of them, however few shuffle partitions are set."""
+    from tracelake.operators import ordered
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100, raising=False)
+    df = packets(spark, [(f"h{h}", i, i * 500) for h in range(200) for i in range(20)])
+    counted = bursts.burst_counter(df.union(df), gap_ns=1000)
+    sizes = [r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) <= 400

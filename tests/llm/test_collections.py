@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tracelake.llm import decontaminate, embeddings, mixing, repeats, simhash
+from tracelake.llm import decontaminate, embeddings, mixing, queries, repeats, simhash
 from tracelake.operators.links import components
 
 DOCS = "doc_id long, text string, source string, mix int"
@@ -155,6 +155,19 @@ def test_mix_meets_its_targets(spark):
     assert [r["position"] for r in order] == sorted(r["position"] for r in order) and 0 <= order[0]["position"] and order[-1]["position"] <= 1
 
 
+def test_mix_says_where_documents_stand_in_the_training_order(spark, tmp_path):
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(i, words(rng, rng.randrange(30)), rng.choice(["a", "b", "b", "b", None]), 0) for i in range(200)] + [(900, None, "a", 0)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    want, read = {}, 0
+    for r in mixing.training_order(docs).collect():
+        want.setdefault(r["doc_id"], read)
+        read += r["take_words"]
+    found = queries.source_mix(spark, str(tmp_path)).collect()
+    assert len(found) == 201 and read == sum(r["taken"] for r in found)
+    assert {r["doc_id"]: r["first_word"] for r in found} == {r["doc_id"]: want.get(r["doc_id"]) for r in found}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert simhash.near_duplicates(docs).count() == 0

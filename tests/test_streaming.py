@@ -3,6 +3,8 @@
 import glob
 import os
 import tempfile
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from frames import assert_same_rows, collected, duckdb_result
@@ -15,7 +17,7 @@ from tracelake.sinks.batches import BatchTable, KeyedTable
 from tracelake.sources.growing import GrowingLogReader
 from tracelake.streaming import numbered
 from tracelake.streaming.activity import stream_activity, stream_probe_coverage
-from tracelake.streaming.carried import THREAD_STATE
+from tracelake.streaming.carried import THREAD_STATE, continued
 from tracelake.streaming.bursts import deliver_alerts, stream_burst_alerts_to, stream_flood_episodes, stream_packet_counts
 from tracelake.streaming.connections import stream_connections_to, stream_message_connections
 from tracelake.streaming.incremental import IncrementalFloodDetector
@@ -210,6 +212,22 @@ def test_keyed_table_holds_the_latest_rows_and_writes_only_changes(spark, tmp_pa
         assert {r["host"]: r["seq"] for r in table.read_for(some, batch_id).collect()} == {h: now[h] for h in ("h1", "h2") if h in now}
 
 
+def test_a_batch_looks_up_its_last_rows_once(spark, tmp_path):
+    table, given = KeyedTable(str(tmp_path), PACKETS, ["host"]), []
+    table.write(spark.createDataFrame([("h1", 1, 10), ("h2", 2, 20)], PACKETS), 0)
+
+    @contextmanager
+    def step(batch, last):
+        given.append(last)
+        yield SimpleNamespace(state=batch)
+
+    continued(table, step, lambda found, batch_id: None)(spark.createDataFrame([("h1", 5, 50), ("h1", 6, 60)], PACKETS), 1)
+    [last] = given
+    assert [tuple(r) for r in last.collect()] == [("h1", 1, 10)]
+    # The rows are stored: each use reads them, and does not join the state with the batch again.
+    assert "Join" not in last._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_seen_numbers_grow_with_their_gaps(spark, monkeypatch):
     import random
     monkeypatch.setattr(numbered, "BLOCK_BITS", 6)

@@ -140,7 +140,7 @@ class KeyedTable(BatchTable):
         ``where`` may say the same in simpler words, which lets the scan skip other rows.
         """
         on = list(on or self.keys)
-        of_keys = lambda rows: (rows if where is None else rows.where(where)).join(touched.select(*on), on, "left_semi")
+        of_keys = lambda rows: (rows if where is None else rows.where(where)).join(touched.select(*on).distinct(), on, "left_semi")
         return self._latest(touched.sparkSession, batch_id, select=of_keys).drop(BATCH)
 
     def read(self, spark: SparkSession) -> DataFrame:

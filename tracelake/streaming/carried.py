@@ -26,6 +26,7 @@ from tracelake.operators.bursts import PACKET_BUCKET_NS
 from tracelake.operators.connections import THREAD, known_phases, pair_calls
 from tracelake.operators.ordered import burst_count, run_start, running_bursts
 from tracelake.sinks.batches import KeyedTable
+from tracelake.sinks.files import stored
 
 
 def _columns(strings: str, longs: str) -> T.StructType:
@@ -44,8 +45,9 @@ def split_late(rows: DataFrame, last: DataFrame, keys: Sequence[str]) -> tuple[D
     """(new rows, late rows per key as ``n_late``) of a batch, given the last rows of its keys."""
     seen = rows.join(last.select(*keys, F.struct("ts_ns", "seq").alias("_last")), list(keys), "left")
     late = F.coalesce(F.struct("ts_ns", "seq") <= F.col("_last"), F.lit(False))
+    # A whole file can be late, so late rows are spread before they are counted.
     return (seen.filter(~late).drop("_last"),
-            seen.filter(late).groupBy(*keys).agg(F.count_distinct("seq").alias("n_late")))
+            seen.filter(late).repartition("seq").groupBy(*keys).agg(F.count_distinct("seq").alias("n_late")))
 
 
 @dataclass
@@ -128,6 +130,15 @@ def pair_step(calls: DataFrame, last: DataFrame) -> Iterator[PairStep]:
         pairs.unpersist()
 
 
+def last_rows(states: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """What earlier batches stored for the keys of this one.
+
+    A step needs it for each of its results, so it is looked up once and kept in a new folder.
+    """
+    last = states.read_for(batch, batch_id - 1)
+    return stored(last, "last_rows")[1] if batch_id else last
+
+
 def continued(states: KeyedTable, step: Callable, handle: Callable[[FloodStep | PairStep, int], None]) -> Callable[[DataFrame, int], None]:
     """A function for ``foreachBatch`` that hands each batch's ``step`` to ``handle``.
 
@@ -138,7 +149,7 @@ def continued(states: KeyedTable, step: Callable, handle: Callable[[FloodStep |
     def deliver(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if not states.committed(spark, batch_id):
-            with step(batch, states.read_for(batch, batch_id - 1)) as found:
+            with step(batch, last_rows(states, batch, batch_id)) as found:
                 handle(found, batch_id)
                 states.write(found.state, batch_id)
 

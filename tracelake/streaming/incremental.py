@@ -24,7 +24,7 @@ from tracelake.schemas import ALERTS, PACKETS
 from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable, KeyedTable, path_exists
 from tracelake.sources.captures import drop_null_keys
-from tracelake.streaming.carried import HOST_STATE, flood_step
+from tracelake.streaming.carried import HOST_STATE, flood_step, last_rows
 
 FILES = T.StructType([T.StructField("path", T.StringType())])
 
@@ -71,7 +71,7 @@ class IncrementalFloodDetector:
         last = done.agg(F.max("batch_id")).first()[0]
         run_id = 0 if last is None else last + 1
         packets = drop_null_keys(spark.read.schema(PACKETS).parquet(*new), "packets")
-        with flood_step(packets, self.state.read_for(packets, run_id - 1), self.max_packets, self.gap_ns, self.bucket_ns) as found:
+        with flood_step(packets, last_rows(self.state, packets, run_id), self.max_packets, self.gap_ns, self.bucket_ns) as found:
             self.alerts.write(found.alerts, run_id)
             self.state.write(found.state, run_id)
         self.files.write(spark.createDataFrame([(f,) for f in new], FILES), run_id)

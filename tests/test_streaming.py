@@ -340,6 +340,37 @@ def test_flood_step_tracks_runs_across_batches(spark, monkeypatch, rows_per_buck
         state = spark.createDataFrame(kept, HOST_STATE)
 
 
+def most_shuffled(df):
+    """Rows written by the largest shuffle of a query, which is run for it."""
+    def sizes(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            inner = [node.executedPlan()]
+        elif kind.endswith("QueryStageExec"):
+            inner = [node.plan()]
+        else:
+            inner = [node.children().apply(i) for i in range(node.children().size())]
+        written = node.metrics().get("shuffleRecordsWritten")
+        return [written.get().value() if written.isDefined() else 0] + [n for child in inner for n in sizes(child)]
+
+    df.collect()
+    return max(sizes(df._jdf.queryExecution().executedPlan()))
+
+
+def test_flood_step_does_not_gather_runs_without_alerts(spark, monkeypatch):
+    from tracelake.operators import ordered
+    from tracelake.streaming.carried import HOST_STATE, flood_step
+    monkeypatch.setattr(ordered, "ROWS_PER_BUCKET", 500)
+    # 3,000 packets far apart, each a run of its own, then one flood of 20 packets.
+    ts = [i * 100 for i in range(3000)] + [300_000 + i for i in range(20)]
+    packets = spark.createDataFrame([("h", i, t) for i, t in enumerate(ts)], PACKETS)
+    with flood_step(packets, spark.createDataFrame([], HOST_STATE), max_packets=4, gap_ns=10) as found:
+        assert [tuple(r) for r in found.episodes.collect()] == [("h", 300_000, 3005, 300_005, 300_019, 15, 19)]
+        assert [tuple(r) for r in found.state.collect()] == [("h", 300_019, 3019, 19, 300_000, 3005, 300_005)]
+        assert 0 < most_shuffled(found.state) < 100
+        assert 0 < most_shuffled(found.episodes) < 100
+
+
 def brute_late(pdf, chunks, keys):
     """Late rows per key: at or before the key's last handled (ts_ns, seq)
     from earlier chunks; repeats of a seq within a chunk count once."""

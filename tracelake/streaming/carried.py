@@ -77,29 +77,33 @@ def flood_step(packets: DataFrame, last: DataFrame, max_packets: int = MAX_PACKE
     fresh, late = split_late(packets.select("host", "seq", "ts_ns", *columns), last, ["host"])
     rows = fresh.select("*", F.lit(None).cast("long").alias("_carry"), F.lit(False).alias("_saved")).unionByName(
         last.select("host", "seq", "ts_ns", (F.col("n_packets") - 1).alias("_carry"), F.lit(True).alias("_saved")), allowMissingColumns=True)
-    counted = running_bursts(rows, ["host"], {"g": gap_ns}, bucket_ns, base_col="_carry").select(
-        "host", "seq", "ts_ns", *columns, "_saved", burst_count("g").alias("n_packets"), run_start("g").alias("run")).persist()
-
-    alert = ~F.col("_saved") & (F.col("n_packets") > max_packets)
-    first = alert & (F.col("n_packets") == max_packets + 1)
-    runs = counted.groupBy("host", "run").agg(
-        F.min("ts_ns").alias("start"), F.max("ts_ns").alias("ts_ns"), F.max_by("seq", "n_packets").alias("seq"), F.max("n_packets").alias("n_packets"),
-        F.max(F.when(first, F.col("seq"))).alias("alert_seq"), F.max(F.when(first, F.col("ts_ns"))).alias("alert_ts"),
-        F.max(alert).alias("alerting"))
+    counted = running_bursts(rows, ["host"], {"g": gap_ns}, bucket_ns, base_col="_carry", start_times=True).select(
+        "host", "seq", "ts_ns", *columns, "_saved", burst_count("g").alias("n_packets"), run_start("g").alias("run"),
+        F.col("_t_g").alias("run_start_ts_ns"), F.col("_i").alias("position")).persist()
+
+    # In ordinary traffic nearly every packet is a run of its own. Only runs with an
+    # alert and the last packet of each host are brought together, never all runs.
+    alerts = counted.filter(~F.col("_saved") & (F.col("n_packets") > max_packets))
+    first = alerts.filter(F.col("n_packets") == max_packets + 1).select(
+        "host", "run", F.col("seq").alias("first_alert_seq"), F.col("ts_ns").alias("first_alert_ts_ns"))
     # A saved row comes first, so what it tells of its run holds for run 1.
     before = last.select("host", F.lit(1).cast("long").alias("run"), "run_start_ts_ns", "first_alert_seq", "first_alert_ts_ns")
-    runs = runs.join(before, ["host", "run"], "left").select(
-        "host", "run", "ts_ns", "seq", "n_packets", "alerting", F.coalesce("run_start_ts_ns", "start").alias("run_start_ts_ns"),
-        F.coalesce("first_alert_seq", "alert_seq").alias("first_alert_seq"),
-        F.coalesce("first_alert_ts_ns", "alert_ts").alias("first_alert_ts_ns"))
-    episodes = runs.filter("alerting").select(
-        "host", "run_start_ts_ns", "first_alert_seq", "first_alert_ts_ns", F.col("ts_ns").alias("last_alert_ts_ns"),
-        (F.col("n_packets") - max_packets).alias("n_alerts"), F.col("n_packets").alias("max_n_packets"))
-    newest = F.max(F.struct("run", *HOST_STATE.fieldNames()[1:])).alias("newest")
-    state = runs.groupBy("host").agg(newest).select("host", "newest.*").drop("run")
+    known = before.unionByName(first, allowMissingColumns=True).groupBy("host", "run").agg(
+        F.max("run_start_ts_ns").alias("_start"), F.min_by("first_alert_seq", "first_alert_ts_ns").alias("first_alert_seq"),
+        F.min("first_alert_ts_ns").alias("first_alert_ts_ns"))
+
+    def with_known(runs: DataFrame) -> DataFrame:
+        return runs.join(known, ["host", "run"], "left").withColumn("run_start_ts_ns", F.coalesce("_start", "run_start_ts_ns"))
+
+    episodes = with_known(alerts.groupBy("host", "run").agg(
+        F.max("run_start_ts_ns").alias("run_start_ts_ns"), F.max("ts_ns").alias("last_alert_ts_ns"), F.max("n_packets").alias("max_n_packets"))
+    ).withColumn("n_alerts", F.col("max_n_packets") - max_packets)
+    state = with_known(counted.groupBy("host").agg(
+        F.max("ts_ns").alias("ts_ns"), F.max_by("seq", "position").alias("seq"), F.max_by("n_packets", "position").alias("n_packets"),
+        F.max("run").alias("run"), F.max("run_start_ts_ns").alias("run_start_ts_ns")))
     try:
-        yield FloodStep(counted.filter(alert).select("host", "seq", "ts_ns", "n_packets"), episodes, late, state,
-                        counted.filter(~F.col("_saved")).select("host", "run", *columns), runs.filter("alerting").select("host", "run", "first_alert_seq"))
+        yield FloodStep(alerts.select("host", "seq", "ts_ns", "n_packets"), episodes.select(*EPISODES.fieldNames()), late, state.select(*HOST_STATE.fieldNames()),
+                        counted.filter(~F.col("_saved")).select("host", "run", *columns), episodes.select("host", "run", "first_alert_seq"))
     finally:
         counted.unpersist()
 

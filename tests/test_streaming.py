@@ -460,6 +460,23 @@ def test_slices_of_a_log_hold_every_line_once(tmp_path):
         assert got == (lines if lines[-1] else lines[:-1])
 
 
+def test_small_logs_share_a_task(tmp_path):
+    # Log lines are made up for the test.
+    want = {(f"h{i}", f"{i}|tracepoint:syscalls:sys_enter_openat|7|cat") for i in range(100)}
+    for host, line in want:
+        (tmp_path / f"host={host}").mkdir()
+        (tmp_path / f"host={host}" / "log").write_text(line + "\n")
+    reader = GrowingLogReader({"path": str(tmp_path)})
+    parts = reader.partitions({}, reader.latestOffset())
+    assert len(parts) < 10
+    got = [(r["host"], r["value"]) for part in parts for batch in reader.read(part) for r in batch.to_pylist()]
+    assert len(got) == 100 and set(got) == want
+    # A long addition still has tasks of its own.
+    (tmp_path / "host=h0" / "log").write_text("x" * 99 + "\n" + "y\n" * 500)
+    small = GrowingLogReader({"path": str(tmp_path), "slicebytes": 110})
+    assert len(small.partitions({}, {"host=h0/log": 1100})) == 10
+
+
 @pytest.mark.parametrize("stream, kind, sql", [
     (stream_activity, "trace_events", "activity_trace_job"),
     (stream_probe_coverage, "trace_events", "probe_coverage"),

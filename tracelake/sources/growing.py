stream_trace_log_ingest: read many small logs in one task

Symptom: the log stream spent 4231 CPU seconds per GB of table, most of it on starting tasks.
Evidence: every log file was a task of its own: 621 tasks in each of the two writes for 450241 lines, and Python used 2107 seconds per GB.
Fix: small additions are read together by one task, up to the size of a slice, counting 4 MB for opening each file; slices of large logs still have a task each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 367 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.25 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6958 -> 1369 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 1.51 GB, longest task 60 -> 58 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1342 -> 285 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.25 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -3,7 +3,8 @@
 Spark's own file streams read a file once. This source remembers a byte position for
 every file, so lines that are added to a file later arrive later, each once, also after
 a restart. Its offsets are a position per log file. A large addition is cut into slices
-that are read in parallel.
+that are read in parallel, and one task reads many small ones: hosts often add a few
+lines each, and a task for every file would cost more than its lines.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 HOST_FOLDER = re.compile(r"(?:^|/)host=([^/]*)/")
+# Opening a file takes about as long as reading this many bytes.
+OPEN_BYTES = 4 << 20
 
 
 @dataclass
-class Slice(InputPartition):
+class Slice:
     """Lines of ``path`` that begin at or after byte ``start`` and before ``end``. ``first``: one begins at ``start``."""
 
     path: str
@@ -32,6 +35,13 @@ class Slice(InputPartition):
     first: bool
 
 
+@dataclass
+class SliceGroup(InputPartition):
+    """Slices that one task reads."""
+
+    slices: list[Slice]
+
+
 class GrowingLogReader(DataSourceStreamReader):
     """Reads the folders ``host=<name>/`` under ``path``. Options: ``sliceBytes``, and ``stopped``
     (true: nothing more is written, so a last line without its newline is whole)."""
@@ -69,24 +79,35 @@ class GrowingLogReader(DataSourceStreamReader):
                 size = start
         return 0
 
-    def partitions(self, start: dict, end: dict) -> Sequence[Slice]:
-        slices = []
+    def partitions(self, start: dict, end: dict) -> Sequence[SliceGroup]:
+        groups, room = [], 0
         for name, stop in end.items():
             begin = start.get(name, 0)
-            slices += [Slice(name, at, min(stop, at + self.slice_bytes), at == begin) for at in range(begin, stop, self.slice_bytes)]
-        return slices
-
-    def read(self, partition: Slice) -> Iterator[pa.RecordBatch]:
+            for at in range(begin, stop, self.slice_bytes):
+                part = Slice(name, at, min(stop, at + self.slice_bytes), at == begin)
+                cost = part.end - part.start + OPEN_BYTES
+                if cost > room:
+                    groups.append(SliceGroup([]))
+                    room = self.slice_bytes
+                groups[-1].slices.append(part)
+                room -= cost
+        return groups
+
+    def read(self, partition: SliceGroup) -> Iterator[pa.RecordBatch]:
         fs, root = self._files()
-        host = unquote(HOST_FOLDER.search(partition.path).group(1))
-        with BufferedReader(fs.open_input_file(f"{root.rstrip('/')}/{partition.path}"), 1 << 20) as file:
+        for part in partition.slices:
+            yield from self._lines(fs, root, part)
+
+    def _lines(self, fs: FileSystem, root: str, part: Slice) -> Iterator[pa.RecordBatch]:
+        host = unquote(HOST_FOLDER.search(part.path).group(1))
+        with BufferedReader(fs.open_input_file(f"{root.rstrip('/')}/{part.path}"), 1 << 20) as file:
             # The slice before takes the line that its end cuts, so look for a newline from one byte earlier.
-            at = partition.start if partition.first else partition.start - 1
+            at = part.start if part.first else part.start - 1
             file.seek(at)
-            if not partition.first:
+            if not part.first:
                 at += len(file.readline())
             lines = []
-            while at < partition.end and (line := file.readline()):
+            while at < part.end and (line := file.readline()):
                 at += len(line)
                 lines.append(line.removesuffix(b"\n").decode(errors="replace"))
                 if len(lines) == 10_000:

@@ -15,6 +15,7 @@ from tracelake.plans.sql import oracle_queries
 from tracelake.schemas import CONNECT_CALLS, PACKETS
 from tracelake.sinks.batches import BatchTable, KeyedTable
 from tracelake.sources.growing import GrowingLogReader
+from tracelake.sources.trace_log import non_event_lines, parse_trace_log, parsed_once
 from tracelake.streaming import numbered
 from tracelake.streaming.activity import stream_activity, stream_probe_coverage
 from tracelake.streaming.carried import THREAD_STATE, continued
@@ -460,6 +461,31 @@ def test_slices_of_a_log_hold_every_line_once(tmp_path):
         assert got == (lines if lines[-1] else lines[:-1])
 
 
+def test_lines_of_a_stream_are_parsed_once(spark, tmp_path, monkeypatch):
+    # Log lines are made up for the test.
+    (tmp_path / "logs" / "host=h").mkdir(parents=True)
+    (tmp_path / "logs" / "host=h" / "log").write_text("1|tracepoint:syscalls:sys_enter_openat|7|cat\nno event\n")
+    plans, write = [], BatchTable.write
+    monkeypatch.setattr(BatchTable, "write", lambda table, df, batch_id: (plans.append(df._jdf.queryExecution().optimizedPlan().toString()), write(table, df, batch_id)))
+    assert stream_trace_log_ingest(spark, str(tmp_path / "logs"), str(tmp_path / "out")).count() == 1
+    assert len(plans) == 2
+    for plan in plans:
+        above, kept, _ = plan.partition("InMemoryRelation")
+        assert kept and "split(" not in above
+
+
+def test_lines_parsed_once_give_the_same_rows(spark):
+    # Log lines are made up for the test.
+    event = "1|tracepoint:syscalls:sys_enter_openat|-7|a|b\r"
+    texts = [event, event, "2|p|3|", "", "\r", " ", "99999999999999999999|p|1|c", "1||2|c", "1|p|x|c", "1|p|2", None, "é|p|1|c"]
+    lines = spark.createDataFrame([(host, text) for host in ("h", None) for text in texts], "host string, value string")
+    kept = parsed_once(lines).persist()
+    for result in (parse_trace_log, non_event_lines):
+        want = result(lines).collect()
+        assert want and sorted(map(str, result(kept).collect())) == sorted(map(str, want))
+    kept.unpersist()
+
+
 def test_small_logs_share_a_task(tmp_path):
     # Log lines are made up for the test.
     want = {(f"h{i}", f"{i}|tracepoint:syscalls:sys_enter_openat|7|cat") for i in range(100)}

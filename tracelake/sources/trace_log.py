stream_trace_log_ingest: parse each log line once

Symptom: the log stream spent 1566 CPU seconds per GB of table, 1298 of them in the JVM, on short lines of text.
Evidence: the plan splits a line again for every condition of the filter that tells events from other lines, and both outputs did all of that on their own.
Fix: lines are parsed once and kept with their fields, and both outputs only filter them; events are kept without their text, so no row is held twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1441 -> 367 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.25 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6958 -> 1369 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 1.51 GB, longest task 60 -> 58 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1342 -> 285 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.25 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -30,6 +30,8 @@ def _fields(line: Column) -> Column:
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
+    if "_is_event" in lines.columns:
+        return lines
     line = strip_cr(F.col("value"))
     f = _fields(line)
     ts_txt, probe, pid_txt, comm = (F.get(f, i) for i in range(4))
@@ -43,6 +45,16 @@ def _parsed(lines: DataFrame) -> DataFrame:
                         comm.alias("comm"))
 
 
+def parsed_once(lines: DataFrame) -> DataFrame:
+    """Log lines (host, value) with their fields, to persist for both ``parse_trace_log`` and ``non_event_lines``.
+
+    Spark takes a line apart again for every condition of a filter on its fields;
+    a filter on persisted rows only reads them. Events are kept without their text.
+    """
+    text = F.when(~F.col("_is_event"), F.col("value")).alias("value")
+    return _parsed(lines).select("host", text, "_is_event", "ts_ns", "probe", "pid", "comm")
+
+
 def parse_trace_log(lines: DataFrame) -> DataFrame:
     """Typed events (host, ts_ns, probe, pid, comm) from log lines (host, value)."""
     return _parsed(lines).filter("_is_event").select("host", "ts_ns", "probe", "pid", "comm")

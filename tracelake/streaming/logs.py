@@ -40,7 +40,7 @@ def stream_trace_log_to(spark: SparkSession, logs_dir: str, out_dir: str,
     def deliver(batch: DataFrame, batch_id: int):
         if tables.events.committed(batch.sparkSession, batch_id):
             return
-        batch = batch.persist()
+        batch = tl.parsed_once(batch).persist()
         tables.quarantine.write(tl.non_event_lines(batch), batch_id)
         tables.events.write(tl.parse_trace_log(batch), batch_id)
         batch.unpersist()

@@ -97,6 +97,20 @@ def test_rows_are_not_shuffled_by_key_alone(spark, sf001, split_keys):
         assert moved and all("_bucket" in ln for ln in moved)
 
 
+def test_split_rows_stay_in_place_to_meet_their_summary(spark, sf001, split_keys):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for rows of a large table
+    try:
+        lines = plan_lines(flood.burst_counter(spark, sf001))
+    finally:
+        spark.conf.set(threshold, before)
+    rows = [i for i, ln in enumerate(lines) if "FileScan parquet" in ln and "bucketed_rows-" in ln]
+    assert rows
+    for i in rows:
+        assert "BroadcastHashJoin" in nearest_exchange_or_join(lines, i)
+
+
 def test_unsplit_rows_are_scanned_once_without_join(spark, sf001):
     for df, table in ((flood.burst_counter(spark, sf001), "packets"),
                       (connect.pair_calls(spark, sf001), "connect_calls")):

@@ -282,6 +282,23 @@ def test_incremental_runs_equal_one_batch(spark, monkeypatch, bucket_ns):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_an_incremental_run_counts_its_packets_once(spark, monkeypatch, tmp_path):
+    from tracelake.operators import ordered
+    from tracelake.sinks import files
+    monkeypatch.setattr(ordered, "LEAST_ROW_BYTES", 0)  # as if the batches were large
+    sources, write = [], files.write_table
+    monkeypatch.setattr(files, "write_table", lambda df, path: (sources.append(df.inputFiles()), write(df, path)))
+    det = IncrementalFloodDetector(str(tmp_path / "det"), max_packets=2, gap_ns=10)
+    for k in range(2):
+        sources.clear()
+        rows = [("a", 5 * k + i, 5 * k + i) for i in range(5)] + [(None, k, k), ("b", None, k)]
+        spark.createDataFrame(rows, PACKETS).write.parquet(str(tmp_path / "landing" / f"b{k}"))
+        assert det.run(spark, str(tmp_path / "landing")) == k
+    # The hosts' last rows are looked up with what the count found, not with the packets.
+    assert sum(any("/landing/" in file for file in found) for found in sources) == 1
+    assert sorted(r["n_packets"] for r in det.read_alerts(spark).collect()) == [3, 4, 5, 6, 7, 8, 9, 10]
+
+
 def brute_runs(ts, seq, cuts, max_packets, gap_ns):
     """Per row: count, run start time and the run's first alert seq when it
     is known by the end of the row's batch (else None)."""

@@ -68,16 +68,17 @@ class FloodStep:
 
 @contextmanager
 def flood_step(packets: DataFrame, last: DataFrame, max_packets: int = MAX_PACKETS, gap_ns: int = GAP_NS,
-               bucket_ns=PACKET_BUCKET_NS, columns: Sequence[str] = ()) -> Iterator[FloodStep]:
+               bucket_ns=PACKET_BUCKET_NS, columns: Sequence[str] = (), sizes: DataFrame | None = None) -> Iterator[FloodStep]:
     """Burst counts of new packets, continued from the ``last`` rows (``HOST_STATE``) of their hosts.
 
     ``columns`` are others of the packets to keep beside the counts. The counted
     packets are kept while the context is open, as all results come from them.
+    ``sizes`` are the packets' ``key_sizes`` by host; without them they are counted here.
     """
     fresh, late = split_late(packets.select("host", "seq", "ts_ns", *columns), last, ["host"])
     rows = fresh.select("*", F.lit(None).cast("long").alias("_carry"), F.lit(False).alias("_saved")).unionByName(
         last.select("host", "seq", "ts_ns", (F.col("n_packets") - 1).alias("_carry"), F.lit(True).alias("_saved")), allowMissingColumns=True)
-    counted = running_bursts(rows, ["host"], {"g": gap_ns}, bucket_ns, base_col="_carry", start_times=True).select(
+    counted = running_bursts(rows, ["host"], {"g": gap_ns}, bucket_ns, base_col="_carry", start_times=True, sizes=sizes).select(
         "host", "seq", "ts_ns", *columns, "_saved", burst_count("g").alias("n_packets"), run_start("g").alias("run"),
         F.col("_t_g").alias("run_start_ts_ns"), F.col("_i").alias("position")).persist()
 

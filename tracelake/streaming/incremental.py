@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tracelake.catalog import GAP_NS, MAX_PACKETS
 from tracelake.operators.bursts import PACKET_BUCKET_NS
+from tracelake.operators.ordered import key_sizes
 from tracelake.schemas import ALERTS, PACKETS
 from tracelake.session import fresh_dir
 from tracelake.sinks.batches import BatchTable, KeyedTable, path_exists
@@ -71,7 +72,9 @@ class IncrementalFloodDetector:
         last = done.agg(F.max("batch_id")).first()[0]
         run_id = 0 if last is None else last + 1
         packets = drop_null_keys(spark.read.schema(PACKETS).parquet(*new), "packets")
-        with flood_step(packets, last_rows(self.state, packets, run_id), self.max_packets, self.gap_ns, self.bucket_ns) as found:
+        # One pass finds the hosts to look up and how many packets each has.
+        hosts = key_sizes(packets, "host")
+        with flood_step(packets, last_rows(self.state, hosts, run_id), self.max_packets, self.gap_ns, self.bucket_ns, sizes=hosts) as found:
             self.alerts.write(found.alerts, run_id)
             self.state.write(found.state, run_id)
         self.files.write(spark.createDataFrame([(f,) for f in new], FILES), run_id)
